@@ -1,0 +1,178 @@
+"""Written tables with safe commits on plain parquet.
+
+Plain parquet has no ``MERGE`` or ``DELETE``, and overwriting a path that the same plan
+reads destroys it. A table is therefore a series of immutable versions:
+
+* ``<root>/<name>/data/v<n>-<id>/`` holds the parquet files of version ``n``;
+* ``<root>/<name>/_log/version=<n>/`` holds one JSON line describing it.
+
+A version counts only once its log line is committed; Spark's output committer makes
+that write all-or-nothing, so a job that dies mid-write leaves the previous version
+current. A *full* version replaces the whole table. A *window* version replaces only
+the partitions whose partition value lies in ``[start, end)`` -- including partitions
+that became empty -- and leaves the rest to older versions, so a daily batch run writes
+its window, not the table. Reading assembles the current state from the log with
+partition-pruned scans. ``compact`` folds the windows into a new full version.
+
+Old versions are kept (they allow reading the table as of an earlier version); the
+library never deletes what it did not write in the same run.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from martforge.session import warehouse_root
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("data_dir", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("partition_col", T.StringType()),
+    T.StructField("start", T.StringType()),
+    T.StructField("end", T.StringType()),
+    T.StructField("schema", T.StringType()),
+    T.StructField("committed_at", T.StringType()),
+    T.StructField("version", T.LongType()),
+])
+
+
+@dataclass(frozen=True)
+class Version:
+    version: int
+    data_dir: str
+    kind: str
+    partition_col: str | None
+    start: str | None
+    end: str | None
+    schema: T.StructType
+
+
+def _text(value) -> str | None:
+    if value is None:
+        return None
+    if isinstance(value, (dt.date, dt.datetime)):
+        return value.isoformat()
+    return str(value)
+
+
+class TableStore:
+    """Versioned parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = (root or warehouse_root(spark)).rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    # -- log -------------------------------------------------------------------------
+    def versions(self, name: str) -> list[Version]:
+        """Committed versions in order. The log holds one short line per version."""
+        try:
+            rows = (self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path(name)}/_log")
+                    .collect())
+        except AnalysisException:
+            return []
+        out = [
+            Version(r.version, r.data_dir, r.kind, r.partition_col, r.start, r.end,
+                    T.StructType.fromJson(json.loads(r.schema)))
+            for r in rows if r.version is not None
+        ]
+        return sorted(out, key=lambda v: v.version)
+
+    def exists(self, name: str) -> bool:
+        return bool(self.versions(name))
+
+    def _commit(self, name: str, df: DataFrame, kind: str, partition_col: str | None,
+                start=None, end=None, sort_by: list[str] | None = None) -> DataFrame:
+        history = self.versions(name)
+        version = history[-1].version + 1 if history else 1
+        data_dir = f"{self.path(name)}/data/v{version}-{uuid.uuid4().hex[:8]}"
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        writer = out.write.mode("errorifexists")
+        if partition_col:
+            writer = writer.partitionBy(partition_col)
+        writer.parquet(data_dir)
+        entry = {
+            "data_dir": data_dir, "kind": kind, "partition_col": partition_col,
+            "start": _text(start), "end": _text(end), "schema": df.schema.json(),
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+        }
+        (self.spark.createDataFrame([(json.dumps(entry),)], "line string").coalesce(1)
+         .write.mode("append").text(f"{self.path(name)}/_log/version={version}"))
+        return self.read(name)
+
+    # -- writes ------------------------------------------------------------------------
+    def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
+              partition_by: str | None = None) -> DataFrame:
+        """Replace the whole table with ``df`` as a new version; returns the table read back."""
+        return self._commit(name, df, "full", partition_by, sort_by=sort_by)
+
+    def write_window(self, name: str, df: DataFrame, partition_col: str, start, end) -> DataFrame:
+        """Replace every partition with ``start <= value < end`` by the rows of ``df``.
+
+        Partitions in the window that get no rows become empty; partitions outside it
+        keep their current rows. ``df`` must hold only rows inside the window.
+        """
+        kind = df.schema[partition_col].dataType
+        col = F.col(partition_col)
+        inside = (col >= F.lit(_text(start)).cast(kind)) & (col < F.lit(_text(end)).cast(kind))
+        return self._commit(name, df.filter(inside), "window", partition_col, start, end)
+
+    def compact(self, name: str) -> DataFrame:
+        """Fold the current state into one full version, so later reads scan one folder."""
+        history = self.versions(name)
+        current = self.read(name)
+        col = history[-1].partition_col if history else None
+        return self._commit(name, current, "full", col)
+
+    # -- reads -------------------------------------------------------------------------
+    def _scan(self, v: Version) -> DataFrame:
+        return self.spark.read.schema(v.schema).parquet(v.data_dir)
+
+    def read(self, name: str, as_of_version: int | None = None) -> DataFrame:
+        """The table as of its latest (or the given) version."""
+        history = [v for v in self.versions(name)
+                   if as_of_version is None or v.version <= as_of_version]
+        if not history:
+            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
+        last_full = max((i for i, v in enumerate(history) if v.kind == "full"), default=None)
+        live = history[last_full:] if last_full is not None else history
+        schema = live[-1].schema
+        parts: list[DataFrame] = []
+        for i, v in enumerate(live):
+            later = [w for w in live[i + 1:] if w.kind == "window"]
+            keep: Column | None = None
+            if v.kind == "window":
+                keep = self._in_window(v, schema)
+            for w in later:
+                outside = ~self._in_window(w, schema)
+                keep = outside if keep is None else keep & outside
+            scan = self._scan(v)
+            if keep is not None:
+                scan = scan.filter(keep)
+            parts.append(scan)
+        union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return union.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                              for f in schema.fields])
+
+    @staticmethod
+    def _in_window(v: Version, schema: T.StructType) -> Column:
+        col = F.col(v.partition_col)
+        kind = schema[v.partition_col].dataType
+        return (col >= F.lit(v.start).cast(kind)) & (col < F.lit(v.end).cast(kind))
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a model as a session view, so SQL can read it by name."""
+    df.createOrReplaceTempView(name)
+    return df
