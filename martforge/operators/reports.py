@@ -158,21 +158,31 @@ def ship_modes_static_pivot(fct_order_items: DataFrame,
           for m in modes])
 
 
-def ship_modes_dynamic_pivot(fct_order_items: DataFrame) -> DataFrame:
+def ship_modes_dynamic_pivot(fct_order_items: DataFrame, max_values: int = 1000) -> DataFrame:
     """Gross line sales per order year, one column per ship mode value present in the data.
 
-    The values are discovered by a distinct aggregate (bounded by
-    ``spark.sql.pivotMaxValues``); each column keeps the exact stored value as its name,
-    null included, and is 0 where a year has no such line.
+    The distinct values are found by an aggregate whose size is checked against
+    ``max_values`` before it is collected. Each value keeps its own column (values that
+    differ only in case or white space stay apart): the column is named by
+    ``pivot_column_name``, with ``_2``, ``_3``... on a clash, in value order, and is 0
+    where a year has no line with that exact value.
     """
-    pivoted = (fct_order_items
-               .groupBy(F.year("order_date").cast("int").alias("order_year"))
-               .pivot("ship_mode")
-               .agg(F.sum("gross_item_sales_amount")))
-    value_cols = [c for c in pivoted.columns if c != "order_year"]
-    return pivoted.select(
-        "order_year",
-        *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast(SUM2).alias(c) for c in value_cols])
+    found = fct_order_items.select("ship_mode").distinct().limit(max_values + 1).collect()
+    if len(found) > max_values:
+        raise ValueError(f"more than {max_values} ship modes; pivot would be too wide")
+    values = sorted((r.ship_mode for r in found), key=lambda v: (v is not None, v or ""))
+    names: dict[str, int] = {}
+    columns = []
+    for v in values:
+        base = pivot_column_name(v)
+        names[base] = names.get(base, 0) + 1
+        name = base if names[base] == 1 else f"{base}_{names[base]}"
+        match = F.col("ship_mode").isNull() if v is None else F.col("ship_mode") == F.lit(v)
+        columns.append(F.coalesce(F.sum(F.when(match, F.col("gross_item_sales_amount"))),
+                                  F.lit(0)).cast(SUM2).alias(name))
+    return (fct_order_items
+            .groupBy(F.year("order_date").cast("int").alias("order_year"))
+            .agg(*columns))
 
 
 def return_rate_by_month(fct_orders: DataFrame) -> DataFrame:

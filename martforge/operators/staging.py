@@ -25,7 +25,9 @@ def stg_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def stg_orders(orders: DataFrame) -> DataFrame:
+def stg_orders(orders: DataFrame, with_load_time: bool = False) -> DataFrame:
+    """Raw orders under warehouse names; ``with_load_time`` also keeps ``_loaded_at``."""
+    extra = [F.col("_loaded_at")] if with_load_time else []
     return orders.select(
         F.col("o_orderkey").alias("order_key"),
         F.col("o_custkey").alias("customer_key"),
@@ -37,6 +39,7 @@ def stg_orders(orders: DataFrame) -> DataFrame:
         F.col("o_clerk").alias("clerk_name"),
         F.col("o_shippriority").alias("ship_priority"),
         F.col("o_comment").alias("comment"),
+        *extra,
     )
 
 

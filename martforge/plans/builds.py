@@ -13,10 +13,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions import columns
+from martforge.functions import columns, sql_functions
 from martforge.operators import reports
 from martforge.plans.warehouse import Warehouse
 from martforge.session import warehouse_root
+from martforge.sources import files
 from martforge.sources.tables import TableStore
 
 
@@ -197,3 +198,27 @@ def cents_to_dollars(cents: DataFrame, cents_col: str = "supply_cost_cents") ->
 
 
 GROSS_REVENUE_FACTOR = Decimal("1.5")
+
+
+# -- functions and seeds -----------------------------------------------------------------
+def area_of_circle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Part sizes through the registered ``area_of_circle`` SQL function."""
+    sql_functions.register_functions(spark)
+    parts = warehouse(spark, source_dir).sources["src_parts"]
+    return parts.select(F.col("p_partkey").alias("part_key"),
+                        F.call_function("area_of_circle", F.col("p_size")).alias("area"))
+
+
+def string_reverse_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer comments through the registered ``string_reverse_nulls`` SQL function."""
+    sql_functions.register_functions(spark)
+    customers = warehouse(spark, source_dir).sources["src_customers"]
+    return customers.select(F.col("c_custkey").alias("customer_key"),
+                            F.call_function("string_reverse_nulls", F.col("c_comment"))
+                            .alias("reversed"))
+
+
+def rate_card_seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The checked-in contract rates with their declared column types."""
+    rates = warehouse(spark, source_dir).sources["contract_rates"]
+    return files.apply_column_types(rates, files.CONTRACT_RATE_TYPES)

@@ -308,3 +308,390 @@ RATE_CARD_SEED_LOAD = """
 SELECT CAST(effective_date AS DATE) AS effective_date, CAST(trim(rate) AS DECIMAL(10,2)) AS rate
 FROM contract_rates
 """
+
+# -- metrics ---------------------------------------------------------------------------------
+METRIC_SIMPLE_BY_STATUS = _with("""
+SELECT status_code, CAST(sum(order_count) AS BIGINT) AS order_count,
+       CAST(sum(return_count) AS BIGINT) AS return_count,
+       CAST(sum(gross_item_sales_amount) AS DECIMAL(38,3)) AS gross_item_sales_amount,
+       CAST(sum(item_discount_amount) AS DECIMAL(38,3)) AS item_discount_amount,
+       CAST(sum(item_tax_amount) AS DECIMAL(38,3)) AS item_tax_amount,
+       CAST(sum(net_item_sales_amount) AS DECIMAL(38,3)) AS revenue,
+       CAST(count(order_key) AS BIGINT) AS count_order
+FROM fct_orders GROUP BY status_code
+""")
+
+METRIC_UNIQUE_CUSTOMERS = _with("""
+SELECT priority_code, CAST(count(DISTINCT customer_key) AS BIGINT) AS unique_customers
+FROM fct_orders GROUP BY priority_code
+""")
+
+METRIC_AVG_ORDER_VALUE = _with("""
+SELECT priority_code,
+       CASE WHEN count(order_key) <> 0
+            THEN CAST(sum(net_item_sales_amount) AS DOUBLE) / count(order_key) END AS avg_order_value
+FROM fct_orders GROUP BY priority_code
+""")
+
+METRIC_BY_CUSTOMER_REGION = _with("""
+SELECT c.region AS customer__region,
+       CAST(sum(f.net_item_sales_amount) AS DECIMAL(38,3)) AS revenue,
+       CAST(count(f.order_key) AS BIGINT) AS count_order
+FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY c.region
+""")
+
+METRIC_BY_TIME_GRAIN = _with("""
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS metric_time__week,
+       CAST(sum(net_item_sales_amount) AS DECIMAL(38,3)) AS revenue,
+       CAST(count(order_key) AS BIGINT) AS count_order
+FROM fct_orders GROUP BY 1
+""")
+
+SAVED_QUERY_SEGMENT = """
+saved_query AS (
+  SELECT c.market_segment AS customer__market_segment,
+         CAST(sum(f.net_item_sales_amount) AS DECIMAL(38,3)) AS revenue,
+         CASE WHEN count(f.order_key) <> 0
+              THEN CAST(sum(f.net_item_sales_amount) AS DOUBLE) / count(f.order_key) END AS avg_order_value
+  FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+  WHERE f.status_code = 'F'
+  GROUP BY c.market_segment),
+flagship AS (
+  SELECT c.market_segment AS customer__market_segment,
+         CAST(sum(f.net_item_sales_amount) AS DECIMAL(38,3)) AS revenue,
+         CAST(sum(f.net_item_sales_amount) AS DOUBLE) / count(DISTINCT f.order_key) AS avg_order_value
+  FROM fct_orders f JOIN dim_customers c ON f.customer_key = c.customer_key
+  WHERE f.status_code = 'F'
+  GROUP BY c.market_segment)
+"""
+
+
+def _with_more(extra: str, body: str) -> str:
+    return f"WITH {STAGED.strip()},\n{extra.strip()}\n{body.strip()}\n"
+
+
+METRIC_SAVED_QUERY_SEGMENT = _with_more(SAVED_QUERY_SEGMENT, "SELECT * FROM saved_query")
+
+SEGMENT_REVENUE_EQUALITY = _with_more(SAVED_QUERY_SEGMENT, """
+SELECT 'left' AS side, * FROM (
+  SELECT customer__market_segment AS segment, revenue, round(avg_order_value, 6) AS avg_order_value FROM flagship
+  EXCEPT
+  SELECT customer__market_segment, revenue, round(avg_order_value, 6) FROM saved_query)
+UNION ALL
+SELECT 'right' AS side, * FROM (
+  SELECT customer__market_segment AS segment, revenue, round(avg_order_value, 6) AS avg_order_value FROM saved_query
+  EXCEPT
+  SELECT customer__market_segment, revenue, round(avg_order_value, 6) FROM flagship)
+""")
+
+REVENUE_BY_REGION_MONTH = _with("""
+SELECT c.region AS customer__region, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
+       CAST(sum(f.net_item_sales_amount) AS DECIMAL(38,3)) AS revenue,
+       CAST(count(f.order_key) AS BIGINT) AS count_order,
+       CAST(count(DISTINCT f.customer_key) AS BIGINT) AS unique_customers
+FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+GROUP BY 1, 2
+""")
+
+# -- single checks ----------------------------------------------------------------------------
+CHECK_UNIQUE_ORDER_ITEM_KEY = _with("""
+SELECT order_item_key AS unique_field, CAST(count(*) AS BIGINT) AS n_records
+FROM stg_line_items WHERE order_item_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+""")
+
+CHECK_NOT_NULL_ORDER_CUSTOMER = _with(
+    "SELECT order_key, customer_key, order_date FROM stg_orders WHERE customer_key IS NULL")
+
+CHECK_ACCEPTED_RETURN_FLAG = _with("""
+SELECT return_flag AS value_field, CAST(count(*) AS BIGINT) AS n_records FROM stg_line_items
+WHERE return_flag IS NOT NULL AND return_flag NOT IN ('normal', 'returned', 'awaiting return')
+GROUP BY 1
+""")
+
+CHECK_ACCEPTED_LINE_STATUS = """
+SELECT l_linestatus AS value_field, CAST(count(*) AS BIGINT) AS n_records FROM src_lineitems
+WHERE l_linestatus IS NOT NULL AND l_linestatus NOT IN ('P', 'F', 'O') GROUP BY 1
+"""
+
+CHECK_RELATIONSHIPS_LINES_ORDERS = """
+SELECT l.l_orderkey AS from_field FROM src_lineitems l
+WHERE l.l_orderkey IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM src_orders o WHERE o.o_orderkey = l.l_orderkey)
+"""
+
+CHECK_RELATIONSHIPS_ORDERS_CUSTOMERS = """
+SELECT o.o_custkey AS from_field FROM src_orders o
+WHERE o.o_custkey IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM src_customers c WHERE c.c_custkey = o.o_custkey)
+"""
+
+CHECK_NON_NEGATIVE_ORDER_PRICE = _with(
+    "SELECT order_key, total_price FROM stg_orders WHERE total_price < 0")
+
+CHECK_NON_NEGATIVE_SUPPLIER_BALANCE = _with(
+    "SELECT supplier_key, account_balance FROM stg_suppliers WHERE account_balance < 0")
+
+CHECK_MONTHLY_REVENUE_RANGE = _with("""
+SELECT * FROM monthly_gross_revenue
+WHERE gross_revenue < 1000000 OR gross_revenue > 1000000000
+""")
+
+CHECK_ACCEPTED_REGION = _with("""
+SELECT region AS value_field, CAST(count(*) AS BIGINT) AS n_records FROM dim_customers
+WHERE region IS NOT NULL AND region NOT IN ('AFRICA', 'MIDDLE EAST', 'ASIA', 'EUROPE', 'AMERICA')
+GROUP BY 1
+""")
+
+CHECK_UNIQUE_PART_SUPPLIER_KEY = _with("""
+SELECT part_supplier_key AS unique_field, CAST(count(*) AS BIGINT) AS n_records
+FROM stg_part_suppliers WHERE part_supplier_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+""")
+
+# -- suites -----------------------------------------------------------------------------------
+SOURCE_SUITE = """
+source_suite_counts AS (
+  SELECT 1 AS check_order, 'src_orders.o_orderkey:unique' AS check_name, 'src_orders' AS table_name, 'error' AS severity,
+         (SELECT count(*) FROM (SELECT o_orderkey FROM src_orders WHERE o_orderkey IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 2, 'src_orders.o_orderkey:not_null', 'src_orders', 'error',
+         (SELECT count(*) FROM src_orders WHERE o_orderkey IS NULL)
+  UNION ALL SELECT 3, 'src_orders.o_custkey:relationships', 'src_orders', 'error',
+         (SELECT count(*) FROM src_orders o WHERE o_custkey IS NOT NULL AND NOT EXISTS (SELECT 1 FROM src_customers c WHERE c.c_custkey = o.o_custkey))
+  UNION ALL SELECT 4, 'src_lineitems.l_orderkey:relationships', 'src_lineitems', 'error',
+         (SELECT count(*) FROM src_lineitems l WHERE l_orderkey IS NOT NULL AND NOT EXISTS (SELECT 1 FROM src_orders o WHERE o.o_orderkey = l.l_orderkey))
+  UNION ALL SELECT 5, 'src_lineitems.l_partkey:relationships', 'src_lineitems', 'error',
+         (SELECT count(*) FROM src_lineitems l WHERE l_partkey IS NOT NULL AND NOT EXISTS (SELECT 1 FROM src_parts p WHERE p.p_partkey = l.l_partkey))
+  UNION ALL SELECT 6, 'src_lineitems.l_suppkey:relationships', 'src_lineitems', 'error',
+         (SELECT count(*) FROM src_lineitems l WHERE l_suppkey IS NOT NULL AND NOT EXISTS (SELECT 1 FROM src_suppliers s WHERE s.s_suppkey = l.l_suppkey))
+  UNION ALL SELECT 7, 'src_lineitems.l_returnflag:accepted_values', 'src_lineitems', 'warn',
+         (SELECT count(DISTINCT l_returnflag) FROM src_lineitems WHERE l_returnflag IS NOT NULL AND l_returnflag NOT IN ('R', 'A'))
+  UNION ALL SELECT 8, 'src_lineitems.l_linestatus:accepted_values', 'src_lineitems', 'error',
+         (SELECT count(DISTINCT l_linestatus) FROM src_lineitems WHERE l_linestatus IS NOT NULL AND l_linestatus NOT IN ('P', 'F', 'O'))
+  UNION ALL SELECT 9, 'src_customers.c_custkey:unique', 'src_customers', 'warn',
+         (SELECT count(*) FROM (SELECT c_custkey FROM src_customers WHERE c_custkey IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 10, 'src_orders.o_totalprice:non_negative', 'src_orders', 'error',
+         (SELECT count(*) FROM src_orders WHERE o_totalprice < 0)
+  UNION ALL SELECT 11, 'src_suppliers.s_acctbal:non_negative', 'src_suppliers', 'warn',
+         (SELECT count(*) FROM src_suppliers WHERE s_acctbal < 0)),
+source_suite AS (
+  SELECT CAST(check_order AS INTEGER) AS check_order, check_name, table_name, severity,
+         CAST(failures AS BIGINT) AS failures,
+         CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+  FROM source_suite_counts)
+"""
+
+QUALITY_SUITE_RUN = _with_more(SOURCE_SUITE, "SELECT * FROM source_suite ORDER BY check_order")
+
+QUALITY_GATE_BUILD = _with_more(SOURCE_SUITE, """
+SELECT CASE WHEN min(check_order) FILTER (WHERE failures > 0) IS NULL THEN 'passed' ELSE 'blocked' END AS gate_status,
+       arg_min(check_name, check_order) FILTER (WHERE failures > 0) AS failed_check,
+       CAST(coalesce(
+         count(*) FILTER (WHERE check_order <= (SELECT min(check_order) FROM source_suite WHERE severity = 'error' AND failures > 0)),
+         count(*)) AS INTEGER) AS checks_evaluated
+FROM source_suite WHERE severity = 'error'
+""")
+
+MARTS_SUITE = """
+marts_suite_counts AS (
+  SELECT 1 AS check_order, 'order_items_build.order_item_key:unique' AS check_name, 'order_items_build' AS table_name, 'error' AS severity,
+         (SELECT count(*) FROM (SELECT order_item_key FROM order_items WHERE order_item_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 2, 'part_supplier_bridge_build.part_supplier_key:unique', 'part_supplier_bridge_build', 'error',
+         (SELECT count(*) FROM (SELECT part_supplier_key FROM part_suppliers WHERE part_supplier_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 3, 'customer_dimension_build.customer_key:unique', 'customer_dimension_build', 'error',
+         (SELECT count(*) FROM (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 4, 'part_dimension_build.part_key:unique', 'part_dimension_build', 'error',
+         (SELECT count(*) FROM (SELECT part_key FROM dim_parts WHERE part_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 5, 'supplier_dimension_build.supplier_key:unique', 'supplier_dimension_build', 'error',
+         (SELECT count(*) FROM (SELECT supplier_key FROM dim_suppliers WHERE supplier_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 6, 'order_facts_build.order_key:unique', 'order_facts_build', 'error',
+         (SELECT count(*) FROM (SELECT order_key FROM fct_orders WHERE order_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 7, 'order_item_facts_build.order_item_key:unique', 'order_item_facts_build', 'warn',
+         (SELECT count(*) FROM (SELECT order_item_key FROM fct_order_items WHERE order_item_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 8, 'order_item_facts_build.nation_key:not_null', 'order_item_facts_build', 'error',
+         (SELECT count(*) FROM fct_order_items WHERE nation_key IS NULL)
+  UNION ALL SELECT 9, 'customer_dimension_build.region:accepted_values', 'customer_dimension_build', 'warn',
+         (SELECT count(DISTINCT region) FROM dim_customers WHERE region IS NOT NULL AND region NOT IN ('AFRICA', 'MIDDLE EAST', 'ASIA', 'EUROPE', 'AMERICA'))
+  UNION ALL SELECT 10, 'order_facts_build.customer_key:relationships', 'order_facts_build', 'error',
+         (SELECT count(*) FROM fct_orders f WHERE f.customer_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_key = f.customer_key))
+  UNION ALL SELECT 11, 'monthly_gross_revenue.order_month:unique', 'monthly_gross_revenue', 'error',
+         (SELECT count(*) FROM (SELECT order_month FROM monthly_gross_revenue WHERE order_month IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 12, 'monthly_gross_revenue.gross_revenue:between', 'monthly_gross_revenue', 'error',
+         (SELECT count(*) FROM monthly_gross_revenue WHERE gross_revenue < 1000000 OR gross_revenue > 1000000000)
+  UNION ALL SELECT 13, 'customer_tier.customer_key:unique', 'customer_tier', 'error',
+         (SELECT count(*) FROM (SELECT customer_key FROM customer_tier WHERE customer_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)))
+"""
+
+MARTS_QUALITY_SUITE = _with_more(MARTS_SUITE, """
+SELECT CAST(check_order AS INTEGER) AS check_order, check_name, table_name, severity,
+       CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM marts_suite_counts ORDER BY check_order
+""")
+
+SOURCE_FRESHNESS = """
+SELECT 'src_orders' AS source_name, max(_loaded_at) AS max_loaded_at,
+       CAST(floor((epoch_us(TIMESTAMP '2025-07-12 00:00:00') - epoch_us(max(_loaded_at))) / 1000000.0) AS BIGINT) AS age_seconds,
+       CASE WHEN floor((epoch_us(TIMESTAMP '2025-07-12 00:00:00') - epoch_us(max(_loaded_at))) / 1000000.0) > 43200
+            THEN 'warn' ELSE 'pass' END AS status
+FROM src_orders
+"""
+
+# -- change feed: increments and snapshots ------------------------------------------------------
+def _increments(source: str) -> str:
+    return f"""
+WITH ch AS (SELECT *, CAST(ingested_at AS DATE) AS run_day FROM ({source})),
+per_day AS (SELECT run_day, max(modified_at) AS day_max FROM ch GROUP BY run_day),
+marks AS (SELECT run_day, max(day_max) OVER (ORDER BY run_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+          FROM per_day),
+taken AS (SELECT ch.* FROM ch JOIN marks USING (run_day) WHERE mark IS NULL OR modified_at > mark),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC,
+                  status DESC NULLS LAST, platform DESC NULLS LAST, customer_id DESC NULLS LAST,
+                  order_date DESC NULLS LAST) AS rn
+           FROM taken)
+SELECT order_id, customer_id, status, order_date, modified_at, platform FROM ranked WHERE rn = 1
+"""
+
+
+ORDER_CHANGES_INCREMENTAL_LOAD = _increments("SELECT * FROM order_changes")
+
+ORDER_CHANGES_SCHEMA_SYNC = _increments("""
+SELECT order_id, customer_id, status, order_date, modified_at,
+       CASE WHEN CAST(ingested_at AS DATE) < DATE '2023-07-01' THEN NULL ELSE platform END AS platform,
+       ingested_at
+FROM order_changes""")
+
+SNAPSHOT_HISTORY = """
+WITH ch AS (SELECT *, CAST(ingested_at AS DATE) AS run_day FROM order_changes),
+per_day AS (SELECT order_id, run_day, max(modified_at) AS day_max FROM ch GROUP BY 1, 2),
+opens AS (
+  SELECT order_id, run_day, day_max FROM (
+    SELECT *, max(day_max) OVER (PARTITION BY order_id ORDER BY run_day
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM per_day)
+  WHERE prev IS NULL OR day_max > prev),
+cand AS (SELECT ch.* FROM ch JOIN opens o
+           ON ch.order_id = o.order_id AND ch.run_day = o.run_day AND ch.modified_at = o.day_max),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, modified_at ORDER BY
+                status DESC NULLS LAST, platform DESC NULLS LAST, customer_id DESC NULLS LAST,
+                order_date DESC NULLS LAST) AS rn
+    FROM cand)
+  WHERE rn = 1),
+history AS (
+  SELECT order_id, customer_id, status, order_date, modified_at, platform,
+         md5(CAST(order_id AS VARCHAR) || '-' || CAST(modified_at AS VARCHAR)) AS scd_id,
+         modified_at AS updated_at, modified_at AS valid_from,
+         lead(modified_at) OVER (PARTITION BY order_id ORDER BY modified_at) AS valid_to
+  FROM best)
+"""
+
+ORDER_CHANGES_SNAPSHOT = SNAPSHOT_HISTORY + "SELECT * FROM history"
+
+SNAPSHOT_CURRENT_STATE = SNAPSHOT_HISTORY + """
+SELECT order_id, customer_id, status, order_date, modified_at, platform, valid_from
+FROM history WHERE valid_to IS NULL
+"""
+
+ORDERS_SNAPSHOT_AS_OF = SNAPSHOT_HISTORY + """
+SELECT order_id, customer_id, status, order_date, modified_at, platform, valid_from, valid_to
+FROM history
+WHERE valid_from <= TIMESTAMP '2024-06-30 23:59:59'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-06-30 23:59:59')
+"""
+
+ORDER_CHANGES_STREAM_UPSERT = """
+SELECT order_id, customer_id, status, order_date, modified_at, platform FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC,
+              status DESC NULLS LAST, platform DESC NULLS LAST, customer_id DESC NULLS LAST,
+              order_date DESC NULLS LAST) AS rn
+  FROM order_changes)
+WHERE rn = 1
+"""
+
+ORDER_CHANGES_STREAM_SNAPSHOT = """
+SELECT order_id, customer_id, status, order_date, modified_at, platform, modified_at AS valid_from,
+       lead(modified_at) OVER (PARTITION BY order_id ORDER BY modified_at) AS valid_to
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, modified_at ORDER BY
+              status DESC NULLS LAST, platform DESC NULLS LAST, customer_id DESC NULLS LAST,
+              order_date DESC NULLS LAST) AS rn
+  FROM order_changes)
+WHERE rn = 1
+"""
+
+# -- order streams and day batches ------------------------------------------------------------
+ORDERS_STREAM_DAILY_TOTALS = """
+SELECT CAST(o_ordertime AS DATE) AS order_day, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(o_totalprice) AS DECIMAL(38,2)) AS total_price,
+       CAST(count(*) FILTER (WHERE epoch_us(_loaded_at) - epoch_us(o_ordertime) > 86400000000) AS BIGINT) AS late_count
+FROM (SELECT DISTINCT * FROM src_orders)
+GROUP BY 1
+"""
+
+ORDER_ITEMS_STREAM_BUILD = _with("""
+SELECT order_item_key, order_key, customer_key, part_key, supplier_key, order_date, line_number,
+       return_flag, extended_price, item_discount_amount, item_tax_amount, net_item_sales_amount
+FROM order_items
+""")
+
+MICROBATCH_ROWS = """
+microbatch_rows AS (
+  SELECT f.order_key, f.order_date, o.order_time, f.customer_key, f.status_code, f.priority_code,
+         f.clerk_name, f.ship_priority, f.order_count, f.return_count, f.item_discount_amount,
+         f.item_tax_amount, f.net_item_sales_amount, f.gross_item_sales_amount,
+         o._loaded_at, CAST(o.order_time AS DATE) AS order_day
+  FROM fct_orders f JOIN distinct_orders o ON f.order_key = o.order_key),
+last_covering_run AS (
+  SELECT *, CAST(greatest(DATE '2025-06-10', least(order_day + 3, DATE '2025-06-30')) AS TIMESTAMP)
+              + INTERVAL 6 HOUR AS run_time
+  FROM microbatch_rows
+  WHERE order_day BETWEEN DATE '2025-06-01' AND DATE '2025-06-30')
+"""
+
+_MICROBATCH_SELECT = """
+SELECT order_key, order_date, order_time, customer_key, status_code, priority_code, clerk_name,
+       ship_priority, order_count, return_count, item_discount_amount, item_tax_amount,
+       net_item_sales_amount,
+       CASE WHEN order_date = DATE '{masked}' THEN NULL ELSE gross_item_sales_amount END
+         AS gross_item_sales_amount
+"""
+
+ORDERS_MICROBATCH_LOAD = _with_more(MICROBATCH_ROWS, _MICROBATCH_SELECT.format(masked="2025-06-15")
+                                    + "FROM last_covering_run WHERE _loaded_at <= run_time")
+
+DOWNSTREAM_MICROBATCH_COPY = ORDERS_MICROBATCH_LOAD
+
+MICROBATCH_MISSED_LATE_ROWS = _with_more(MICROBATCH_ROWS, """
+SELECT order_day, CAST(count(DISTINCT order_key) AS BIGINT) AS missed_orders,
+       CAST(sum(net_item_sales_amount) AS DECIMAL(38,3)) AS missed_net,
+       CAST(max(floor((epoch_us(_loaded_at) - epoch_us(order_time)) / 1000000.0)) AS BIGINT) AS max_delay_seconds
+FROM last_covering_run WHERE _loaded_at > run_time
+GROUP BY order_day
+""")
+
+ORDERS_MICROBATCH_BACKFILL = _with_more(MICROBATCH_ROWS, _MICROBATCH_SELECT.format(masked="2024-09-21")
+                                        + """FROM microbatch_rows
+WHERE order_time >= TIMESTAMP '2024-09-15 00:00:00' AND order_time < TIMESTAMP '2024-09-29 00:00:00'""")
+
+# -- delivered files --------------------------------------------------------------------------
+TRADING_BARS_INGEST = """
+SELECT nullif(isin, '') AS isin, nullif(market_segment, '') AS market_segment,
+       nullif(underlying_symbol, '') AS underlying_symbol, nullif(underlying_isin, '') AS underlying_isin,
+       nullif(currency, '') AS currency, nullif(security_type, '') AS security_type,
+       nullif(maturity_date, '') AS maturity_date,
+       TRY_CAST(trim(strike_price) AS DECIMAL(18,4)) AS strike_price,
+       nullif(put_or_call, '') AS put_or_call, nullif(mleg, '') AS mleg,
+       nullif(contract_generation_number, '') AS contract_generation_number,
+       nullif(security_id, '') AS security_id,
+       CAST(try_strptime(trim(trade_date), '%Y-%m-%d') AS DATE) AS trade_date,
+       nullif(trade_time, '') AS trade_time,
+       TRY_CAST(trim(start_price) AS DECIMAL(18,4)) AS start_price,
+       TRY_CAST(trim(max_price) AS DECIMAL(18,4)) AS max_price,
+       TRY_CAST(trim(min_price) AS DECIMAL(18,4)) AS min_price,
+       TRY_CAST(trim(end_price) AS DECIMAL(18,4)) AS end_price,
+       TRY_CAST(trim(number_of_contracts) AS INTEGER) AS number_of_contracts,
+       TRY_CAST(trim(number_of_trades) AS INTEGER) AS number_of_trades,
+       source_file AS source_file_name
+FROM trading_bars
+"""

@@ -30,6 +30,7 @@ class Warehouse:
         self._builders: dict[str, Callable[[], DataFrame]] = {
             "stg_customers": lambda: staging.stg_customers(s["src_customers"]),
             "stg_orders": lambda: staging.stg_orders(s["src_orders"]),
+            "stg_orders_loaded": lambda: staging.stg_orders(s["src_orders"], with_load_time=True),
             "stg_line_items": lambda: staging.stg_line_items(s["src_lineitems"]),
             "stg_parts": lambda: staging.stg_parts(s["src_parts"]),
             "stg_suppliers": lambda: staging.stg_suppliers(s["src_suppliers"]),

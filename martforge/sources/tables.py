@@ -8,7 +8,8 @@ reads destroys it. A table is therefore a series of immutable versions:
 
 A version counts only once its log line is committed; Spark's output committer makes
 that write all-or-nothing, so a job that dies mid-write leaves the previous version
-current. A *full* version replaces the whole table. A *window* version replaces only
+current. A *full* version replaces the whole table; an *append* version adds rows to it. A
+*window* version replaces only
 the partitions whose partition value lies in ``[start, end)`` -- including partitions
 that became empty -- and leaves the rest to older versions, so a daily batch run writes
 its window, not the table. Reading assembles the current state from the log with
@@ -70,6 +71,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        # Log of each table as last read or written through this store (one writer).
+        self._known: dict[str, list[Version]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -77,6 +80,8 @@ class TableStore:
     # -- log -------------------------------------------------------------------------
     def versions(self, name: str) -> list[Version]:
         """Committed versions in order. The log holds one short line per version."""
+        if name in self._known:
+            return list(self._known[name])
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path(name)}/_log")
                     .collect())
@@ -87,13 +92,20 @@ class TableStore:
                     T.StructType.fromJson(json.loads(r.schema)))
             for r in rows if r.version is not None
         ]
-        return sorted(out, key=lambda v: v.version)
+        out.sort(key=lambda v: v.version)
+        self._known[name] = out
+        return list(out)
 
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
+    def refresh(self, name: str) -> list[Version]:
+        """Forget the remembered log of ``name`` and read it again."""
+        self._known.pop(name, None)
+        return self.versions(name)
+
     def _commit(self, name: str, df: DataFrame, kind: str, partition_col: str | None,
-                start=None, end=None, sort_by: list[str] | None = None) -> DataFrame:
+                start=None, end=None, sort_by: list[str] | None = None) -> Version:
         history = self.versions(name)
         version = history[-1].version + 1 if history else 1
         data_dir = f"{self.path(name)}/data/v{version}-{uuid.uuid4().hex[:8]}"
@@ -109,15 +121,19 @@ class TableStore:
         }
         (self.spark.createDataFrame([(json.dumps(entry),)], "line string").coalesce(1)
          .write.mode("append").text(f"{self.path(name)}/_log/version={version}"))
-        return self.read(name)
+        committed = Version(version, data_dir, kind, partition_col, entry["start"], entry["end"],
+                            df.schema)
+        self._known[name] = [*history, committed]
+        return committed
 
     # -- writes ------------------------------------------------------------------------
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
               partition_by: str | None = None) -> DataFrame:
         """Replace the whole table with ``df`` as a new version; returns the table read back."""
-        return self._commit(name, df, "full", partition_by, sort_by=sort_by)
+        self._commit(name, df, "full", partition_by, sort_by=sort_by)
+        return self.read(name)
 
-    def write_window(self, name: str, df: DataFrame, partition_col: str, start, end) -> DataFrame:
+    def write_window(self, name: str, df: DataFrame, partition_col: str, start, end) -> Version:
         """Replace every partition with ``start <= value < end`` by the rows of ``df``.
 
         Partitions in the window that get no rows become empty; partitions outside it
@@ -128,19 +144,32 @@ class TableStore:
         inside = (col >= F.lit(_text(start)).cast(kind)) & (col < F.lit(_text(end)).cast(kind))
         return self._commit(name, df.filter(inside), "window", partition_col, start, end)
 
+    def append(self, name: str, df: DataFrame) -> Version:
+        """Add the rows of ``df`` as a new version; earlier rows are never rewritten.
+
+        The first append creates the table.
+        """
+        return self._commit(name, df, "append", None)
+
     def compact(self, name: str) -> DataFrame:
         """Fold the current state into one full version, so later reads scan one folder."""
         history = self.versions(name)
         current = self.read(name)
         col = history[-1].partition_col if history else None
-        return self._commit(name, current, "full", col)
+        self._commit(name, current, "full", col)
+        return self.read(name)
 
     # -- reads -------------------------------------------------------------------------
     def _scan(self, v: Version) -> DataFrame:
         return self.spark.read.schema(v.schema).parquet(v.data_dir)
 
-    def read(self, name: str, as_of_version: int | None = None) -> DataFrame:
-        """The table as of its latest (or the given) version."""
+    def read(self, name: str, as_of_version: int | None = None,
+             start=None, end=None) -> DataFrame:
+        """The table as of its latest (or the given) version.
+
+        With ``start``/``end``, only partitions with ``start <= value < end`` are read, and
+        window versions outside that range are not scanned at all.
+        """
         history = [v for v in self.versions(name)
                    if as_of_version is None or v.version <= as_of_version]
         if not history:
@@ -148,6 +177,10 @@ class TableStore:
         last_full = max((i for i, v in enumerate(history) if v.kind == "full"), default=None)
         live = history[last_full:] if last_full is not None else history
         schema = live[-1].schema
+        ranged = start is not None and end is not None
+        lo, hi = _text(start), _text(end)
+        if ranged:
+            live = [v for v in live if v.kind != "window" or (v.start < hi and v.end > lo)]
         parts: list[DataFrame] = []
         for i, v in enumerate(live):
             later = [w for w in live[i + 1:] if w.kind == "window"]
@@ -162,8 +195,14 @@ class TableStore:
                 scan = scan.filter(keep)
             parts.append(scan)
         union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return union.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                              for f in schema.fields])
+        out = union.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
+                             for f in schema.fields])
+        if ranged:
+            col_name = next(v.partition_col for v in reversed(history) if v.partition_col)
+            kind = schema[col_name].dataType
+            out = out.filter((F.col(col_name) >= F.lit(lo).cast(kind))
+                             & (F.col(col_name) < F.lit(hi).cast(kind)))
+        return out
 
     @staticmethod
     def _in_window(v: Version, schema: T.StructType) -> Column:
