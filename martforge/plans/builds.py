@@ -103,7 +103,8 @@ def part_supplier_bridge_build(spark: SparkSession, source_dir: str) -> DataFram
 def revenue_by_market_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship: revenue and average order value of fulfilled orders per market segment."""
     wh = warehouse(spark, source_dir)
-    return reports.revenue_by_market_segment(wh["fct_orders"], wh["dim_customers"])
+    fulfilled = wh.restricted(F.col("status_code") == "F")
+    return reports.revenue_by_market_segment(fulfilled["fct_orders"], wh["dim_customers"])
 
 
 def gross_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,14 +155,19 @@ FILTER_START_DATE_COLUMNS = (
 def filter_start_date(spark: SparkSession, source_dir: str,
                       start_date: str = "2024-01-01") -> DataFrame:
     """Line-level fact rows on or after ``start_date``."""
-    fct = warehouse(spark, source_dir)["fct_order_items"]
+    wh = warehouse(spark, source_dir)
+    since = wh.restricted(F.col("order_date") >= F.lit(start_date).cast("date"))
+    fct = since["fct_order_items"]
     return columns.filter_start_date(fct, start_date).select(*FILTER_START_DATE_COLUMNS)
 
 
 def limit_recent(spark: SparkSession, source_dir: str, as_of: str = "2025-06-30",
                  lookback_days: int = 7, enabled: bool = True) -> DataFrame:
     """Order items of the last ``lookback_days`` days before ``as_of``, when enabled."""
-    items = warehouse(spark, source_dir)["order_items"]
+    wh = warehouse(spark, source_dir)
+    if enabled:
+        wh = wh.restricted(F.col("order_date") >= F.date_sub(F.lit(as_of).cast("date"), lookback_days))
+    items = wh["order_items"]
     return (columns.limit_recent(items, "order_date", as_of, lookback_days, enabled)
             .select("order_item_key", "order_key", "order_date", "line_number",
                     "net_item_sales_amount"))

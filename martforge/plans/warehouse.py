@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martforge.operators import marts, reports, staging
 from martforge.sources.raw import Sources
@@ -65,6 +65,19 @@ class Warehouse:
             self._models[name] = self._builders[name]()
         return self._models[name]
 
+    def restricted(self, order_condition: Column) -> Warehouse:
+        """The same models over the orders that satisfy ``order_condition`` only.
+
+        Copies of an order are identical, so filtering staged orders before they are
+        deduplicated gives the same rows as filtering the built models afterwards -- but
+        the predicate now reaches the orders' parquet scan instead of stopping above the
+        deduplicating aggregate.
+        """
+        view = Warehouse(self.spark, self.sources.source_dir, self._store)
+        view.sources = self.sources
+        view._models["stg_orders"] = self["stg_orders"].filter(order_condition)
+        return view
+
     def model_names(self) -> list[str]:
         return list(self._builders)
 
