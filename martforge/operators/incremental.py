@@ -95,18 +95,59 @@ def incremental_merge(target: DataFrame, delta: DataFrame, key: str | Sequence[s
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
-def incremental_run(store: TableStore, name: str, source: DataFrame, key: str, cursor: str,
-                    order_cols: Sequence[str],
+BUCKET = "_bucket"
+
+
+def key_bucket(key: str | Sequence[str], buckets: int) -> Column:
+    """Hash bucket of a key, ``0 <= bucket < buckets``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def bucketed_upsert(store: TableStore, name: str, delta: DataFrame, key: str | Sequence[str],
+                    merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
                     on_schema_change: str = "append_new_columns") -> DataFrame:
-    """One incremental run: take new rows by high-water mark, reduce per key, upsert, commit."""
-    target = store.read(name) if store.exists(name) else None
+    """Upsert ``delta`` (one row per key) into a table partitioned by key bucket.
+
+    Only the buckets that hold a delta key are read (partition-pruned), merged by
+    ``merge(current_rows, delta)`` and replaced; the others are neither read nor
+    rewritten. The list of touched buckets has at most ``buckets`` entries, so it is
+    the only thing collected. Returns the table without its bucket column.
+    """
+    bucketed = delta.withColumn(BUCKET, key_bucket(key, buckets))
+    if not store.exists(name):
+        store.write(name, bucketed, partition_by=BUCKET)
+        return store.read(name).drop(BUCKET)
+    if BUCKET not in store.versions(name)[-1].schema.fieldNames():
+        # a target written without buckets is merged in full once and bucketed from then on
+        current = schema_sync(store.read(name), delta.schema, on_schema_change)
+        columns = current.columns + [c for c in delta.columns if c not in current.columns]
+        merged = merge(current, delta).select(*columns)
+        store.write(name, merged.withColumn(BUCKET, key_bucket(key, buckets)), partition_by=BUCKET)
+        return store.read(name).drop(BUCKET)
+    touched = sorted(r[0] for r in bucketed.select(BUCKET).distinct().collect())
+    if touched:
+        current = store.read(name, values=touched).drop(BUCKET)
+        aligned = schema_sync(current, delta.schema, on_schema_change)
+        merged = merge(aligned, delta)
+        columns = aligned.columns + [c for c in delta.columns if c not in aligned.columns]
+        store.write_partitions(name, merged.select(*columns).withColumn(BUCKET, key_bucket(key, buckets)),
+                               BUCKET, touched)
+    return store.read(name).drop(BUCKET)
+
+
+def incremental_run(store: TableStore, name: str, source: DataFrame, key: str, cursor: str,
+                    order_cols: Sequence[str], on_schema_change: str = "append_new_columns",
+                    buckets: int = 64) -> DataFrame:
+    """One incremental run: take new rows by high-water mark, reduce per key, upsert, commit.
+
+    The target is bucketed by key, so a run rewrites only the buckets its delta touches.
+    """
+    target = store.read(name).drop(BUCKET) if store.exists(name) else None
     delta = latest_per_key(incremental_delta(source, target, cursor), key, order_cols)
-    if target is None:
-        return store.write(name, delta)
-    aligned = schema_sync(target, delta.schema, on_schema_change)
-    merged = incremental_merge(aligned, delta, key)
-    columns = aligned.columns + [c for c in delta.columns if c not in aligned.columns]
-    return store.write(name, merged.select(*columns))
+    return bucketed_upsert(store, name, delta, key,
+                           lambda current, d: incremental_merge(current, d, key),
+                           buckets, on_schema_change)
 
 
 def arrival_day(col: str) -> Column:

@@ -35,6 +35,8 @@ FAILURE_LOG_SCHEMA = T.StructType([
     T.StructField("_timestamp", T.TimestampType()),
 ])
 
+HISTORY_SCHEMA = T.StructType([T.StructField("sk_id", T.StringType()), *FAILURE_LOG_SCHEMA.fields])
+
 
 # -- failure rows ------------------------------------------------------------------------
 def check_unique(df: DataFrame, col: str) -> DataFrame:

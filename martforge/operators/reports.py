@@ -8,7 +8,6 @@ spreads a hot group over its distinct values.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 from decimal import Decimal
 
@@ -116,10 +115,14 @@ def customer_tier_by_segment(tiers: DataFrame, dim_customers: DataFrame) -> Data
 
 
 def customer_orders(fct_orders: DataFrame, dim_customers: DataFrame,
-                    uplift: Decimal = Decimal("1.09")) -> DataFrame:
-    """Per customer: order count, uplifted gross, discounts, taxes, net, returns, first and last order."""
+                    uplift: Decimal = Decimal("1.09"), mask_key: bool = False) -> DataFrame:
+    """Per customer: order count, uplifted gross, discounts, taxes, net, returns, first and last order.
+
+    With ``mask_key`` the customer key is blanked (a typed null) in the output, for
+    reports shared without identifiers.
+    """
     customers = dim_customers.select("customer_key", "name", "region", "nation", "phone_number")
-    return (
+    report = (
         fct_orders.join(customers, "customer_key", "inner")
         .groupBy("customer_key", "name", "region", "nation", "phone_number")
         .agg(
@@ -135,6 +138,9 @@ def customer_orders(fct_orders: DataFrame, dim_customers: DataFrame,
         )
         .orderBy(F.col("total_gross_sales").desc_nulls_first())
     )
+    if mask_key:
+        report = report.withColumn("customer_key", F.lit(None).cast("bigint"))
+    return report
 
 
 def pivot_column_name(value: str | None) -> str:
@@ -237,9 +243,12 @@ def order_fact_line_reconciliation(fct_order_items: DataFrame, fct_orders: DataF
             .select("measure", "line_total", "order_total", "difference"))
 
 
-def filter_report_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return df.select(*columns)
-
-
-def as_date(value: str | dt.date) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+def order_calendar(spine: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Every day of a day spine with its quarter start, orders placed and revenue (0 when none)."""
+    per_day = fct_orders.groupBy(F.col("order_date").alias("date_day")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("net_item_sales_amount").cast(SUM3).alias("revenue"))
+    return (spine.join(per_day, "date_day", "left")
+            .select("date_day", F.trunc("date_day", "quarter").alias("quarter_start"),
+                    F.coalesce("order_count", F.lit(0)).alias("order_count"),
+                    F.coalesce("revenue", F.lit(0).cast(SUM3)).alias("revenue")))

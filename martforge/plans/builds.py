@@ -7,13 +7,13 @@ return the written table; report jobs return the plan over the models they read.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions import columns, sql_functions
+from martforge.functions import calendars, columns, sql_functions
 from martforge.operators import reports
 from martforge.plans.warehouse import Warehouse
 from martforge.session import warehouse_root
@@ -177,6 +177,19 @@ def standard_account_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return columns.standard_account_fields(warehouse(spark, source_dir)["order_items"])
 
 
+def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day from the first to the last order date, with orders and revenue per day.
+
+    The day range is read from the order fact; the spine is generated by Spark from it.
+    """
+    fct = warehouse(spark, source_dir)["fct_orders"]
+    first, last = fct.agg(F.min("order_date"), F.max("order_date")).first()
+    if first is None:
+        return reports.order_calendar(calendars.day_spine(spark, "2000-01-01", "2000-01-01"), fct)
+    spine = calendars.day_spine(spark, first, last + dt.timedelta(days=1))
+    return reports.order_calendar(spine, fct)
+
+
 def return_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.return_rate_by_month(warehouse(spark, source_dir)["fct_orders"])
 
@@ -203,9 +216,6 @@ def cents_to_dollars(cents: DataFrame, cents_col: str = "supply_cost_cents") ->
     })
 
 
-GROSS_REVENUE_FACTOR = Decimal("1.5")
-
-
 # -- functions and seeds -----------------------------------------------------------------
 def area_of_circle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Part sizes through the registered ``area_of_circle`` SQL function."""

@@ -167,16 +167,20 @@ def failure_log_centralize(spark: SparkSession, source_dir: str,
 def failure_history_append(spark: SparkSession, source_dir: str,
                            run_times: tuple[dt.datetime, ...] = (
                                DEFAULT_RUN_TS, dt.datetime(2025, 7, 2, tzinfo=dt.timezone.utc)),
-                           ) -> DataFrame:
+                           target: str = "prod") -> DataFrame:
     """Two logged runs, each appended to a history table created on first use.
 
-    The history lives in a fresh folder for this job, so it holds exactly the appended runs.
+    The history is a fresh table for this job, so it holds exactly the appended runs.
+    On the ``default`` (development) target nothing is appended.
     """
     store = store_for(spark, source_dir)
     history_name = f"test_failures_history_{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
     for ts in run_times:
         central = failure_log_centralize(spark, source_dir, ts)
-        store.append(history_name, q.history_rows(central))
+        if target != "default":
+            store.append(history_name, q.history_rows(central))
+    if not store.exists(history_name):
+        return spark.createDataFrame([], q.HISTORY_SCHEMA)
     return store.read(history_name)
 
 

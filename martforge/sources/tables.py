@@ -8,8 +8,9 @@ reads destroys it. A table is therefore a series of immutable versions:
 
 A version counts only once its log line is committed; Spark's output committer makes
 that write all-or-nothing, so a job that dies mid-write leaves the previous version
-current. A *full* version replaces the whole table; an *append* version adds rows to it. A
-*window* version replaces only
+current. A *full* version replaces the whole table; an *append* version adds rows to it; a
+*partitions* version replaces a listed set of partitions (such as the key buckets an
+upsert touched). A *window* version replaces only
 the partitions whose partition value lies in ``[start, end)`` -- including partitions
 that became empty -- and leaves the rest to older versions, so a daily batch run writes
 its window, not the table. Reading assembles the current state from the log with
@@ -40,6 +41,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("partition_col", T.StringType()),
     T.StructField("start", T.StringType()),
     T.StructField("end", T.StringType()),
+    T.StructField("values", T.ArrayType(T.StringType())),
     T.StructField("schema", T.StringType()),
     T.StructField("committed_at", T.StringType()),
     T.StructField("version", T.LongType()),
@@ -55,6 +57,11 @@ class Version:
     start: str | None
     end: str | None
     schema: T.StructType
+    values: tuple[str, ...] | None = None
+
+    @property
+    def replaces_partitions(self) -> bool:
+        return self.kind in ("window", "partitions")
 
 
 def _text(value) -> str | None:
@@ -89,7 +96,8 @@ class TableStore:
             return []
         out = [
             Version(r.version, r.data_dir, r.kind, r.partition_col, r.start, r.end,
-                    T.StructType.fromJson(json.loads(r.schema)))
+                    T.StructType.fromJson(json.loads(r.schema)),
+                    tuple(r["values"]) if r["values"] is not None else None)
             for r in rows if r.version is not None
         ]
         out.sort(key=lambda v: v.version)
@@ -105,7 +113,8 @@ class TableStore:
         return self.versions(name)
 
     def _commit(self, name: str, df: DataFrame, kind: str, partition_col: str | None,
-                start=None, end=None, sort_by: list[str] | None = None) -> Version:
+                start=None, end=None, sort_by: list[str] | None = None,
+                values: list | None = None) -> Version:
         history = self.versions(name)
         version = history[-1].version + 1 if history else 1
         data_dir = f"{self.path(name)}/data/v{version}-{uuid.uuid4().hex[:8]}"
@@ -116,13 +125,15 @@ class TableStore:
         writer.parquet(data_dir)
         entry = {
             "data_dir": data_dir, "kind": kind, "partition_col": partition_col,
-            "start": _text(start), "end": _text(end), "schema": df.schema.json(),
+            "start": _text(start), "end": _text(end),
+            "values": None if values is None else [_text(v) for v in values],
+            "schema": df.schema.json(),
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
         (self.spark.createDataFrame([(json.dumps(entry),)], "line string").coalesce(1)
          .write.mode("append").text(f"{self.path(name)}/_log/version={version}"))
         committed = Version(version, data_dir, kind, partition_col, entry["start"], entry["end"],
-                            df.schema)
+                            df.schema, None if values is None else tuple(entry["values"]))
         self._known[name] = [*history, committed]
         return committed
 
@@ -144,6 +155,17 @@ class TableStore:
         inside = (col >= F.lit(_text(start)).cast(kind)) & (col < F.lit(_text(end)).cast(kind))
         return self._commit(name, df.filter(inside), "window", partition_col, start, end)
 
+    def write_partitions(self, name: str, df: DataFrame, partition_col: str,
+                         values: list) -> Version:
+        """Replace exactly the partitions whose value is in ``values`` by the rows of ``df``.
+
+        Listed partitions that get no rows become empty; all others keep their rows.
+        """
+        kind = df.schema[partition_col].dataType
+        texts = [_text(v) for v in values]
+        inside = F.col(partition_col).isin([F.lit(t).cast(kind) for t in texts])
+        return self._commit(name, df.filter(inside), "partitions", partition_col, values=texts)
+
     def append(self, name: str, df: DataFrame) -> Version:
         """Add the rows of ``df`` as a new version; earlier rows are never rewritten.
 
@@ -164,11 +186,12 @@ class TableStore:
         return self.spark.read.schema(v.schema).parquet(v.data_dir)
 
     def read(self, name: str, as_of_version: int | None = None,
-             start=None, end=None) -> DataFrame:
+             start=None, end=None, values: list | None = None) -> DataFrame:
         """The table as of its latest (or the given) version.
 
-        With ``start``/``end``, only partitions with ``start <= value < end`` are read, and
-        window versions outside that range are not scanned at all.
+        With ``start``/``end`` (a range) or ``values`` (a list) of the partition column,
+        only those partitions are read, and versions that replaced none of them are not
+        scanned at all.
         """
         history = [v for v in self.versions(name)
                    if as_of_version is None or v.version <= as_of_version]
@@ -177,37 +200,54 @@ class TableStore:
         last_full = max((i for i, v in enumerate(history) if v.kind == "full"), default=None)
         live = history[last_full:] if last_full is not None else history
         schema = live[-1].schema
-        ranged = start is not None and end is not None
-        lo, hi = _text(start), _text(end)
-        if ranged:
-            live = [v for v in live if v.kind != "window" or (v.start < hi and v.end > lo)]
+        wanted = self._wanted(history, schema, start, end, values)
+        if wanted is not None:
+            live = [v for v in live if not v.replaces_partitions or self._may_overlap(v, start, end, values)]
         parts: list[DataFrame] = []
         for i, v in enumerate(live):
-            later = [w for w in live[i + 1:] if w.kind == "window"]
-            keep: Column | None = None
-            if v.kind == "window":
-                keep = self._in_window(v, schema)
-            for w in later:
-                outside = ~self._in_window(w, schema)
-                keep = outside if keep is None else keep & outside
+            keep: Column | None = self._covers(v, schema) if v.replaces_partitions else None
+            for w in live[i + 1:]:
+                if w.replaces_partitions:
+                    outside = ~self._covers(w, schema)
+                    keep = outside if keep is None else keep & outside
             scan = self._scan(v)
             if keep is not None:
                 scan = scan.filter(keep)
             parts.append(scan)
         union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        out = union.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                             for f in schema.fields])
-        if ranged:
-            col_name = next(v.partition_col for v in reversed(history) if v.partition_col)
-            kind = schema[col_name].dataType
-            out = out.filter((F.col(col_name) >= F.lit(lo).cast(kind))
-                             & (F.col(col_name) < F.lit(hi).cast(kind)))
-        return out
+        present = set(union.columns)
+        out = union.select(*[
+            (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields])
+        return out if wanted is None else out.filter(wanted)
+
+    @staticmethod
+    def _wanted(history: list[Version], schema: T.StructType, start, end, values) -> Column | None:
+        if values is None and (start is None or end is None):
+            return None
+        col_name = next((v.partition_col for v in reversed(history) if v.partition_col), None)
+        if col_name is None:
+            raise ValueError("the table has no partition column to restrict a read to")
+        kind = schema[col_name].dataType
+        col = F.col(col_name)
+        if values is not None:
+            return col.isin([F.lit(_text(x)).cast(kind) for x in values])
+        return (col >= F.lit(_text(start)).cast(kind)) & (col < F.lit(_text(end)).cast(kind))
+
+    @staticmethod
+    def _may_overlap(v: Version, start, end, values) -> bool:
+        if v.kind == "window" and values is None:
+            return v.start < _text(end) and v.end > _text(start)
+        if v.kind == "partitions" and values is not None:
+            return bool(set(v.values or ()) & {_text(x) for x in values})
+        return True
 
     @staticmethod
-    def _in_window(v: Version, schema: T.StructType) -> Column:
+    def _covers(v: Version, schema: T.StructType) -> Column:
         col = F.col(v.partition_col)
         kind = schema[v.partition_col].dataType
+        if v.kind == "partitions":
+            return col.isin([F.lit(x).cast(kind) for x in (v.values or ())])
         return (col >= F.lit(v.start).cast(kind)) & (col < F.lit(v.end).cast(kind))
 
 

@@ -78,12 +78,17 @@ def _changes(df: DataFrame) -> DataFrame:
 
 
 def upsert_latest(store: TableStore, name: str, batch: DataFrame, key: str = "order_id",
-                  order_cols: Sequence[str] = CHANGE_ORDER) -> DataFrame:
-    """Merge a micro-batch into a keyed table where the latest version of each key wins."""
-    rows = _changes(batch)
-    if store.exists(name):
-        rows = store.read(name).unionByName(rows)
-    return store.write(name, incremental.latest_per_key(rows, key, order_cols))
+                  order_cols: Sequence[str] = CHANGE_ORDER, buckets: int = 64) -> DataFrame:
+    """Merge a micro-batch into a keyed table where the latest version of each key wins.
+
+    Only the key buckets the micro-batch touches are read and rewritten.
+    """
+    delta = incremental.latest_per_key(_changes(batch), key, order_cols)
+
+    def latest(current: DataFrame, d: DataFrame) -> DataFrame:
+        return incremental.latest_per_key(current.unionByName(d), key, order_cols)
+
+    return incremental.bucketed_upsert(store, name, delta, key, latest, buckets)
 
 
 def run_change_stream_upsert(spark: SparkSession, source_dir: str, store: TableStore,
@@ -91,7 +96,7 @@ def run_change_stream_upsert(spark: SparkSession, source_dir: str, store: TableS
     changes = read_stream(spark, source_dir, "order_changes")
     _run(changes.writeStream.option("checkpointLocation", checkpoint_dir)
          .foreachBatch(lambda batch, _id: upsert_latest(store, name, batch)), available_now)
-    return store.read(name)
+    return store.read(name).drop(incremental.BUCKET)
 
 
 def merge_versions(store: TableStore, name: str, batch: DataFrame, key: str = "order_id",

@@ -72,10 +72,11 @@ def test_catch_up_increments_equals_daily_runs(spark, scratch_dir):
     caught_up = inc.catch_up_increments(feed, "order_id", "modified_at", ORDER, "ingested_at")
     assert rows_of(caught_up, COLS) == looped
     versions = len(store.versions("orders"))
-    # a run repeated after the last one changes nothing
+    # a run repeated after the last one changes nothing and commits nothing
     inc.incremental_run(store, "orders", feed.select(*COLS), "order_id", "modified_at", ORDER)
     assert rows_of(store.read("orders"), COLS) == looped
-    assert len(store.versions("orders")) == versions + 1
+    assert len(store.versions("orders")) == versions
+    assert {v.kind for v in store.versions("orders")[1:]} == {"partitions"}
 
 
 def test_schema_change_adds_column_null_for_old_rows(spark, scratch_dir):
@@ -91,7 +92,7 @@ def test_schema_change_adds_column_null_for_old_rows(spark, scratch_dir):
             visible = visible.drop("platform")
         inc.incremental_run(store, "orders", visible, "order_id", "modified_at",
                             [c for c in ORDER if c in visible.columns])
-    looped = store.read("orders")
+    looped = store.read("orders").drop(inc.BUCKET)
     assert looped.columns == COLS
     masked = feed.withColumn("platform", F.when(F.to_date("ingested_at") < F.lit(change_day),
                                                 F.lit(None).cast("string")).otherwise(F.col("platform")))
@@ -196,3 +197,16 @@ def test_versions_as_of(spark):
     got = rows_of(inc.versions_as_of(h, "2024-06-30 23:59:59"), ["order_id", "valid_from"])
     assert got == [(1, dt.datetime(2024, 1, 1))]
     assert rows_of(inc.current_versions(h), ["order_id"]) == [(1,), (2,)]
+
+
+def test_partition_set_versions_replace_only_listed_partitions(spark, scratch_dir):
+    schema = "k bigint, b int, v string"
+    store = TableStore(spark, scratch_dir)
+    store.write("t", spark.createDataFrame([(1, 0, "a"), (2, 1, "b"), (3, 2, "c")], schema),
+                partition_by="b")
+    store.write_partitions("t", spark.createDataFrame([(20, 1, "B")], schema), "b", [1, 2])
+    assert rows_of(store.read("t"), ["k", "v"]) == [(1, "a"), (20, "B")]
+    assert rows_of(store.read("t", values=[0, 2]), ["k"]) == [(1,)]
+    store.write_partitions("t", spark.createDataFrame([(4, 2, "d")], schema), "b", [2])
+    assert rows_of(store.read("t"), ["k"]) == [(1,), (4,), (20,)]
+    assert rows_of(store.read("t", as_of_version=2), ["k"]) == [(1,), (20,)]
