@@ -191,6 +191,28 @@ def _scd_columns(df: DataFrame, key: str, updated_at: str) -> DataFrame:
     )
 
 
+def _snapshot_changes(history: DataFrame | None, source: DataFrame, key: str, updated_at: str,
+                      order_cols: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """New versions to open, and (key, close time) of the open versions they replace."""
+    latest = latest_per_key(source, key, order_cols)
+    if history is None:
+        return _scd_columns(latest, key, updated_at), None
+    open_ = history.filter(F.col("valid_to").isNull()).select(
+        key, F.col("updated_at").alias("_open_at"))
+    cand = latest.join(open_, key, "left")
+    opened = cand.filter(F.col("_open_at").isNull() | (F.col(updated_at) > F.col("_open_at")))
+    closes = (opened.filter(F.col("_open_at").isNotNull())
+              .select(key, F.col(updated_at).alias("_close_at")))
+    return _scd_columns(opened.select(*source.columns), key, updated_at), closes
+
+
+def _apply_closes(history: DataFrame, closes: DataFrame, key: str) -> DataFrame:
+    return (history.join(closes, key, "left")
+            .withColumn("valid_to", F.when(F.col("valid_to").isNull() & F.col("_close_at").isNotNull(),
+                                           F.col("_close_at")).otherwise(F.col("valid_to")))
+            .select(*history.columns))
+
+
 def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, updated_at: str,
                   order_cols: Sequence[str]) -> DataFrame:
     """Next snapshot history (timestamp strategy).
@@ -199,28 +221,33 @@ def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, update
     newer than the open version closes it at the row's time and opens another. Equal or
     older rows, and keys missing from the source, change nothing.
     """
-    latest = latest_per_key(source, key, order_cols)
+    new_versions, closes = _snapshot_changes(history, source, key, updated_at, order_cols)
     if history is None:
-        return _scd_columns(latest, key, updated_at)
-    open_ = history.filter(F.col("valid_to").isNull()).select(
-        key, F.col("updated_at").alias("_open_at"))
-    cand = latest.join(open_, key, "left")
-    opened = cand.filter(F.col("_open_at").isNull() | (F.col(updated_at) > F.col("_open_at")))
-    closes = (opened.filter(F.col("_open_at").isNotNull())
-              .select(key, F.col(updated_at).alias("_close_at")))
-    closed = (history.join(closes, key, "left")
-              .withColumn("valid_to", F.when(F.col("valid_to").isNull() & F.col("_close_at").isNotNull(),
-                                             F.col("_close_at")).otherwise(F.col("valid_to")))
-              .select(*history.columns))
-    new_versions = _scd_columns(opened.select(*source.columns), key, updated_at)
-    return closed.unionByName(new_versions.select(*history.columns))
+        return new_versions
+    return _apply_closes(history, closes, key).unionByName(new_versions.select(*history.columns))
 
 
 def snapshot_run(store: TableStore, name: str, source: DataFrame, key: str, updated_at: str,
-                 order_cols: Sequence[str]) -> DataFrame:
-    """One snapshot run: compute the next history and commit it; a rerun adds no version."""
-    history = store.read(name) if store.exists(name) else None
-    return store.write(name, snapshot_scd2(history, source, key, updated_at, order_cols))
+                 order_cols: Sequence[str], buckets: int = 64) -> DataFrame:
+    """One snapshot run: open and close versions, then commit; a rerun adds no version.
+
+    The history is bucketed by key. Every run compares the source with the open
+    versions, but rewrites only the buckets holding a key that got a new version.
+    """
+    if not store.exists(name):
+        first = snapshot_scd2(None, source, key, updated_at, order_cols)
+        store.write(name, first.withColumn(BUCKET, key_bucket(key, buckets)), partition_by=BUCKET)
+        return store.read(name).drop(BUCKET)
+    history = store.read(name).drop(BUCKET)
+    new_versions, closes = _snapshot_changes(history, source, key, updated_at, order_cols)
+    new_versions = new_versions.withColumn(BUCKET, key_bucket(key, buckets))
+    touched = sorted(r[0] for r in new_versions.select(BUCKET).distinct().collect())
+    if touched:
+        current = store.read(name, values=touched).drop(BUCKET)
+        redone = _apply_closes(current, closes, key).withColumn(BUCKET, key_bucket(key, buckets))
+        store.write_partitions(name, redone.unionByName(new_versions.select(*redone.columns)),
+                               BUCKET, touched)
+    return store.read(name).drop(BUCKET)
 
 
 def catch_up_snapshot(source: DataFrame, key: str, updated_at: str, order_cols: Sequence[str],

@@ -35,6 +35,13 @@ FAILURE_LOG_SCHEMA = T.StructType([
     T.StructField("_timestamp", T.TimestampType()),
 ])
 
+# Failure rows as JSON: null fields kept, timestamps with their full microseconds.
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 HISTORY_SCHEMA = T.StructType([T.StructField("sk_id", T.StringType()), *FAILURE_LOG_SCHEMA.fields])
 
 
@@ -238,7 +245,7 @@ def centralize_failures(spark: SparkSession, checks: Sequence[Check],
         c.failures.select(
             F.lit(c.name).alias("test_name"), F.lit(c.table_name).alias("model_name"),
             F.to_json(F.struct(*[F.col(f"`{n}`") for n in c.failures.columns]),
-                      {"ignoreNullFields": "false"}).alias("test_failures_json"),
+                      JSON_OPTIONS).alias("test_failures_json"),
             _utc_literal(run_ts).alias("_timestamp"))
         for c in checks if c.enabled
     ]
