@@ -92,8 +92,12 @@ def distinct_part_suppliers(part_suppliers: DataFrame) -> DataFrame:
 
 
 def part_suppliers(parts: DataFrame, part_suppliers_: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The part-supplier bridge: each distinct offer with its part and supplier attributes."""
-    ps = distinct_part_suppliers(part_suppliers_).select(
+    """The part-supplier bridge: each distinct offer with its part and supplier attributes.
+
+    Offers are hash-partitioned on ``part_key`` once; that partitioning already groups
+    every (part, supplier) pair, so the deduplication and the part join reuse it.
+    """
+    ps = distinct_part_suppliers(part_suppliers_.repartition("part_key")).select(
         "part_key", "supplier_key", "available_quantity", "cost")
     p = parts.select(
         "part_key", F.col("name").alias("part_name"), "manufacturer", "brand",

@@ -101,3 +101,17 @@ def test_dynamic_pivot_keeps_case_variants_apart(spark):
     row = reports.ship_modes_dynamic_pivot(fct).collect()[0].asDict()
     assert row == {"order_year": 2024, "null": Decimal("4.00"), "air": Decimal("9.00"),
                    "air_2": Decimal("2.00")}
+
+
+def test_unique_customers_estimate_within_five_percent(spark):
+    from pyspark.sql import functions as F
+    source = data_dir("sf0.01")
+    estimate = builds.unique_customers_approx(spark, source)
+    exact = (builds.warehouse(spark, source)["fct_orders"]
+             .groupBy(F.trunc("order_date", "month").alias("order_month"))
+             .agg(F.count_distinct("customer_key").alias("exact"), F.count(F.lit(1)).alias("n")))
+    rows = estimate.join(exact, "order_month").collect()
+    assert len(rows) == exact.count() > 0
+    for r in rows:
+        assert r.order_count == r.n
+        assert abs(r.unique_customers_estimate - r.exact) <= 0.05 * r.exact
