@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.columns import surrogate_key
+from martforge.session import shared_dir
 from martforge.sources.tables import TableStore
 
 SCD_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
@@ -256,8 +257,9 @@ def catch_up_snapshot(source: DataFrame, key: str, updated_at: str, order_cols:
 
     At run *k* a key's latest row has the greatest ``updated_at`` among its rows arrived
     by day *k*; a version opens whenever that greatest value rises, and holds the best
-    row (by ``order_cols``) with that value among the rows that arrived that day. Windows
-    are partitioned by key, so each holds one key's arrival days.
+    row (by ``order_cols``) with that value among the rows that arrived that day. The
+    per-key window sees one row per key and arrival day, so its size is bounded by the
+    number of days; validity intervals come from ``next_in_key``.
     """
     day = arrival_day(arrival_col)
     rows = source.withColumn("_run_day", day)
@@ -271,11 +273,45 @@ def catch_up_snapshot(source: DataFrame, key: str, updated_at: str, order_cols:
     versions = _scd_columns(
         latest_per_key(candidates, [key, updated_at], [c for c in order_cols if c != updated_at]),
         key, updated_at)
-    following = Window.partitionBy(key).orderBy("valid_from")
-    return (versions.withColumn("valid_to", F.lead("valid_from").over(following))
+    return (next_in_key(versions.drop("valid_to"), key, "valid_from", "valid_to")
             .select(*source.columns, *SCD_COLUMNS))
 
 
+def next_in_key(df: DataFrame, key: str, ts: str, out: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the next greater ``ts`` of the same key (null for a key's last row).
+
+    Rows must be distinct on (key, ts). They are range-partitioned on (key, ts), so a key
+    with a great many rows spreads over several balanced partitions instead of one
+    task. Within a partition a window finds the next row; the last row of a partition
+    looks at the first row of the next non-empty partition, from a table with one row
+    per partition -- at most ``partitions`` rows, so it is broadcast. The range-partitioned
+    rows are checkpointed, which also cuts the lineage of long version histories.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Both branches below must see the same range partitions, so the partition id is
+    # stored by a checkpoint in the shared checkpoint folder (a re-run shuffle could
+    # sample other range bounds).
+    shared_dir(spark)
+    ranged = (df.repartitionByRange(n, key, ts)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
+    within = Window.partitionBy("_pid").orderBy(key, ts)
+    rows = ranged.withColumns({"_next_key": F.lead(key).over(within),
+                               "_next_ts": F.lead(ts).over(within)})
+    firsts = ranged.groupBy("_pid").agg(
+        F.min(F.struct(F.col(key).alias("k"), F.col(ts).alias("t"))).alias("_first"))
+    following = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid"))
+                              .alias("_following"))
+    nxt = (F.when(F.col("_next_key") == F.col(key), F.col("_next_ts"))
+           .when(F.col("_next_key").isNull() & (F.col("_following.k") == F.col(key)),
+                 F.col("_following.t")))
+    return (rows.join(F.broadcast(following), "_pid", "left")
+            .withColumn(out, nxt)
+            .drop("_pid", "_next_key", "_next_ts", "_following"))
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """The open version of every key."""
     return history.filter(F.col("valid_to").isNull())
@@ -297,9 +333,9 @@ def version_history(changes: DataFrame, key: str, updated_at: str,
     identical copies add nothing. The result does not depend on arrival order.
     """
     versions = latest_per_key(changes, [key, updated_at], [c for c in order_cols if c != updated_at])
-    following = Window.partitionBy(key).orderBy(updated_at)
-    return versions.select(*changes.columns, F.col(updated_at).alias("valid_from"),
-                           F.lead(updated_at).over(following).alias("valid_to"))
+    dated = versions.withColumn("valid_from", F.col(updated_at))
+    return next_in_key(dated, key, "valid_from", "valid_to").select(
+        *changes.columns, "valid_from", "valid_to")
 
 
 # -- event-time day batches ------------------------------------------------------------------

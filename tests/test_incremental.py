@@ -210,3 +210,21 @@ def test_partition_set_versions_replace_only_listed_partitions(spark, scratch_di
     store.write_partitions("t", spark.createDataFrame([(4, 2, "d")], schema), "b", [2])
     assert rows_of(store.read("t"), ["k"]) == [(1,), (4,), (20,)]
     assert rows_of(store.read("t", as_of_version=2), ["k"]) == [(1,), (20,)]
+
+
+def test_next_in_key_spreads_a_hot_key_over_partitions(spark):
+    rng = random.Random(1)
+    rows = [(0, ts(0, minute=m)) for m in range(0, 3000, 3)]          # one hot key
+    rows += [(k, ts(rng.randint(0, 9), rng.randint(0, 23))) for k in range(1, 200)]
+    rows = list({r: None for r in rows})
+    df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz")
+    got = {(r.k, r.t): r.nt for r in inc.next_in_key(df, "k", "t", "nt", partitions=7).collect()}
+    by_key: dict[int, list] = {}
+    for k, t in rows:
+        by_key.setdefault(k, []).append(t)
+    expected = {}
+    for k, times in by_key.items():
+        times.sort()
+        for a, b in zip(times, [*times[1:], None]):
+            expected[(k, a)] = b
+    assert got == expected
