@@ -107,24 +107,27 @@ def key_bucket(key: str | Sequence[str], buckets: int) -> Column:
 
 def bucketed_upsert(store: TableStore, name: str, delta: DataFrame, key: str | Sequence[str],
                     merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
-                    on_schema_change: str = "append_new_columns") -> DataFrame:
+                    on_schema_change: str = "append_new_columns",
+                    meta: dict | None = None) -> DataFrame:
     """Upsert ``delta`` (one row per key) into a table partitioned by key bucket.
 
     Only the buckets that hold a delta key are read (partition-pruned), merged by
     ``merge(current_rows, delta)`` and replaced; the others are neither read nor
     rewritten. The list of touched buckets has at most ``buckets`` entries, so it is
-    the only thing collected. Returns the table without its bucket column.
+    the only thing collected. ``meta`` is stored with the new version. Returns the table
+    without its bucket column.
     """
     bucketed = delta.withColumn(BUCKET, key_bucket(key, buckets))
     if not store.exists(name):
-        store.write(name, bucketed, partition_by=BUCKET)
+        store.write(name, bucketed, partition_by=BUCKET, meta=meta)
         return store.read(name).drop(BUCKET)
     if BUCKET not in store.versions(name)[-1].schema.fieldNames():
         # a target written without buckets is merged in full once and bucketed from then on
         current = schema_sync(store.read(name), delta.schema, on_schema_change)
         columns = current.columns + [c for c in delta.columns if c not in current.columns]
         merged = merge(current, delta).select(*columns)
-        store.write(name, merged.withColumn(BUCKET, key_bucket(key, buckets)), partition_by=BUCKET)
+        store.write(name, merged.withColumn(BUCKET, key_bucket(key, buckets)),
+                    partition_by=BUCKET, meta=meta)
         return store.read(name).drop(BUCKET)
     touched = sorted(r[0] for r in bucketed.select(BUCKET).distinct().collect())
     if touched:
@@ -133,22 +136,42 @@ def bucketed_upsert(store: TableStore, name: str, delta: DataFrame, key: str | S
         merged = merge(aligned, delta)
         columns = aligned.columns + [c for c in delta.columns if c not in aligned.columns]
         store.write_partitions(name, merged.select(*columns).withColumn(BUCKET, key_bucket(key, buckets)),
-                               BUCKET, touched)
+                               BUCKET, touched, meta=meta)
     return store.read(name).drop(BUCKET)
 
 
+MARK = "high_water_mark"
+
+
 def incremental_run(store: TableStore, name: str, source: DataFrame, key: str, cursor: str,
                     order_cols: Sequence[str], on_schema_change: str = "append_new_columns",
                     buckets: int = 64) -> DataFrame:
     """One incremental run: take new rows by high-water mark, reduce per key, upsert, commit.
 
-    The target is bucketed by key, so a run rewrites only the buckets its delta touches.
+    The mark is stored with each committed version, so a run reads it from the log in
+    constant time and filters the source with a literal that reaches the parquet scan;
+    only a target without a stored mark is scanned for it. The target is bucketed by
+    key, so a run rewrites only the buckets its delta touches. A run with no new rows
+    commits nothing.
     """
+    kind = source.schema[cursor].dataType
     target = store.read(name).drop(BUCKET) if store.exists(name) else None
-    delta = latest_per_key(incremental_delta(source, target, cursor), key, order_cols)
+    if target is None:
+        taken = source
+    elif MARK in store.meta(name):
+        mark = store.meta(name)[MARK]
+        taken = source if mark is None else source.filter(F.col(cursor) > F.lit(mark).cast(kind))
+    else:
+        taken = incremental_delta(source, target, cursor)
+    delta = latest_per_key(taken, key, order_cols)
+    # every taken row lies strictly above the previous mark, so the new mark is the
+    # delta's greatest cursor (one scalar)
+    newest = delta.agg(F.max(cursor).cast("string")).first()[0]
+    if newest is None and target is not None:
+        return target
     return bucketed_upsert(store, name, delta, key,
                            lambda current, d: incremental_merge(current, d, key),
-                           buckets, on_schema_change)
+                           buckets, on_schema_change, meta={MARK: newest})
 
 
 def arrival_day(col: str) -> Column:

@@ -43,6 +43,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("end", T.StringType()),
     T.StructField("values", T.ArrayType(T.StringType())),
     T.StructField("schema", T.StringType()),
+    T.StructField("meta", T.StringType()),
     T.StructField("committed_at", T.StringType()),
     T.StructField("version", T.LongType()),
 ])
@@ -58,6 +59,7 @@ class Version:
     end: str | None
     schema: T.StructType
     values: tuple[str, ...] | None = None
+    meta: dict | None = None
 
     @property
     def replaces_partitions(self) -> bool:
@@ -97,7 +99,8 @@ class TableStore:
         out = [
             Version(r.version, r.data_dir, r.kind, r.partition_col, r.start, r.end,
                     T.StructType.fromJson(json.loads(r.schema)),
-                    tuple(r["values"]) if r["values"] is not None else None)
+                    tuple(r["values"]) if r["values"] is not None else None,
+                    json.loads(r.meta) if r.meta else None)
             for r in rows if r.version is not None
         ]
         out.sort(key=lambda v: v.version)
@@ -107,6 +110,11 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
+    def meta(self, name: str) -> dict:
+        """The ``meta`` stored with the latest version (empty when none)."""
+        history = self.versions(name)
+        return dict(history[-1].meta or {}) if history else {}
+
     def refresh(self, name: str) -> list[Version]:
         """Forget the remembered log of ``name`` and read it again."""
         self._known.pop(name, None)
@@ -114,7 +122,7 @@ class TableStore:
 
     def _commit(self, name: str, df: DataFrame, kind: str, partition_col: str | None,
                 start=None, end=None, sort_by: list[str] | None = None,
-                values: list | None = None) -> Version:
+                values: list | None = None, meta: dict | None = None) -> Version:
         history = self.versions(name)
         version = history[-1].version + 1 if history else 1
         data_dir = f"{self.path(name)}/data/v{version}-{uuid.uuid4().hex[:8]}"
@@ -128,20 +136,24 @@ class TableStore:
             "start": _text(start), "end": _text(end),
             "values": None if values is None else [_text(v) for v in values],
             "schema": df.schema.json(),
+            "meta": json.dumps(meta) if meta else None,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
         (self.spark.createDataFrame([(json.dumps(entry),)], "line string").coalesce(1)
          .write.mode("append").text(f"{self.path(name)}/_log/version={version}"))
         committed = Version(version, data_dir, kind, partition_col, entry["start"], entry["end"],
-                            df.schema, None if values is None else tuple(entry["values"]))
+                            df.schema, None if values is None else tuple(entry["values"]), meta)
         self._known[name] = [*history, committed]
         return committed
 
     # -- writes ------------------------------------------------------------------------
     def write(self, name: str, df: DataFrame, sort_by: list[str] | None = None,
-              partition_by: str | None = None) -> DataFrame:
-        """Replace the whole table with ``df`` as a new version; returns the table read back."""
-        self._commit(name, df, "full", partition_by, sort_by=sort_by)
+              partition_by: str | None = None, meta: dict | None = None) -> DataFrame:
+        """Replace the whole table with ``df`` as a new version; returns the table read back.
+
+        ``meta`` is a small JSON-able dict stored with the version (such as a load mark).
+        """
+        self._commit(name, df, "full", partition_by, sort_by=sort_by, meta=meta)
         return self.read(name)
 
     def write_window(self, name: str, df: DataFrame, partition_col: str, start, end) -> Version:
@@ -156,7 +168,7 @@ class TableStore:
         return self._commit(name, df.filter(inside), "window", partition_col, start, end)
 
     def write_partitions(self, name: str, df: DataFrame, partition_col: str,
-                         values: list) -> Version:
+                         values: list, meta: dict | None = None) -> Version:
         """Replace exactly the partitions whose value is in ``values`` by the rows of ``df``.
 
         Listed partitions that get no rows become empty; all others keep their rows.
@@ -164,7 +176,8 @@ class TableStore:
         kind = df.schema[partition_col].dataType
         texts = [_text(v) for v in values]
         inside = F.col(partition_col).isin([F.lit(t).cast(kind) for t in texts])
-        return self._commit(name, df.filter(inside), "partitions", partition_col, values=texts)
+        return self._commit(name, df.filter(inside), "partitions", partition_col, values=texts,
+                            meta=meta)
 
     def append(self, name: str, df: DataFrame) -> Version:
         """Add the rows of ``df`` as a new version; earlier rows are never rewritten.

@@ -228,3 +228,20 @@ def test_next_in_key_spreads_a_hot_key_over_partitions(spark):
         for a, b in zip(times, [*times[1:], None]):
             expected[(k, a)] = b
     assert got == expected
+
+
+def test_high_water_mark_is_stored_and_pushed_to_the_scan(spark, scratch_dir):
+    schema = "order_id bigint, modified_at timestamp_ntz, status string"
+    src_dir = f"{scratch_dir}/src"
+    rows = [(1, dt.datetime(2020, 1, 1, 5), "a"), (2, dt.datetime(2020, 1, 2, 6), "b")]
+    spark.createDataFrame(rows, schema).write.parquet(src_dir)
+    store = TableStore(spark, f"{scratch_dir}/wh")
+    source = spark.read.parquet(src_dir)
+    inc.incremental_run(store, "t", source, "order_id", "modified_at", ["modified_at", "status"])
+    assert store.meta("t")[inc.MARK] == "2020-01-02 06:00:00"
+    delta_plan = source.filter(F.col("modified_at") > F.lit(store.meta("t")[inc.MARK])
+                               .cast("timestamp_ntz"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(modified_at,2020-01-02T06:00)" in delta_plan
+    versions = len(store.versions("t"))
+    inc.incremental_run(store, "t", source, "order_id", "modified_at", ["modified_at", "status"])
+    assert len(store.versions("t")) == versions
