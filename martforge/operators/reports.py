@@ -170,13 +170,18 @@ def ship_modes_dynamic_pivot(fct_order_items: DataFrame, max_values: int = 1000)
     The distinct values are found by an aggregate whose size is checked against
     ``max_values`` before it is collected. Each value keeps its own column (values that
     differ only in case or white space stay apart): the column is named by
-    ``pivot_column_name``, with ``_2``, ``_3``... on a clash, in value order, and is 0
-    where a year has no line with that exact value.
+    ``pivot_column_name``; on a clash the clean upper-case value keeps the plain name and
+    the others get ``_2``, ``_3``... in value order. Clean means upper case with single
+    spaces between words. A column is 0 where a year has no
+    line with that exact value.
     """
     found = fct_order_items.select("ship_mode").distinct().limit(max_values + 1).collect()
     if len(found) > max_values:
         raise ValueError(f"more than {max_values} ship modes; pivot would be too wide")
-    values = sorted((r.ship_mode for r in found), key=lambda v: (v is not None, v or ""))
+    # clean upper-case values come first, so they keep the plain name on a clash
+    values = sorted((r.ship_mode for r in found),
+                    key=lambda v: (v is not None, v is not None and v != " ".join(v.split()).upper(),
+                                   v or ""))
     names: dict[str, int] = {}
     columns = []
     for v in values:
