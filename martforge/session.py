@@ -19,8 +19,11 @@ def shared_dir(spark: SparkSession) -> str:
     executor is replaced.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        # named in the session after the context started: let checkpoint() use it too
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or context_dir
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master
