@@ -257,3 +257,30 @@ def order_calendar(spine: DataFrame, fct_orders: DataFrame) -> DataFrame:
             .select("date_day", F.trunc("date_day", "quarter").alias("quarter_start"),
                     F.coalesce("order_count", F.lit(0)).alias("order_count"),
                     F.coalesce("revenue", F.lit(0).cast(SUM3)).alias("revenue")))
+
+
+# Load-delay buckets of the late-arrival profile: upper bound in seconds (exclusive), name.
+DELAY_BUCKETS = ((0, "negative"), (3600, "under_1h"), (86400, "1h_to_1d"),
+                 (3 * 86400, "1d_to_3d"), (7 * 86400, "3d_to_7d"))
+
+
+def late_arrival_profile(orders: DataFrame) -> DataFrame:
+    """Orders per UTC order day and load-delay bucket, with their value and longest delay.
+
+    ``orders`` are staged orders with ``order_time`` and ``_loaded_at``; copies of an order
+    count once. Delays are whole seconds, rounded down; beyond the last bucket is
+    ``over_7d``.
+    """
+    distinct = orders.dropDuplicates(["order_key"])
+    delay = F.floor(F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("_loaded_at"))
+                    / F.lit(1_000_000)).cast("bigint")
+    bucket = F.lit("over_7d")
+    for bound, name in reversed(DELAY_BUCKETS):
+        bucket = F.when(F.col("delay_seconds") < bound, name).otherwise(bucket)
+    return (distinct.select(F.to_date("order_time").alias("order_day"), "total_price",
+                            delay.alias("delay_seconds"))
+            .withColumn("delay_bucket", bucket)
+            .groupBy("order_day", "delay_bucket")
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.sum("total_price").cast(SUM2).alias("total_price"),
+                 F.max("delay_seconds").alias("max_delay_seconds")))

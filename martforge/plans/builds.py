@@ -190,6 +190,11 @@ def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.order_calendar(spine, fct)
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late orders reach the warehouse: orders per order day and load-delay bucket."""
+    return reports.late_arrival_profile(warehouse(spark, source_dir)["stg_orders_loaded"])
+
+
 def return_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.return_rate_by_month(warehouse(spark, source_dir)["fct_orders"])
 

@@ -707,3 +707,21 @@ FROM generate_series(CAST((SELECT min(order_date) FROM fct_orders) AS TIMESTAMP)
 LEFT JOIN (SELECT order_date, count(*) AS n, sum(net_item_sales_amount) AS r
            FROM fct_orders GROUP BY order_date) p ON p.order_date = CAST(s.d AS DATE)
 """)
+
+LATE_ARRIVAL_PROFILE = """
+SELECT order_day, delay_bucket, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(o_totalprice) AS DECIMAL(38,2)) AS total_price,
+       CAST(max(delay_seconds) AS BIGINT) AS max_delay_seconds
+FROM (
+  SELECT CAST(o_ordertime AS DATE) AS order_day, o_totalprice, delay_seconds,
+         CASE WHEN delay_seconds < 0 THEN 'negative'
+              WHEN delay_seconds < 3600 THEN 'under_1h'
+              WHEN delay_seconds < 86400 THEN '1h_to_1d'
+              WHEN delay_seconds < 259200 THEN '1d_to_3d'
+              WHEN delay_seconds < 604800 THEN '3d_to_7d'
+              ELSE 'over_7d' END AS delay_bucket
+  FROM (SELECT DISTINCT o_orderkey, o_ordertime, o_totalprice,
+               CAST(floor((epoch_us(_loaded_at) - epoch_us(o_ordertime)) / 1000000.0) AS BIGINT) AS delay_seconds
+        FROM src_orders))
+GROUP BY order_day, delay_bucket
+"""

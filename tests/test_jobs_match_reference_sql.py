@@ -38,6 +38,8 @@ JOBS = [
     (builds.limit_recent, R.LIMIT_RECENT),
     (builds.standard_account_fields, R.STANDARD_ACCOUNT_FIELDS),
     (builds.return_rate_by_month, R.RETURN_RATE_BY_MONTH),
+    (builds.late_arrival_profile, R.LATE_ARRIVAL_PROFILE),
+    (builds.order_calendar, R.ORDER_CALENDAR),
     (builds.supplier_nation_revenue, R.SUPPLIER_NATION_REVENUE),
     (builds.fact_totals_reconcile, R.FACT_TOTALS_RECONCILE),
     (builds.area_of_circle, R.AREA_OF_CIRCLE),
