@@ -32,8 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours is never gathered in one place. It ends when a step changes nothing.
     Edges with a null end are ignored; an empty input gives an empty result.
     """
-    edges = edges.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = checkpointed(edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while True:
         edges = checkpointed(_small_star(_large_star(edges)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from martforge.llm.common import checkpointed, stored
 from martforge.llm.components import connected_components
 
-#: Eight characters from the start of each word; an ideograph is a word of its own.
-SHINGLE = r"(?=(.{1,8}))(?:[⺀-￯]|[^\s⺀-￯]+)"
+#: Twelve characters from the start of each word; an ideograph is a word of its own.
+SHINGLE = r"(?=(.{1,12}))(?:[⺀-￯]|[^\s⺀-￯]+)"
 #: Hashes in a line's signature.
 SIGNATURE = 4
 
