@@ -20,8 +20,7 @@ BASE = 0x9E3779B97F4A7C15
 CHUNK_WINDOWS = 2_000_000
 BYTES_PER_PART = 16 << 20
 
-PAYLOAD = columns(part=IntegerType(), hashes=BinaryType(), docs=BinaryType(), places=BinaryType(), blocks=BinaryType(),
-                  hits=BinaryType())
+PAYLOAD = columns(part=IntegerType(), hashes=BinaryType(), docs=BinaryType(), places=BinaryType(), blocks=BinaryType())
 
 
 class RollingHash:
@@ -65,30 +64,32 @@ def _groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def _dealt(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, blocks: np.ndarray, pieces: int, kind: type) -> dict:
-    """Rows of ``PAYLOAD``: the windows of one chunk, dealt out to parts by their highest hash bits."""
-    part = ((hashes >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)).astype(np.int32)
+def _rows(part: np.ndarray, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None,
+          blocks: np.ndarray | None = None) -> dict:
+    """Rows of ``PAYLOAD``, one for each part; without ``hashes`` they carry found places."""
     order = np.lexsort((places, docs, part))
     part, docs, places = part[order], docs[order], places[order]
-    hashes, blocks = hashes[order].astype(kind), blocks[order]
-    starts, _ = _groups(part) if len(part) else (np.empty(0, int), None)
-    rows: dict = {name: [] for name in ("part", "hashes", "docs", "places", "blocks", "hits")}
+    rows: dict = {name: [] for name in ("part", "hashes", "docs", "places", "blocks")}
+    starts = _groups(part)[0] if len(part) else []
     for start, end in zip(starts, [*starts[1:], len(part)]):
         rows["part"].append(int(part[start]))
-        rows["hashes"].append(_planes(hashes[start:end]))
         rows["docs"].append(_planes(np.diff(docs[start:end], prepend=0)))
         rows["places"].append(_planes(np.diff(places[start:end], prepend=0).astype(np.int32)))
-        rows["blocks"].append(np.packbits(blocks[start:end]).tobytes())
-        rows["hits"].append(None)
+        rows["hashes"].append(None if hashes is None else _planes(hashes[order[start:end]]))
+        rows["blocks"].append(None if blocks is None else np.packbits(blocks[order[start:end]]).tobytes())
     return rows
 
 
+def _dealt(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, blocks: np.ndarray, pieces: int, kind: type) -> dict:
+    """The windows of one chunk, dealt out to parts by their highest hash bits."""
+    part = (hashes >> np.uint64(32)) * np.uint64(pieces) >> np.uint64(32)
+    return _rows(part.astype(np.int32), docs, places, hashes.astype(kind), blocks)
+
+
 def _hits(docs: np.ndarray, places: np.ndarray, pieces: int) -> dict:
-    """One row of ``PAYLOAD`` that only carries found places."""
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    return {"part": [int(docs[0]) % pieces], "hashes": [None], "docs": [_planes(np.diff(docs, prepend=0))],
-            "places": [_planes(np.diff(places, prepend=0).astype(np.int32))], "blocks": [None], "hits": [b"1"]}
+    """Found places, dealt out to parts by their document."""
+    part = (docs.astype(np.uint64) * np.uint64(BASE) >> np.uint64(32)) % np.uint64(pieces)
+    return _rows(part.astype(np.int32), docs, places)
 
 
 def _chunks(batches: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple]:
@@ -105,45 +106,52 @@ def _chunks(batches: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -
 
 
 def _read(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    docs = np.cumsum(_values(row["docs"], np.int64))
-    return (_values(row["hashes"], kind), docs, np.cumsum(_values(row["places"], np.int32)),
+    docs, places = _read_hits(row)
+    return (_values(row["hashes"], kind), docs, places,
             np.unpackbits(np.frombuffer(row["blocks"], np.uint8), count=len(docs)).astype(bool))
 
 
-def _by_doc(docs: np.ndarray, places: np.ndarray) -> Iterator[dict]:
-    """``id`` and its ``places`` as one binary each."""
-    order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order].astype(np.int32)
-    starts, _ = _groups(docs)
-    for at in range(0, len(starts), 10_000):
-        some = starts[at:at + 10_001]
-        ends = [*some[1:], len(docs)] if len(some) <= 10_000 else some[1:]
-        yield {"id": docs[some[:10_000]], "places": [places[a:b].tobytes() for a, b in zip(some, ends)]}
+def _read_hits(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(_values(row["docs"], np.int64)), np.cumsum(_values(row["places"], np.int32))
 
 
 def _found_places(payload: DataFrame, pieces: int, kind: type, found) -> DataFrame:
     """Bring equal hashes together and return ``id``, ``places`` of the windows that ``found`` chooses.
 
-    ``found`` gets hashes (sorted), documents and block flags and returns a mask.
+    ``found`` gets hashes (sorted), documents and block flags and returns a mask. Places
+    travel home in packed rows too, so a document has a single row in the end.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         held: dict[int, list] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                if row["hits"]:
-                    yield from _by_doc(np.cumsum(_values(row["docs"], np.int64)), np.cumsum(_values(row["places"], np.int32)))
+                if row["hashes"] is None:
+                    yield {name: [value] for name, value in row.items()}
                 else:
                     held.setdefault(row["part"], []).append(row)
         while held:
             hashes, docs, places, blocks = (np.concatenate(c) for c in zip(*(_read(r, kind) for r in held.popitem()[1])))
             order = np.argsort(hashes, kind="stable")
-            hashes, docs, places, blocks = hashes[order], docs[order], places[order], blocks[order]
-            chosen = found(hashes, docs, blocks)
-            if chosen.any():
-                yield from _by_doc(docs[chosen], places[chosen])
+            chosen = order[found(hashes[order], docs[order], blocks[order])]
+            yield _hits(docs[chosen], places[chosen], pieces)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        held: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                held.setdefault(row["part"], []).append(_read_hits(row))
+        while held:
+            docs, places = (np.concatenate(c) for c in zip(*held.popitem()[1]))
+            order = np.argsort(docs, kind="stable")
+            docs, places = docs[order], places[order].astype(np.int32)
+            starts, _ = _groups(docs)
+            ends = np.r_[starts[1:], len(docs)]
+            for at in range(0, len(starts), 10_000):
+                some = slice(at, at + 10_000)
+                yield {"id": docs[starts[some]], "places": [places[a:b].tobytes() for a, b in zip(starts[some], ends[some])]}
 
-    return map_arrow(payload.repartition(pieces, "part"), columns(id="bigint", places="binary"), run).groupBy("id").agg(
-        F.collect_list("places").alias("places"))
+    met = map_arrow(payload.repartition(pieces, "part"), PAYLOAD, compare)
+    return map_arrow(met.repartition(pieces, "part"), columns(id="bigint", places="binary"), gather)
 
 
 def _packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -198,8 +206,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``id`` and ``places``: word positions where a window starts that also starts in a document with a smaller id.
 
     Anchors (see ``_anchors``) are extended to whole windows, and windows are compared by
-    64-bit hashes over their complete bytes. ``places`` is an array of binaries of 32-bit
-    integers; documents without such a window have no row. Ids are integers.
+    64-bit hashes over their complete bytes. ``places`` is a binary of 32-bit integers; documents without such a window have no row. Ids are integers.
     """
     pieces = parts(text_bytes(docs, text_col), BYTES_PER_PART)
     block = (window + 1) // 2
@@ -209,7 +216,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         for batch in batches:
             for doc, packed, places in zip(batch["id"].to_pylist(), batch["packed"], batch["places"]):
                 hashes = rolling.windows(unpack(packed.as_py()).split(), window)
-                anchors = np.concatenate([np.frombuffer(p, np.int32) for p in places.as_py()])
+                anchors = np.frombuffer(places.as_py(), np.int32)
                 step = np.zeros(len(hashes) + window + 1, np.int32)
                 np.add.at(step, np.maximum(anchors - (window - block), 0), 1)
                 np.add.at(step, np.minimum(anchors, len(hashes) - 1) + 1, -1)
@@ -253,7 +260,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 words = unpack(packed.as_py()).split()
                 counts.append(len(words))
                 if places:
-                    starts = np.concatenate([np.frombuffer(p, np.int32) for p in places])
+                    starts = np.frombuffer(places, np.int32)
                     step = np.zeros(len(words) + 1, np.int64)
                     np.add.at(step, starts, 1)
                     np.add.at(step, starts + window, -1)
