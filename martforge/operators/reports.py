@@ -14,6 +14,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.session import shared_dir
+
 SUM3 = "decimal(38,3)"
 SUM2 = "decimal(38,2)"
 
@@ -164,36 +166,41 @@ def ship_modes_static_pivot(fct_order_items: DataFrame,
           for m in modes])
 
 
-def ship_modes_dynamic_pivot(fct_order_items: DataFrame, max_values: int = 1000) -> DataFrame:
+def pivot_column_names(values: list[str | None], taken: str) -> dict[str | None, str]:
+    """A column name of its own for each value; none equals ``taken`` or another one.
+
+    Each value is named by ``pivot_column_name``. On a clash the clean value (upper case,
+    single spaces between words) keeps the plain name and the others get the next free
+    of ``_2``, ``_3``... in value order.
+    """
+    ordered = sorted(values, key=lambda v: (v is not None, v is not None and v != " ".join(v.split()).upper(), v or ""))
+    names: dict[str | None, str] = {}
+    used = {taken}
+    for value in ordered:
+        name = base = pivot_column_name(value)
+        number = 1
+        while name in used:
+            number += 1
+            name = f"{base}_{number}"
+        used.add(name)
+        names[value] = name
+    return names
+
+
+def ship_modes_dynamic_pivot(fct_order_items: DataFrame) -> DataFrame:
     """Gross line sales per order year, one column per ship mode value present in the data.
 
-    The distinct values are found by an aggregate whose size is checked against
-    ``max_values`` before it is collected. Each value keeps its own column (values that
-    differ only in case or white space stay apart): the column is named by
-    ``pivot_column_name``; on a clash the clean upper-case value keeps the plain name and
-    the others get ``_2``, ``_3``... in value order. Clean means upper case with single
-    spaces between words. A column is 0 where a year has no
-    line with that exact value.
+    The fact is read once: sales per year and exact value are summed and stored, and that
+    small table gives both the columns (see ``pivot_column_names``) and the result. A
+    column is 0 where a year has no line with that exact value.
     """
-    found = fct_order_items.select("ship_mode").distinct().limit(max_values + 1).collect()
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} ship modes; pivot would be too wide")
-    # clean upper-case values come first, so they keep the plain name on a clash
-    values = sorted((r.ship_mode for r in found),
-                    key=lambda v: (v is not None, v is not None and v != " ".join(v.split()).upper(),
-                                   v or ""))
-    names: dict[str, int] = {}
-    columns = []
-    for v in values:
-        base = pivot_column_name(v)
-        names[base] = names.get(base, 0) + 1
-        name = base if names[base] == 1 else f"{base}_{names[base]}"
-        match = F.col("ship_mode").isNull() if v is None else F.col("ship_mode") == F.lit(v)
-        columns.append(F.coalesce(F.sum(F.when(match, F.col("gross_item_sales_amount"))),
-                                  F.lit(0)).cast(SUM2).alias(name))
-    return (fct_order_items
-            .groupBy(F.year("order_date").cast("int").alias("order_year"))
-            .agg(*columns))
+    shared_dir(fct_order_items.sparkSession)
+    sales = (fct_order_items.groupBy(F.year("order_date").cast("int").alias("order_year"), "ship_mode")
+             .agg(F.sum("gross_item_sales_amount").alias("sales")).checkpoint())
+    names = pivot_column_names([r.ship_mode for r in sales.select("ship_mode").distinct().collect()], "order_year")
+    return sales.groupBy("order_year").agg(*(
+        F.coalesce(F.sum(F.when(F.col("ship_mode").eqNullSafe(F.lit(value)), F.col("sales"))), F.lit(0)).cast(SUM2).alias(name)
+        for value, name in names.items()))
 
 
 def return_rate_by_month(fct_orders: DataFrame) -> DataFrame:
@@ -248,11 +255,17 @@ def order_fact_line_reconciliation(fct_order_items: DataFrame, fct_orders: DataF
             .select("measure", "line_total", "order_total", "difference"))
 
 
-def order_calendar(spine: DataFrame, fct_orders: DataFrame) -> DataFrame:
-    """Every day of a day spine with its quarter start, orders placed and revenue (0 when none)."""
-    per_day = fct_orders.groupBy(F.col("order_date").alias("date_day")).agg(
-        F.count(F.lit(1)).alias("order_count"),
+def orders_per_day(orders: DataFrame, fct_orders: DataFrame) -> DataFrame:
+    """Orders placed per order date, with or without lines, and the revenue of their lines."""
+    placed = orders.dropDuplicates(["order_key"]).groupBy(F.col("order_date").alias("date_day")).agg(
+        F.count(F.lit(1)).alias("order_count"))
+    revenue = fct_orders.groupBy(F.col("order_date").alias("date_day")).agg(
         F.sum("net_item_sales_amount").cast(SUM3).alias("revenue"))
+    return placed.join(revenue, "date_day", "left")
+
+
+def order_calendar(spine: DataFrame, per_day: DataFrame) -> DataFrame:
+    """Every day of a day spine with its quarter start, orders placed and revenue (0 when none)."""
     return (spine.join(per_day, "date_day", "left")
             .select("date_day", F.trunc("date_day", "quarter").alias("quarter_start"),
                     F.coalesce("order_count", F.lit(0)).alias("order_count"),

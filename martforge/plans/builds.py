@@ -17,6 +17,7 @@ from martforge.functions import calendars, columns, sql_functions
 from martforge.operators import reports
 from martforge.plans.warehouse import Warehouse
 from martforge.session import warehouse_root
+from martforge.session import shared_dir
 from martforge.sources import files
 from martforge.sources.tables import TableStore
 
@@ -178,16 +179,17 @@ def standard_account_fields(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every day from the first to the last order date, with orders and revenue per day.
+    """Every day from the first to the last order date, with orders placed and revenue per day.
 
-    The day range is read from the order fact; the spine is generated by Spark from it.
+    Orders are summed per day once; that small stored table also gives the range of days.
     """
-    fct = warehouse(spark, source_dir)["fct_orders"]
-    first, last = fct.agg(F.min("order_date"), F.max("order_date")).first()
+    wh = warehouse(spark, source_dir)
+    shared_dir(spark)
+    per_day = reports.orders_per_day(wh["stg_orders"], wh["fct_orders"]).checkpoint()
+    first, last = per_day.agg(F.min("date_day"), F.max("date_day")).first()
     if first is None:
-        return reports.order_calendar(calendars.day_spine(spark, "2000-01-01", "2000-01-01"), fct)
-    spine = calendars.day_spine(spark, first, last + dt.timedelta(days=1))
-    return reports.order_calendar(spine, fct)
+        return reports.order_calendar(calendars.day_spine(spark, "2000-01-01", "2000-01-01"), per_day)
+    return reports.order_calendar(calendars.day_spine(spark, first, last + dt.timedelta(days=1)), per_day)
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -701,11 +701,12 @@ SELECT CAST(s.d AS DATE) AS date_day,
        CAST(date_trunc('quarter', CAST(s.d AS DATE)) AS DATE) AS quarter_start,
        CAST(coalesce(p.n, 0) AS BIGINT) AS order_count,
        CAST(coalesce(p.r, 0) AS DECIMAL(38,3)) AS revenue
-FROM generate_series(CAST((SELECT min(order_date) FROM fct_orders) AS TIMESTAMP),
-                     CAST((SELECT max(order_date) FROM fct_orders) AS TIMESTAMP),
+FROM generate_series(CAST((SELECT min(order_date) FROM stg_orders) AS TIMESTAMP),
+                     CAST((SELECT max(order_date) FROM stg_orders) AS TIMESTAMP),
                      INTERVAL 1 DAY) AS s(d)
-LEFT JOIN (SELECT order_date, count(*) AS n, sum(net_item_sales_amount) AS r
-           FROM fct_orders GROUP BY order_date) p ON p.order_date = CAST(s.d AS DATE)
+LEFT JOIN (SELECT o.order_date, count(*) AS n, sum(f.net_item_sales_amount) AS r
+           FROM distinct_orders o LEFT JOIN fct_orders f USING (order_key)
+           GROUP BY o.order_date) p ON p.order_date = CAST(s.d AS DATE)
 """)
 
 LATE_ARRIVAL_PROFILE = """

@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from decimal import Decimal
 from dataclasses import dataclass
 from functools import reduce
 
@@ -94,7 +95,9 @@ class TableStore:
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).json(f"{self.path(name)}/_log")
                     .collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         out = [
             Version(r.version, r.data_dir, r.kind, r.partition_col, r.start, r.end,
@@ -191,7 +194,7 @@ class TableStore:
         history = self.versions(name)
         current = self.read(name)
         col = history[-1].partition_col if history else None
-        self._commit(name, current, "full", col)
+        self._commit(name, current, "full", col, meta=history[-1].meta if history else None)
         return self.read(name)
 
     # -- reads -------------------------------------------------------------------------
@@ -215,7 +218,9 @@ class TableStore:
         schema = live[-1].schema
         wanted = self._wanted(history, schema, start, end, values)
         if wanted is not None:
-            live = [v for v in live if not v.replaces_partitions or self._may_overlap(v, start, end, values)]
+            live = [v for v in live if not v.replaces_partitions or self._may_overlap(v, schema, start, end, values)]
+        if not live:
+            return self.spark.createDataFrame([], schema)
         parts: list[DataFrame] = []
         for i, v in enumerate(live):
             keep: Column | None = self._covers(v, schema) if v.replaces_partitions else None
@@ -248,9 +253,11 @@ class TableStore:
         return (col >= F.lit(_text(start)).cast(kind)) & (col < F.lit(_text(end)).cast(kind))
 
     @staticmethod
-    def _may_overlap(v: Version, start, end, values) -> bool:
+    def _may_overlap(v: Version, schema: T.StructType, start, end, values) -> bool:
         if v.kind == "window" and values is None:
-            return v.start < _text(end) and v.end > _text(start)
+            # the log holds text: numbers compare as numbers, ISO dates and times as they are
+            typed = Decimal if isinstance(schema[v.partition_col].dataType, T.NumericType) else str
+            return typed(v.start) < typed(_text(end)) and typed(v.end) > typed(_text(start))
         if v.kind == "partitions" and values is not None:
             return bool(set(v.values or ()) & {_text(x) for x in values})
         return True

@@ -125,28 +125,28 @@ def test_catch_up_snapshot_equals_daily_runs_and_never_overlaps(spark, scratch_d
             assert a_to == b_from and a_from < a_to
 
 
-def test_changing_orders_sequence(spark, scratch_dir):
+def test_increments_skip_equal_cursors_and_snapshots_do_not(spark, scratch_dir):
+    """A late row at the high-water mark is passed over by the increment, while the snapshot sees it."""
     schema = ("order_id bigint, customer_id bigint, status string, order_date date, "
               "modified_at timestamp_ntz, platform string")
-    d = dt.date
-    r1 = (1, 1, "cancelled", d(2018, 1, 1), dt.datetime(2018, 1, 1), "mobile")
-    r2 = (2, 1, "completed", d(2018, 1, 2), dt.datetime(2018, 1, 2), "mobile")
-    r3 = (3, 2, "completed", d(2018, 1, 2), dt.datetime(2018, 1, 2), "desktop")
-    r4 = (1, 1, "completed", d(2018, 1, 1), dt.datetime(2018, 1, 4), "mobile")
+
+    def version(order: int, status: str, hour: int) -> tuple:
+        return order, 40 + order, status, dt.date(2023, 5, 9), dt.datetime(2023, 5, 9, hour), "web"
+
     store = TableStore(spark, scratch_dir)
-    cols = ["order_id", "status", "modified_at"]
-    for rows in ([r1, r2], [r1, r2, r3], [r1, r2, r3, r4]):
-        src = spark.createDataFrame(rows, schema)
-        inc.incremental_run(store, "inc", src, "order_id", "modified_at", ORDER)
-        inc.snapshot_run(store, "snap", src, "order_id", "modified_at", ORDER)
-        if len(rows) == 3:
-            assert [r[0] for r in rows_of(store.read("inc"), cols)] == [1, 2]  # equal cursor skipped
-            assert [r[0] for r in rows_of(store.read("snap"), cols)] == [1, 2, 3]
-    assert rows_of(store.read("inc"), cols) == [(1, "completed", dt.datetime(2018, 1, 4)),
-                                                (2, "completed", dt.datetime(2018, 1, 2))]
-    snap = store.read("snap").filter("order_id = 1").orderBy("valid_from").collect()
-    assert [(r.status, r.valid_to) for r in snap] == [
-        ("cancelled", dt.datetime(2018, 1, 4)), ("completed", None)]
+    feed = [version(11, "pending", 6), version(15, "pending", 9)]
+    seen = []
+    for more in ([], [version(12, "shipped", 9)], [version(15, "returned", 17)]):
+        feed += more
+        source = spark.createDataFrame(feed, schema)
+        inc.incremental_run(store, "inc", source, "order_id", "modified_at", ORDER)
+        inc.snapshot_run(store, "snap", source, "order_id", "modified_at", ORDER)
+        seen.append(tuple(sorted(r.order_id for r in store.read(name).collect()) for name in ("inc", "snap")))
+    assert seen == [([11, 15], [11, 15]), ([11, 15], [11, 12, 15]), ([11, 15], [11, 12, 15, 15])]
+    assert {r.order_id: r.status for r in store.read("inc").collect()} == {11: "pending", 15: "returned"}
+    history = store.read("snap").filter("order_id = 15").orderBy("valid_from").collect()
+    assert [(r.status, r.valid_to) for r in history] == [("pending", dt.datetime(2023, 5, 9, 17)), ("returned", None)]
+
 
 
 def test_empty_target_counts_as_first_run(spark, scratch_dir):

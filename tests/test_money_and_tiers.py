@@ -76,23 +76,18 @@ def test_surrogate_key_treats_null_as_empty(spark):
 
 
 def test_customer_tiers_and_gaps(spark):
-    customers = spark.createDataFrame(
-        [(629,), (4,), (1,), (26,), (36,), (70,), (71,), (72,), (73,), (26,)], "customer_key bigint")
-    orders = spark.createDataFrame([
-        (1, 629, Decimal("163443")), (2, 4, Decimal("4134568")), (3, 1, Decimal("1428872")),
-        (4, 26, Decimal("418512")), (4, 26, Decimal("418512")),   # an identical copy counts once
-        (5, 33, Decimal("0")),                                     # no such customer
-        (6, 70, Decimal("200000")), (7, 71, Decimal("-5")),
-        (8, 72, Decimal("999999.50")), (9, 73, Decimal("2000000")),
-    ], "order_key bigint, customer_key bigint, total_price decimal(12,2)")
+    totals = {  # key: (order total, tier) at and just beyond each limit
+        70: ("200000.00", "tier1"), 71: ("-5.00", "tier1"), 74: ("200000.01", "tier4"), 75: ("999999.00", "tier4"),
+        72: ("999999.50", None), 76: ("1000000.00", "tier3"), 77: ("1999999.00", "tier3"),
+        73: ("2000000.00", None), 78: ("2000000.01", "tier2")}
+    customers = spark.createDataFrame([(key,) for key in [*totals, 70, 90]], "customer_key bigint")
+    rows = [(order, key, Decimal(total)) for order, (key, (total, _)) in enumerate(totals.items())]
+    orders = spark.createDataFrame(
+        [*rows, rows[0], (50, 99, Decimal("1"))],  # a copy that counts once; an order of an unknown customer
+        "order_key bigint, customer_key bigint, total_price decimal(12,2)")
     got = {r.customer_key: (r.lifetime_value, r.tier_name)
            for r in reports.customer_tier(customers, orders).collect()}
-    assert got == {
-        629: (Decimal("163443.00"), "tier1"), 4: (Decimal("4134568.00"), "tier2"),
-        1: (Decimal("1428872.00"), "tier3"), 26: (Decimal("418512.00"), "tier4"),
-        70: (Decimal("200000.00"), "tier1"), 71: (Decimal("-5.00"), "tier1"),
-        72: (Decimal("999999.50"), None), 73: (Decimal("2000000.00"), None),
-    }
+    assert got == {key: (Decimal(total), tier) for key, (total, tier) in totals.items()}
 
 
 def test_order_fact_totals_agree_with_lines(spark):
