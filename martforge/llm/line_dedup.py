@@ -36,11 +36,14 @@ def _bands(lines: DataFrame) -> DataFrame:
 def _candidates(bands: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of lines that share a band: each line with the first and the last of the band.
 
-    So a band of any size gives two pairs a line, not all of them; a line that resembles
-    neither meets the others through its further bands.
+    So a band of any size gives two pairs a line, not all of them. Every band has an order
+    of its own, keys mixed with the band by exclusive or: a line that resembles neither end
+    of one band meets other lines at the ends of its further bands.
     """
-    ends = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    pairs = bands.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other"))
+    place = F.col("key").bitwiseXOR(F.col("band"))
+    ends = bands.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
+    others = F.array(*(F.col(end).bitwiseXOR(F.col("band")) for end in ("low", "high")))
+    pairs = bands.join(ends, "band").select("key", F.explode(others).alias("other"))
     return pairs.where("key != other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
