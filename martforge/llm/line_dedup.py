@@ -56,13 +56,14 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Equal lines are one. Others are alike if the Jaccard similarity of their character
     shingles reaches ``similarity``: the smallest shingle hashes of a line are its MinHash
-    signature, pairs of them are the bands in which lines meet, and each pair that meets
-    is verified on all shingles. Groups are the components of alike lines. A null or blank
-    text has no lines. Rows that repeat an id count as one document.
+    signature (their upper halves, to save room), pairs of them are the bands in which
+    lines meet, and each pair that meets is verified on all shingles. Groups are the
+    components of alike lines. A null or blank text has no lines. Rows that repeat an id
+    count as one document.
     """
     signed = _lines(docs, id_col, text_col).select("id", "line_no", "key", F.slice(_shingles(F.col("line")), 1, SIGNATURE).alias("signature"))
     h = [F.get("signature", k) for k in range(SIGNATURE)]
-    placed = stored(signed.select("id", "line_no", "key", *(h[k].alias(f"h{k}") for k in range(SIGNATURE))), "lines")
+    placed = stored(signed.select("id", "line_no", "key", *(F.shiftright(h[k], 32).cast("int").alias(f"h{k}") for k in range(SIGNATURE))), "lines")
     distinct = placed.groupBy("key").agg(*(F.min(f"h{k}").alias(f"h{k}") for k in range(SIGNATURE)))
     pairs = checkpointed(_candidates(_bands(distinct.select("key", F.array(*(f"h{k}" for k in range(SIGNATURE))).alias("signature")))))
 
