@@ -97,6 +97,8 @@ def incremental_merge(target: DataFrame, delta: DataFrame, key: str | Sequence[s
 
 
 BUCKET = "_bucket"
+#: Names the number of key buckets in what is stored with each version of a table.
+BUCKETS = "buckets"
 
 
 def key_bucket(key: str | Sequence[str], buckets: int) -> Column:
@@ -105,6 +107,11 @@ def key_bucket(key: str | Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _in_buckets(df: DataFrame, key: str | Sequence[str], buckets: int) -> DataFrame:
+    """``df`` with its bucket column, gathered by bucket: small buckets share a file, large ones are split."""
+    return df.withColumn(BUCKET, key_bucket(key, buckets)).hint("rebalance", BUCKET)
+
+
 def bucketed_upsert(store: TableStore, name: str, delta: DataFrame, key: str | Sequence[str],
                     merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
                     on_schema_change: str = "append_new_columns",
@@ -114,29 +121,29 @@ def bucketed_upsert(store: TableStore, name: str, delta: DataFrame, key: str | S
     Only the buckets that hold a delta key are read (partition-pruned), merged by
     ``merge(current_rows, delta)`` and replaced; the others are neither read nor
     rewritten. The list of touched buckets has at most ``buckets`` entries, so it is
-    the only thing collected. ``meta`` is stored with the new version. Returns the table
-    without its bucket column.
+    the only thing collected. A table keeps the number of buckets it was first written
+    with, whatever a later call asks for. ``meta`` is stored with the new version.
+    Returns the table without its bucket column.
     """
-    bucketed = delta.withColumn(BUCKET, key_bucket(key, buckets))
+    buckets = store.meta(name).get(BUCKETS, buckets)
+    meta = {**(meta or {}), BUCKETS: buckets}
     if not store.exists(name):
-        store.write(name, bucketed, partition_by=BUCKET, meta=meta)
+        store.write(name, _in_buckets(delta, key, buckets), partition_by=BUCKET, meta=meta)
         return store.read(name).drop(BUCKET)
     if BUCKET not in store.versions(name)[-1].schema.fieldNames():
         # a target written without buckets is merged in full once and bucketed from then on
         current = schema_sync(store.read(name), delta.schema, on_schema_change)
         columns = current.columns + [c for c in delta.columns if c not in current.columns]
         merged = merge(current, delta).select(*columns)
-        store.write(name, merged.withColumn(BUCKET, key_bucket(key, buckets)),
-                    partition_by=BUCKET, meta=meta)
+        store.write(name, _in_buckets(merged, key, buckets), partition_by=BUCKET, meta=meta)
         return store.read(name).drop(BUCKET)
-    touched = sorted(r[0] for r in bucketed.select(BUCKET).distinct().collect())
+    touched = sorted(r[0] for r in delta.select(key_bucket(key, buckets)).distinct().collect())
     if touched:
         current = store.read(name, values=touched).drop(BUCKET)
         aligned = schema_sync(current, delta.schema, on_schema_change)
         merged = merge(aligned, delta)
         columns = aligned.columns + [c for c in delta.columns if c not in aligned.columns]
-        store.write_partitions(name, merged.select(*columns).withColumn(BUCKET, key_bucket(key, buckets)),
-                               BUCKET, touched, meta=meta)
+        store.write_partitions(name, _in_buckets(merged.select(*columns), key, buckets), BUCKET, touched, meta=meta)
     return store.read(name).drop(BUCKET)
 
 
@@ -144,10 +151,14 @@ MARK = "high_water_mark"
 
 
 def incremental_run(store: TableStore, name: str, source: DataFrame, key: str, cursor: str,
-                    order_cols: Sequence[str], on_schema_change: str = "append_new_columns",
+                    order_cols: Sequence[str], on_schema_change: str = "sync_all_columns",
                     buckets: int = 64) -> DataFrame:
     """One incremental run: take new rows by high-water mark, reduce per key, upsert, commit.
 
+    The target follows the source's columns: new ones are added (null in old rows),
+    removed ones go and changed types are taken over, unless ``on_schema_change`` says
+    otherwise.
+
     The mark is stored with each committed version, so a run reads it from the log in
     constant time and filters the source with a literal that reaches the parquet scan;
     only a target without a stored mark is scanned for it. The target is bucketed by
@@ -180,9 +191,12 @@ def arrival_day(col: str) -> Column:
 
 
 def catch_up_increments(source: DataFrame, key: str, cursor: str, order_cols: Sequence[str],
-                        arrival_col: str) -> DataFrame:
+                        arrival_col: str, since: dt.date | None = None) -> DataFrame:
     """The target after one incremental run at the end of every day of ``arrival_col``.
 
+    With ``since``, only what the runs from that day on take: the delta for a target that
+    has the days before.
+
     Each run sees the rows that arrived by its end and takes those strictly above the
     target's mark, which after run *k* is the greatest cursor among rows arrived by
     day *k*. So a row is taken exactly when its cursor exceeds the greatest cursor of the
@@ -197,8 +211,10 @@ def catch_up_increments(source: DataFrame, key: str, cursor: str, order_cols: Se
     per_day = source.groupBy(day.alias("_run_day")).agg(F.max(cursor).alias("_day_max"))
     earlier = Window.orderBy("_run_day").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_day.select("_run_day", F.max("_day_max").over(earlier).alias("_mark"))
-    taken = (source.withColumn("_run_day", day)
-             .join(F.broadcast(marks), "_run_day", "inner")
+    runs = source.withColumn("_run_day", day)
+    if since is not None:
+        runs = runs.filter(F.col("_run_day") >= F.lit(since))
+    taken = (runs.join(F.broadcast(marks), "_run_day", "inner")
              .filter(F.col("_mark").isNull() | (F.col(cursor) > F.col("_mark")))
              .select(*source.columns))
     return latest_per_key(taken, key, order_cols)
@@ -251,6 +267,11 @@ def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, update
     return _apply_closes(history, closes, key).unionByName(new_versions.select(*history.columns))
 
 
+def write_snapshot(store: TableStore, name: str, history: DataFrame, key: str, buckets: int = 64) -> None:
+    """Write a whole snapshot history, ready for further runs."""
+    store.write(name, _in_buckets(history, key, buckets), partition_by=BUCKET, meta={BUCKETS: buckets})
+
+
 def snapshot_run(store: TableStore, name: str, source: DataFrame, key: str, updated_at: str,
                  order_cols: Sequence[str], buckets: int = 64) -> DataFrame:
     """One snapshot run: open and close versions, then commit; a rerun adds no version.
@@ -258,19 +279,19 @@ def snapshot_run(store: TableStore, name: str, source: DataFrame, key: str, upda
     The history is bucketed by key. Every run compares the source with the open
     versions, but rewrites only the buckets holding a key that got a new version.
     """
+    buckets = store.meta(name).get(BUCKETS, buckets)
+    meta = {BUCKETS: buckets}
     if not store.exists(name):
         first = snapshot_scd2(None, source, key, updated_at, order_cols)
-        store.write(name, first.withColumn(BUCKET, key_bucket(key, buckets)), partition_by=BUCKET)
+        write_snapshot(store, name, first, key, buckets)
         return store.read(name).drop(BUCKET)
     history = store.read(name).drop(BUCKET)
     new_versions, closes = _snapshot_changes(history, source, key, updated_at, order_cols)
-    new_versions = new_versions.withColumn(BUCKET, key_bucket(key, buckets))
-    touched = sorted(r[0] for r in new_versions.select(BUCKET).distinct().collect())
+    touched = sorted(r[0] for r in new_versions.select(key_bucket(key, buckets)).distinct().collect())
     if touched:
         current = store.read(name, values=touched).drop(BUCKET)
-        redone = _apply_closes(current, closes, key).withColumn(BUCKET, key_bucket(key, buckets))
-        store.write_partitions(name, redone.unionByName(new_versions.select(*redone.columns)),
-                               BUCKET, touched)
+        redone = _apply_closes(current, closes, key).unionByName(new_versions.select(*current.columns))
+        store.write_partitions(name, _in_buckets(redone, key, buckets), BUCKET, touched, meta=meta)
     return store.read(name).drop(BUCKET)
 
 

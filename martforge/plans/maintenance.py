@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators import incremental as inc
 from martforge.operators import marts
-from martforge.plans.builds import store_for, warehouse
+from martforge.plans.builds import warehouse
 from martforge.session import run_root
 from martforge.sources.tables import TableStore
 from martforge.streaming import jobs as streams
@@ -33,29 +33,62 @@ def change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse(spark, source_dir).sources["order_changes"]
 
 
-def load_increments(store: TableStore, name: str, changes: DataFrame,
-                    order_cols=CHANGE_ORDER) -> DataFrame:
-    """Catch a keyed orders table up with the daily high-water-mark runs of a change feed."""
-    caught_up = inc.catch_up_increments(changes, KEY, CURSOR, list(order_cols), ARRIVAL)
-    return store.write(name, caught_up.select(*CHANGE_COLUMNS))
+def arrived_before(changes: DataFrame, day: dt.date) -> DataFrame:
+    """What of the feed a run at the start of ``day`` can see."""
+    return changes.filter(F.col(ARRIVAL) < F.lit(day.isoformat()).cast("timestamp_ntz"))
 
 
-def order_changes_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders kept current from the change feed by daily high-water-mark upserts on order_id."""
-    store = _fresh_store(spark, "order_changes_incremental_load")
-    return load_increments(store, "orders_current", change_feed(spark, source_dir))
+def last_days(changes: DataFrame, runs: int) -> list[dt.date]:
+    """The last ``runs`` arrival days of the feed, in order."""
+    days = changes.select(inc.arrival_day(ARRIVAL).alias("day")).where("day is not null").distinct()
+    return sorted(row.day for row in days.orderBy(F.desc("day")).limit(runs).collect())
 
 
-def snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type 2 history of every order after the daily snapshot runs of the change feed."""
-    history = inc.catch_up_snapshot(change_feed(spark, source_dir), KEY, CURSOR,
-                                    list(CHANGE_ORDER), ARRIVAL)
-    return history.select(*SCD_OUTPUT)
+def load_backlog(store: TableStore, name: str, changes: DataFrame, since: dt.date | None = None) -> None:
+    """Bring a keyed orders table up to date with all missed daily runs, from ``since`` on, by one commit."""
+    order = [c for c in CHANGE_ORDER if c in changes.columns]
+    taken = inc.catch_up_increments(changes, KEY, CURSOR, order, ARRIVAL, since)
+    mark = changes.agg(F.max(CURSOR).cast("string")).first()[0]
+    inc.bucketed_upsert(store, name, taken.select(*(c for c in CHANGE_COLUMNS if c in changes.columns)), KEY,
+                        lambda current, delta: inc.incremental_merge(current, delta, KEY),
+                        on_schema_change="sync_all_columns", meta={inc.MARK: mark})
+
+
+def run_days(store: TableStore, name: str, changes: DataFrame, days: list[dt.date]) -> DataFrame:
+    """One high-water-mark run at the end of each of ``days``; returns the table."""
+    for day in days:
+        seen = arrived_before(changes, day + dt.timedelta(days=1)).select(*CHANGE_COLUMNS)
+        inc.incremental_run(store, name, seen, KEY, CURSOR, list(CHANGE_ORDER))
+    return store.read(name).select(*CHANGE_COLUMNS)
 
 
-def order_changes_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_changes_incremental_load(spark: SparkSession, source_dir: str, runs: int = 5) -> DataFrame:
+    """Orders kept current from the change feed by daily high-water-mark upserts on order_id.
+
+    The backlog of a new table is one commit; each of the last ``runs`` days is a run of its own.
+    """
+    store = _fresh_store(spark, "order_changes_incremental_load")
+    changes = change_feed(spark, source_dir)
+    days = last_days(changes, runs)
+    load_backlog(store, "orders_current", arrived_before(changes, days[0]) if days else changes)
+    return run_days(store, "orders_current", changes, days)
+
+
+def order_changes_snapshot(spark: SparkSession, source_dir: str, runs: int = 5) -> DataFrame:
+    """Type 2 history of every order after the daily snapshot runs of the change feed.
+
+    The backlog of a new history is one commit; each of the last ``runs`` days is a run of its own.
+    """
     store = _fresh_store(spark, "order_changes_snapshot")
-    return store.write("orders_snapshot", snapshot_history(spark, source_dir))
+    changes = change_feed(spark, source_dir)
+    days = last_days(changes, runs)
+    backlog = inc.catch_up_snapshot(arrived_before(changes, days[0]) if days else changes, KEY, CURSOR,
+                                    list(CHANGE_ORDER), ARRIVAL)
+    inc.write_snapshot(store, "orders_snapshot", backlog.select(*SCD_OUTPUT), KEY)
+    for day in days:
+        seen = arrived_before(changes, day + dt.timedelta(days=1)).select(*CHANGE_COLUMNS)
+        inc.snapshot_run(store, "orders_snapshot", seen, KEY, CURSOR, list(CHANGE_ORDER))
+    return store.read("orders_snapshot").select(*SCD_OUTPUT)
 
 
 def snapshot_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,6 +188,3 @@ def orders_stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFram
     return streams.run_daily_order_totals(spark, source_dir, store, "daily_order_totals",
                                           f"{root}/_checkpoint")
 
-
-def order_store(spark: SparkSession, source_dir: str) -> TableStore:
-    return store_for(spark, source_dir)

@@ -3,7 +3,7 @@
 Plain parquet has no ``MERGE`` or ``DELETE``, and overwriting a path that the same plan
 reads destroys it. A table is therefore a series of immutable versions:
 
-* ``<root>/<name>/data/v<n>-<id>/`` holds the parquet files of version ``n``;
+* ``<root>/<name>/data/_version=<n>-<id>/`` holds the parquet files of version ``n``;
 * ``<root>/<name>/_log/version=<n>/`` holds one JSON line describing it.
 
 A version counts only once its log line is committed; Spark's output committer makes
@@ -13,8 +13,9 @@ current. A *full* version replaces the whole table; an *append* version adds row
 upsert touched). A *window* version replaces only
 the partitions whose partition value lies in ``[start, end)`` -- including partitions
 that became empty -- and leaves the rest to older versions, so a daily batch run writes
-its window, not the table. Reading assembles the current state from the log with
-partition-pruned scans. ``compact`` folds the windows into a new full version.
+its window, not the table. Reading assembles the current state from the log: versions
+whose partitions are all replaced are skipped, and the others are read by one
+partition-pruned scan. ``compact`` folds the windows into a new full version.
 
 Old versions are kept (they allow reading the table as of an earlier version); the
 library never deletes what it did not write in the same run.
@@ -49,6 +50,9 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
 ])
 
+#: Names the folder of a version, so that one scan over several versions can tell them apart.
+VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -128,7 +132,7 @@ class TableStore:
                 values: list | None = None, meta: dict | None = None) -> Version:
         history = self.versions(name)
         version = history[-1].version + 1 if history else 1
-        data_dir = f"{self.path(name)}/data/v{version}-{uuid.uuid4().hex[:8]}"
+        data_dir = f"{self.path(name)}/data/{VERSION}={version}-{uuid.uuid4().hex[:8]}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         writer = out.write.mode("errorifexists")
         if partition_col:
@@ -198,8 +202,13 @@ class TableStore:
         return self.read(name)
 
     # -- reads -------------------------------------------------------------------------
-    def _scan(self, v: Version) -> DataFrame:
-        return self.spark.read.schema(v.schema).parquet(v.data_dir)
+    def _scan(self, name: str, live: list[tuple[Version, Column | None]], schema: T.StructType) -> DataFrame:
+        """The live rows of versions that share one layout, by a single scan."""
+        keep = [(F.col(VERSION) == v.data_dir.rsplit("=", 1)[1]) & (F.lit(True) if rows is None else rows)
+                for v, rows in live]
+        scan = (self.spark.read.schema(schema.add(VERSION, T.StringType()))
+                .option("basePath", f"{self.path(name)}/data").parquet(*(v.data_dir for v, _ in live)))
+        return scan.filter(reduce(Column.__or__, keep)).drop(VERSION)
 
     def read(self, name: str, as_of_version: int | None = None,
              start=None, end=None, values: list | None = None) -> DataFrame:
@@ -221,22 +230,18 @@ class TableStore:
             live = [v for v in live if not v.replaces_partitions or self._may_overlap(v, schema, start, end, values)]
         if not live:
             return self.spark.createDataFrame([], schema)
-        parts: list[DataFrame] = []
-        for i, v in enumerate(live):
-            keep: Column | None = self._covers(v, schema) if v.replaces_partitions else None
-            for w in live[i + 1:]:
-                if w.replaces_partitions:
-                    outside = ~self._covers(w, schema)
-                    keep = outside if keep is None else keep & outside
-            scan = self._scan(v)
-            if keep is not None:
-                scan = scan.filter(keep)
-            parts.append(scan)
-        union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        present = set(union.columns)
-        out = union.select(*[
-            (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields])
+        layouts: dict[tuple, list[tuple[Version, Column | None]]] = {}
+        for v, rows in self._live_rows(live, schema):
+            same_types = all(f.name not in schema.names or schema[f.name].dataType == f.dataType for f in v.schema)
+            layouts.setdefault((v.partition_col, None if same_types else v.schema.json()), []).append((v, rows))
+        parts = []
+        for (_, own_types), versions in layouts.items():
+            scan = self._scan(name, versions, T.StructType(list((versions[0][0].schema if own_types else schema).fields)))
+            present = set(scan.columns)
+            parts.append(scan.select(*[
+                (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields]))
+        out = reduce(DataFrame.unionByName, parts)
         return out if wanted is None else out.filter(wanted)
 
     @staticmethod
@@ -253,22 +258,70 @@ class TableStore:
         return (col >= F.lit(_text(start)).cast(kind)) & (col < F.lit(_text(end)).cast(kind))
 
     @staticmethod
-    def _may_overlap(v: Version, schema: T.StructType, start, end, values) -> bool:
+    def _ordered(schema: T.StructType, col: str) -> type:
+        """How the log's text compares: numbers as numbers, ISO dates and times as they are."""
+        return Decimal if isinstance(schema[col].dataType, T.NumericType) else str
+
+    @classmethod
+    def _may_overlap(cls, v: Version, schema: T.StructType, start, end, values) -> bool:
         if v.kind == "window" and values is None:
-            # the log holds text: numbers compare as numbers, ISO dates and times as they are
-            typed = Decimal if isinstance(schema[v.partition_col].dataType, T.NumericType) else str
+            typed = cls._ordered(schema, v.partition_col)
             return typed(v.start) < typed(_text(end)) and typed(v.end) > typed(_text(start))
         if v.kind == "partitions" and values is not None:
             return bool(set(v.values or ()) & {_text(x) for x in values})
         return True
 
-    @staticmethod
-    def _covers(v: Version, schema: T.StructType) -> Column:
-        col = F.col(v.partition_col)
-        kind = schema[v.partition_col].dataType
-        if v.kind == "partitions":
-            return col.isin([F.lit(x).cast(kind) for x in (v.values or ())])
-        return (col >= F.lit(v.start).cast(kind)) & (col < F.lit(v.end).cast(kind))
+    @classmethod
+    def _live_rows(cls, versions: list[Version], schema: T.StructType) -> list[tuple[Version, Column | None]]:
+        """Versions that still hold current rows, each with the condition on its partitions (none: all rows).
+
+        From the newest version back, whatever later versions replaced is taken away.
+        """
+        live: list[tuple[Version, Column | None]] = []
+        ranges: list[tuple[str, str]] = []
+        replaced: set[str] = set()
+        column = next((v.partition_col for v in reversed(versions) if v.replaces_partitions), None)
+        typed = cls._ordered(schema, column) if column else str
+
+        def within(spans: list[tuple[str, str]]) -> Column:
+            kind = schema[column].dataType
+            return reduce(Column.__or__, ((F.col(column) >= F.lit(a).cast(kind)) & (F.col(column) < F.lit(b).cast(kind))
+                                          for a, b in spans))
+
+        def among(values: set[str]) -> Column:
+            return F.col(column).isin([F.lit(x).cast(schema[column].dataType) for x in sorted(values)])
+
+        for v in reversed(versions):
+            if v.kind == "window":
+                left = _without((v.start, v.end), ranges, typed)
+                own = within(left) if left else None
+            elif v.kind == "partitions":
+                left = set(v.values or ()) - replaced
+                own = among(left) if left else None
+            if v.replaces_partitions and own is None:
+                continue
+            later = []
+            if ranges and v.kind != "window":
+                later.append(within(ranges))
+            if replaced and v.kind != "partitions":
+                later.append(among(replaced))
+            conditions = [own] if v.replaces_partitions else []
+            conditions += [~F.coalesce(condition, F.lit(False)) for condition in later]
+            live.append((v, reduce(Column.__and__, conditions) if conditions else None))
+            if v.kind == "window":
+                ranges += left
+            elif v.kind == "partitions":
+                replaced |= left
+        return live[::-1]
+
+
+def _without(span: tuple[str, str], taken: list[tuple[str, str]], typed: type) -> list[tuple[str, str]]:
+    """What is left of a half-open range after others are cut out."""
+    left = [span]
+    for start, end in taken:
+        left = [piece for a, b in left
+                for piece in ((a, min(b, start, key=typed)), (max(a, end, key=typed), b)) if typed(piece[0]) < typed(piece[1])]
+    return left
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

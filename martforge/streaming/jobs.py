@@ -7,7 +7,7 @@ progress in a checkpoint folder, and writes to a table that survives a restart:
   appear exactly once;
 * keyed tables (latest order version, version history, daily totals) are rewritten per
   micro-batch by ``foreachBatch`` as a new table version. Their merge is idempotent --
-  a ``max`` per key, or replacing a day's running total -- so a micro-batch replayed
+  a ``max`` per key, or counting the touched months anew -- so a micro-batch replayed
   after a failure leaves the same table.
 
 ``trigger(availableNow=True)`` processes everything present and stops, so the same code
@@ -25,6 +25,8 @@ from martforge.operators import incremental, marts, staging
 from martforge.sources.raw import conform, ddl, table_path
 from martforge.sources.tables import TableStore
 
+#: Input files that a job takes into one micro-batch, so that a first run over a large table is cut up.
+FILES_PER_BATCH = 1000
 CHANGE_ORDER = ("modified_at", "status", "platform", "customer_id")
 CHANGE_COLUMNS = ("order_id", "customer_id", "status", "order_date", "modified_at", "platform")
 
@@ -64,10 +66,11 @@ def order_items_stream(lines_stream: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_order_items_stream(spark: SparkSession, source_dir: str, sink_dir: str,
-                           checkpoint_dir: str, available_now: bool = True) -> DataFrame:
+                           checkpoint_dir: str, available_now: bool = True,
+                           max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Append priced order items to a parquet table as lines arrive; returns the table."""
     orders = conform(spark.read.parquet(table_path(source_dir, "src_orders")), "src_orders")
-    items = order_items_stream(read_stream(spark, source_dir, "src_lineitems"), orders)
+    items = order_items_stream(read_stream(spark, source_dir, "src_lineitems", max_files), orders)
     _run(items.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint_dir).option("path", sink_dir), available_now)
     return spark.read.parquet(sink_dir)
@@ -92,8 +95,9 @@ def upsert_latest(store: TableStore, name: str, batch: DataFrame, key: str = "or
 
 
 def run_change_stream_upsert(spark: SparkSession, source_dir: str, store: TableStore,
-                             name: str, checkpoint_dir: str, available_now: bool = True) -> DataFrame:
-    changes = read_stream(spark, source_dir, "order_changes")
+                             name: str, checkpoint_dir: str, available_now: bool = True,
+                           max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    changes = read_stream(spark, source_dir, "order_changes", max_files)
     _run(changes.writeStream.option("checkpointLocation", checkpoint_dir)
          .foreachBatch(lambda batch, _id: upsert_latest(store, name, batch)), available_now)
     return store.read(name).drop(incremental.BUCKET)
@@ -101,57 +105,63 @@ def run_change_stream_upsert(spark: SparkSession, source_dir: str, store: TableS
 
 def merge_versions(store: TableStore, name: str, batch: DataFrame, key: str = "order_id",
                    updated_at: str = "modified_at",
-                   order_cols: Sequence[str] = CHANGE_ORDER) -> DataFrame:
+                   order_cols: Sequence[str] = CHANGE_ORDER, buckets: int = 64) -> DataFrame:
     """Merge a micro-batch into a per-key version history with validity intervals.
 
-    Only keys present in the batch are recomputed; a late version between two others
-    splits their interval.
+    Only the key buckets that the micro-batch touches are recomputed; a late version
+    between two others splits their interval.
     """
+    def history(current: DataFrame, new: DataFrame) -> DataFrame:
+        versions = _changes(current).unionByName(_changes(new))
+        return incremental.version_history(versions, key, updated_at, order_cols)
+
     rows = _changes(batch)
     if not store.exists(name):
-        return store.write(name, incremental.version_history(rows, key, updated_at, order_cols))
-    history = store.read(name)
-    touched = rows.select(key).distinct()
-    untouched = history.join(touched, key, "left_anti")
-    affected = history.join(touched, key, "left_semi").select(*CHANGE_COLUMNS).unionByName(rows)
-    redone = incremental.version_history(affected, key, updated_at, order_cols)
-    return store.write(name, untouched.unionByName(redone))
+        rows = incremental.version_history(rows, key, updated_at, order_cols)
+    return incremental.bucketed_upsert(store, name, rows, key, history, buckets)
 
 
 def run_change_stream_snapshot(spark: SparkSession, source_dir: str, store: TableStore,
-                               name: str, checkpoint_dir: str, available_now: bool = True) -> DataFrame:
-    changes = read_stream(spark, source_dir, "order_changes")
+                               name: str, checkpoint_dir: str, available_now: bool = True,
+                           max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    changes = read_stream(spark, source_dir, "order_changes", max_files)
     _run(changes.writeStream.option("checkpointLocation", checkpoint_dir)
          .foreachBatch(lambda batch, _id: merge_versions(store, name, batch)), available_now)
-    return store.read(name)
+    return store.read(name).drop(incremental.BUCKET)
 
 
-def daily_order_totals_stream(orders_stream: DataFrame, late_after_hours: int = 24) -> DataFrame:
-    """Running per-day order count, order value and late arrivals from a stream of raw orders.
+def update_daily_totals(store: TableStore, name: str, batch: DataFrame, late_after_hours: int = 24) -> None:
+    """Add a micro-batch of raw orders to the order count, order value and late arrivals of each day.
 
-    Copies are dropped by order key (state holds the keys seen); there is no watermark,
-    so rows arriving late still count.
+    The orders seen are kept in a table of their own by order month, not in the stream's
+    state. Only the months in the micro-batch are read, freed of copies by order key, and
+    counted anew, so rows that arrive late still count and a replay changes nothing.
     """
     late = (F.timestamp_diff("MICROSECOND", F.col("o_ordertime"), F.col("_loaded_at"))
             > F.lit(late_after_hours * 3600 * 1_000_000))
-    return (orders_stream.dropDuplicates(["o_orderkey"])
-            .groupBy(F.to_date("o_ordertime").alias("order_day"))
-            .agg(F.count("o_orderkey").alias("order_count"),
-                 F.sum("o_totalprice").cast("decimal(38,2)").alias("total_price"),
-                 F.count_if(late).alias("late_count")))
-
-
-def replace_days(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
-    """Replace the running totals of the days in a micro-batch (idempotent on replay)."""
-    if not store.exists(name):
-        return store.write(name, batch)
-    current = store.read(name)
-    return store.write(name, incremental.incremental_merge(current, batch, "order_day"))
+    new = batch.select("o_orderkey", "o_totalprice", late.alias("late"), F.to_date("o_ordertime").alias("order_day"),
+                       F.trunc("o_ordertime", "month").alias("order_month"))
+    months = [row[0] for row in new.where("order_month is not null").select("order_month").distinct().collect()]
+    if not months:
+        return
+    seen = f"{name}_orders"
+    if store.exists(seen):
+        new = store.read(seen, values=months).unionByName(new)
+    kept = new.dropDuplicates(["order_day", "o_orderkey"]).hint("rebalance", "order_month")
+    store.write_partitions(seen, kept, "order_month", months)
+    totals = store.read(seen, values=months).groupBy("order_day").agg(
+        F.count("o_orderkey").alias("order_count"),
+        F.sum("o_totalprice").cast("decimal(38,2)").alias("total_price"),
+        F.count_if("late").alias("late_count"))
+    if store.exists(name):
+        totals = incremental.incremental_merge(store.read(name), totals, "order_day")
+    store.write(name, totals)
 
 
 def run_daily_order_totals(spark: SparkSession, source_dir: str, store: TableStore, name: str,
-                           checkpoint_dir: str, available_now: bool = True) -> DataFrame:
-    totals = daily_order_totals_stream(read_stream(spark, source_dir, "src_orders"))
-    _run(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(lambda batch, _id: replace_days(store, name, batch)), available_now)
+                           checkpoint_dir: str, available_now: bool = True,
+                           max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    orders = read_stream(spark, source_dir, "src_orders", max_files)
+    _run(orders.writeStream.option("checkpointLocation", checkpoint_dir)
+         .foreachBatch(lambda batch, _id: update_daily_totals(store, name, batch)), available_now)
     return store.read(name)
