@@ -21,8 +21,11 @@ SUM3 = "decimal(38,3)"
 
 @dataclass(frozen=True)
 class Measure:
+    """An aggregate of the fact; ``additive`` if sums of its partial results give the whole."""
+
     name: str
     agg: Callable[[], Column]
+    additive: bool = True
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ def order_measures() -> dict[str, Measure]:
         "revenue": Measure("revenue", total("net_item_sales_amount", SUM3)),
         "count_order": Measure("count_order", lambda: F.count("order_key")),
         "unique_customers": Measure("unique_customers",
-                                    lambda: F.count_distinct("customer_key")),
+                                    lambda: F.count_distinct("customer_key"), additive=False),
     }
 
 
@@ -117,14 +120,20 @@ def query_metrics(model: SemanticModel, metrics: Sequence[str], group_by: Sequen
 
     Group-by names are a fact dimension (``status_code``), an entity attribute
     (``customer__region``) or a time grain (``metric_time__week``).
+
+    Additive measures are summed per entity key before its attributes are joined, so an
+    entity with a great share of the facts is combined before any shuffle.
     """
     fact = model.fact if where is None else model.fact.filter(where)
     keys: list[Column] = []
-    joined = fact
+    own: list[str] = []
+    times: list[Column] = []
     needed: dict[str, list[str]] = {}
     for g in group_by:
         if g.startswith("metric_time__"):
-            keys.append(time_bucket(model.time_dimension, g.split("__", 1)[1]).alias(g))
+            own.append(g)
+            times.append(time_bucket(model.time_dimension, g.split("__", 1)[1]).alias(g))
+            keys.append(F.col(g))
         elif "__" in g:
             entity, attr = g.split("__", 1)
             ent = model.entities[entity]
@@ -133,15 +142,10 @@ def query_metrics(model: SemanticModel, metrics: Sequence[str], group_by: Sequen
             needed.setdefault(entity, []).append(attr)
             keys.append(F.col(f"_{entity}_{attr}").alias(g))
         elif g in model.dimensions:
+            own.append(g)
             keys.append(F.col(g))
         else:
             raise ValueError(f"unknown dimension {g!r}")
-    for entity, attrs in needed.items():
-        ent = model.entities[entity]
-        side = ent.table.select(F.col(ent.key).alias(f"_{entity}_key"),
-                                *[F.col(a).alias(f"_{entity}_{a}") for a in attrs])
-        joined = joined.join(side, F.col(ent.key) == F.col(f"_{entity}_key"), "left")
-
     wanted = [model.metrics[m] for m in metrics]
     measure_names: list[str] = []
     for m in wanted:
@@ -149,6 +153,16 @@ def query_metrics(model: SemanticModel, metrics: Sequence[str], group_by: Sequen
             if name not in measure_names:
                 measure_names.append(name)
     aggs = [model.measures[n].agg().alias(f"_m_{n}") for n in measure_names]
+    if needed and all(model.measures[n].additive for n in measure_names):
+        joined = fact.select("*", *times).groupBy(*{model.entities[e].key: None for e in needed}, *own).agg(*aggs)
+        aggs = [F.sum(f"_m_{n}").cast(joined.schema[f"_m_{n}"].dataType).alias(f"_m_{n}") for n in measure_names]
+    else:
+        joined = fact.select("*", *times)
+    for entity, attrs in needed.items():
+        ent = model.entities[entity]
+        side = ent.table.select(F.col(ent.key).alias(f"_{entity}_key"),
+                                *[F.col(a).alias(f"_{entity}_{a}") for a in attrs])
+        joined = joined.join(side, F.col(ent.key) == F.col(f"_{entity}_key"), "left")
     grouped = joined.groupBy(*keys).agg(*aggs) if keys else joined.agg(*aggs)
 
     out = [F.col(f"`{g}`") for g in group_by]

@@ -120,23 +120,29 @@ def customer_orders(fct_orders: DataFrame, dim_customers: DataFrame,
                     uplift: Decimal = Decimal("1.09"), mask_key: bool = False) -> DataFrame:
     """Per customer: order count, uplifted gross, discounts, taxes, net, returns, first and last order.
 
-    With ``mask_key`` the customer key is blanked (a typed null) in the output, for
+    Orders are summed per customer before they meet the customers, so one who places very
+    many is combined where the orders are read. With ``mask_key`` the customer key is blanked (a typed null) in the output, for
     reports shared without identifiers.
     """
     customers = dim_customers.select("customer_key", "name", "region", "nation", "phone_number")
+    totals = fct_orders.groupBy("customer_key").agg(
+        F.count("order_key").alias("orders"),
+        *(F.sum(c).alias(c) for c in ("gross_item_sales_amount", "item_discount_amount", "item_tax_amount",
+                                      "net_item_sales_amount", "return_count")),
+        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
     report = (
-        fct_orders.join(customers, "customer_key", "inner")
+        totals.join(customers, "customer_key", "inner")
         .groupBy("customer_key", "name", "region", "nation", "phone_number")
         .agg(
-            F.count("order_key").alias("total_order_count"),
+            F.sum("orders").alias("total_order_count"),
             (F.sum("gross_item_sales_amount") * F.lit(uplift)).cast("decimal(38,5)")
             .alias("total_gross_sales"),
             F.sum("item_discount_amount").cast(SUM3).alias("total_discount_amount"),
             F.sum("item_tax_amount").cast(SUM3).alias("total_tax_amount"),
             F.sum("net_item_sales_amount").cast(SUM3).alias("total_net_sales"),
             F.sum("return_count").cast("bigint").alias("total_return_count"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
+            F.min("first_date").alias("first_order_date"),
+            F.max("last_date").alias("last_order_date"),
         )
         .orderBy(F.col("total_gross_sales").desc_nulls_first())
     )

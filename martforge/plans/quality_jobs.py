@@ -47,6 +47,11 @@ def source_checks(wh: Warehouse) -> list[q.Check]:
     ]
 
 
+#: Models that ``mart_checks`` looks at, each after those it is built from.
+CHECKED_MODELS = ("order_items", "part_suppliers", "dim_customers", "dim_suppliers", "dim_parts",
+                  "fct_order_items", "fct_orders", "monthly_gross_revenue", "customer_tier")
+
+
 def mart_checks(wh: Warehouse) -> list[q.Check]:
     """The declared checks on the built dimensions, facts and reports, in order."""
     monthly = wh["monthly_gross_revenue"]
@@ -87,12 +92,6 @@ def check_accepted_return_flag(spark: SparkSession, source_dir: str) -> DataFram
     return q.check_accepted_values(lines, "return_flag", STAGED_RETURN_FLAGS)
 
 
-def return_flag_check(wh: Warehouse) -> q.Check:
-    return q.accepted_values(wh["stg_line_items"], "return_flag", STAGED_RETURN_FLAGS,
-                             "stg_line_items", severity="error", warn_after=1000,
-                             error_after=10000)
-
-
 def check_accepted_line_status(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = warehouse(spark, source_dir).sources["src_lineitems"]
     return q.check_accepted_values(lines, "l_linestatus", LINE_STATUSES)
@@ -139,8 +138,11 @@ def quality_suite_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def marts_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One summary row per check on the built models."""
-    return q.check_suite(mart_checks(warehouse(spark, source_dir)))
+    """One summary row per check on the built models, each written once and then read by its checks."""
+    wh = warehouse(spark, source_dir)
+    for model in CHECKED_MODELS:
+        wh.publish(model)
+    return q.check_suite(mart_checks(wh))
 
 
 def quality_gate_build(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -78,9 +78,6 @@ class Warehouse:
         view._models["stg_orders"] = self["stg_orders"].filter(order_condition)
         return view
 
-    def model_names(self) -> list[str]:
-        return list(self._builders)
-
     def publish(self, name: str, df: DataFrame | None = None,
                 sort_by: list[str] | None = None) -> DataFrame:
         """Write a model (or ``df`` under its name) as a new full version and use the written table."""
