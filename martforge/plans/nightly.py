@@ -8,6 +8,7 @@ appended to the failure history.
 
 Known defects of the delivered data would block every night, so the build downgrades
 named checks to ``warn``; each downgrade carries its reason and shows in the build log.
+It holds only while the failures stay within a tolerated share of the table's rows.
 """
 
 from __future__ import annotations
@@ -42,6 +43,14 @@ KNOWN_DEFECTS = {
     "monthly_gross_revenue.gross_revenue:between": "small environments have months below the floor",
 }
 
+#: Share of a table's rows up to which a known defect is let through.
+TOLERATED_SHARE = 0.1
+#: Known defects that say nothing about the share of bad rows.
+ANY_SHARE = ("monthly_gross_revenue.gross_revenue:between",)
+#: Models whose checks go by another name.
+CHECKED_AS = {"order_items_build": "order_items", "customer_dimension_build": "dim_customers",
+              "order_facts_build": "fct_orders"}
+
 LOG_SCHEMA = ("step int, layer string, item string, kind string, severity string, "
               "failures bigint, status string, note string")
 
@@ -90,8 +99,13 @@ def _downgrade(checks: list[q.Check], known: dict[str, str]) -> list[q.Check]:
             else c for c in checks]
 
 
+def _beyond_share(wh: Warehouse, table: str, failures: int, tolerated: float) -> bool:
+    rows = wh.sources[table] if table.startswith("src_") else wh[CHECKED_AS.get(table, table)]
+    return failures > tolerated * rows.count()
+
+
 def run_nightly(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime,
-                known_defects: dict[str, str] | None = None) -> DataFrame:
+                known_defects: dict[str, str] | None = None, tolerated: float = TOLERATED_SHARE) -> DataFrame:
     """Build, check and gate every layer; returns the build log."""
     known = KNOWN_DEFECTS if known_defects is None else known_defects
     log: list[tuple] = []
@@ -108,15 +122,22 @@ def run_nightly(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime,
             step += 1
             wh.publish(m)
             log.append((step, layer.name, m, "model", None, None, "built", None))
-        checks = _downgrade(layer.checks(wh), known)
+        declared = layer.checks(wh)
+        strict = {c.name for c in declared if c.severity == "error" and c.name in known and c.name not in ANY_SHARE}
+        checks = _downgrade(declared, known)
         ran += checks
         summary = q.check_suite(checks).collect()
+        errors = []
         for row in summary:
             step += 1
+            status = row.status
+            if status == "warn" and row.check_name in strict and _beyond_share(wh, row.table_name, row.failures, tolerated):
+                status = "error"
+            if status == "error":
+                errors.append(row.check_name)
             note = known.get(row.check_name) if row.status != "pass" else None
             log.append((step, layer.name, row.check_name, "check", row.severity, row.failures,
-                        row.status, note))
-        errors = [r.check_name for r in summary if r.status == "error"]
+                        status, note))
         step += 1
         if errors:
             blocked = True
