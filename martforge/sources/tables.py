@@ -204,6 +204,9 @@ class TableStore:
     # -- reads -------------------------------------------------------------------------
     def _scan(self, name: str, live: list[tuple[Version, Column | None]], schema: T.StructType) -> DataFrame:
         """The live rows of versions that share one layout, by a single scan."""
+        if f"/{VERSION}=" not in live[0][0].data_dir:
+            scan, rows = self.spark.read.schema(schema).parquet(live[0][0].data_dir), live[0][1]
+            return scan if rows is None else scan.filter(rows)
         keep = [(F.col(VERSION) == v.data_dir.rsplit("=", 1)[1]) & (F.lit(True) if rows is None else rows)
                 for v, rows in live]
         scan = (self.spark.read.schema(schema.add(VERSION, T.StringType()))
@@ -233,9 +236,10 @@ class TableStore:
         layouts: dict[tuple, list[tuple[Version, Column | None]]] = {}
         for v, rows in self._live_rows(live, schema):
             same_types = all(f.name not in schema.names or schema[f.name].dataType == f.dataType for f in v.schema)
-            layouts.setdefault((v.partition_col, None if same_types else v.schema.json()), []).append((v, rows))
+            alone = None if f"/{VERSION}=" in v.data_dir else v.data_dir  # a folder without the version in its name
+            layouts.setdefault((v.partition_col, None if same_types else v.schema.json(), alone), []).append((v, rows))
         parts = []
-        for (_, own_types), versions in layouts.items():
+        for (_, own_types, _), versions in layouts.items():
             scan = self._scan(name, versions, T.StructType(list((versions[0][0].schema if own_types else schema).fields)))
             present = set(scan.columns)
             parts.append(scan.select(*[

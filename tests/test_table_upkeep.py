@@ -26,6 +26,15 @@ def test_many_daily_windows_are_read_by_one_scan(spark, scratch_dir):
     assert not any("_version=1-" in path for path in table.inputFiles())  # wholly replaced
 
 
+def test_older_folders_without_a_version_name_stay_readable(spark, scratch_dir, monkeypatch):
+    with monkeypatch.context() as older:
+        older.setattr("martforge.sources.tables.VERSION", "v")
+        TableStore(spark, scratch_dir).append("t", spark.range(2))
+    store = TableStore(spark, scratch_dir)
+    store.append("t", spark.range(2, 4))
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3]
+
+
 def test_upserts_keep_the_bucket_count_of_the_table(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     for buckets, status in ((8, "old"), (4, "new")):
