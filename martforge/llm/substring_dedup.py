@@ -92,13 +92,13 @@ def _hits(docs: np.ndarray, places: np.ndarray, pieces: int) -> dict:
     return _rows(part.astype(np.int32), docs, places)
 
 
-def _chunks(batches: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple]:
-    """Windows of whole documents, gathered to chunks of about ``CHUNK_WINDOWS``."""
+def _chunks(batches: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]], chunk_windows: int) -> Iterator[tuple]:
+    """Windows of whole documents, gathered to chunks of about ``chunk_windows``."""
     held, size = [], 0
     for doc, hashes, places, blocks in batches:
         held.append((hashes, np.full(len(hashes), doc, np.int64), places, blocks))
         size += len(hashes)
-        if size >= CHUNK_WINDOWS:
+        if size >= chunk_windows:
             yield tuple(np.concatenate(column) for column in zip(*held))
             held, size = [], 0
     if size:
@@ -164,13 +164,15 @@ def _packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_arrow(texts_of(docs, id_col, text_col), columns(id="bigint", packed="binary"), run)
 
 
-def _anchors(docs: DataFrame, id_col: str, text_col: str, window: int, pieces: int) -> DataFrame:
-    """Places where a block of half a window also occurs elsewhere, by document.
+def _anchors(docs: DataFrame, id_col: str, text_col: str, window: int, pieces: int, chunk_windows: int) -> DataFrame:
+    """Places where a block of half a window also occurs in another document, by document.
 
     Blocks at multiples of their length are the index, every rolling window of the same
     length probes it. Each window of ``window`` words holds a whole block of the document
-    that it is compared with, so no repeat is missed. Of equal windows in one chunk a
-    single one is sent on, so a passage that fills the corpus stays small.
+    that it is compared with, so no repeat is missed. Equal windows of several
+    documents in one chunk are found at once and a single one is sent on, so a passage that
+    fills the corpus stays small. Those of a single document are all sent on: only another
+    chunk can tell whether they are repeats.
     """
     block = (window + 1) // 2
 
@@ -185,24 +187,28 @@ def _anchors(docs: DataFrame, id_col: str, text_col: str, window: int, pieces: i
                     yield doc, hashes, places, places % block == 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for hashes, ids, places, blocks in _chunks(probes(batches)):
+        for hashes, ids, places, blocks in _chunks(probes(batches), chunk_windows):
             order = np.argsort(hashes, kind="stable")
             hashes, ids, places, blocks = hashes[order], ids[order], places[order], blocks[order]
             starts, group = _groups(hashes)
             shared = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
             if shared.any():
                 yield _hits(ids[shared[group]], places[shared[group]], pieces)
-            yield _dealt(hashes[starts], ids[starts], places[starts], np.logical_or.reduceat(blocks, starts), pieces, np.uint32)
+            blocks[starts] = np.where(shared, np.logical_or.reduceat(blocks, starts), blocks[starts])
+            sent = ~shared[group]
+            sent[starts] = True
+            yield _dealt(hashes[sent], ids[sent], places[sent], blocks[sent], pieces, np.uint32)
 
     def meets(hashes: np.ndarray, ids: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         starts, group = _groups(hashes)
-        several = np.diff(np.r_[starts, len(hashes)]) > 1
+        several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
         return (several & np.logical_or.reduceat(blocks, starts))[group]
 
     return _found_places(map_arrow(texts_of(docs, id_col, text_col), PAYLOAD, run), pieces, np.uint32, meets)
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50,
+                     chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
     """``id`` and ``places``: word positions where a window starts that also starts in a document with a smaller id.
 
     Anchors (see ``_anchors``) are extended to whole windows, and windows are compared by
@@ -224,7 +230,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 yield doc, hashes[starts], starts, np.zeros(len(starts), bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for hashes, ids, places, blocks in _chunks(candidates(batches)):
+        for hashes, ids, places, blocks in _chunks(candidates(batches), chunk_windows):
             order = np.argsort(hashes, kind="stable")
             hashes, ids, places = hashes[order], ids[order], places[order]
             starts, group = _groups(hashes)
@@ -237,11 +243,12 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         starts, group = _groups(hashes)
         return ids > np.minimum.reduceat(ids, starts)[group]
 
-    anchored = _packed_texts(docs, id_col, text_col).join(_anchors(docs, id_col, text_col, window, pieces), "id")
+    anchored = _packed_texts(docs, id_col, text_col).join(_anchors(docs, id_col, text_col, window, pieces, chunk_windows), "id")
     return _found_places(map_arrow(anchored, PAYLOAD, run), pieces, np.uint64, later_copies)
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50,
+                    chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
     """Every document without the passages that a document with a smaller id holds already.
 
     A word goes if a window of ``window`` consecutive words covers it whose word sequence
@@ -250,7 +257,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``kept_text`` (kept words, joined by one space). A null text has no words; texts
     shorter than a window stay as they are. Ids are unique integers.
     """
-    found = repeated_windows(docs, id_col, text_col, window)
+    found = repeated_windows(docs, id_col, text_col, window, chunk_windows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         unpack = zstandard.ZstdDecompressor().decompress

@@ -95,6 +95,15 @@ def test_repeated_passages_match_plain_windows(docs, window):
     assert rows(substring_dedup.without_repeats(docs, window=window)) == plain.without_repeats(TEXTS, window)
 
 
+@pytest.mark.parametrize("chunk_windows", [2_000_000, 1])
+def test_every_copy_in_a_later_document_goes(spark, chunk_windows):
+    passage = " ".join(f"p{k}" for k in range(33))
+    texts = {1: f"first {passage} end", 2: f"{passage} one {passage} two three {passage}", 3: "x " * 50, 4: f"y {'x ' * 70}"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").coalesce(1)
+    found = substring_dedup.without_repeats(table, window=20, chunk_windows=chunk_windows)
+    assert rows(found) == plain.without_repeats(texts, 20)
+
+
 @pytest.mark.parametrize("block_words", [1_000_000, 40])
 def test_contamination_matches_plain_windows(spark, docs, block_words):
     longest = plain.space_words(TEXTS[41])
