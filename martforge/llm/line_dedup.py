@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.common import checkpointed, stored
 from martforge.llm.components import connected_components
 
-#: Twelve characters from the start of each word; an ideograph is a word of its own.
-SHINGLE = r"(?=(.{1,12}))(?:[⺀-￯]|[^\s⺀-￯]+)"
+#: UTF-16 units in a shingle; one starts at every position of a line.
+SHINGLE = 5
 #: Hashes in a line's signature.
 SIGNATURE = 4
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where a lambda needs it for each element."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _shingles(line: Column) -> Column:
-    """Hashes of the different character shingles of a line, in ascending order."""
-    return F.sort_array(F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda shingle: F.xxhash64(shingle))))
+    """Hashes of the different character shingles of a line, in ascending order. A shorter line is one shingle."""
+    return F.sort_array(F.array_distinct(_let(F.encode(line, "UTF-16BE"), lambda units: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.octet_length(units) - (2 * SHINGLE - 1), F.lit(1)), F.lit(2)),
+        lambda at: F.xxhash64(F.substring(units, at, 2 * SHINGLE))))))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -195,6 +195,19 @@ def test_alike_lines_leave_one_each(spark):
         1: texts[0][1], 2: "other words here\n", 4: None, 5: "", 6: "own line of two"}
 
 
+def groups_of_lines(spark, lines: list[str]) -> list[int]:
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    return [r.group_id for r in line_dedup.line_groups(table).orderBy("doc_id").collect()]
+
+
+def test_lines_are_compared_to_their_ends(spark):
+    short = "that is one small step for a man, one giant leap for all mankind, as was said on the moon in summer"
+    lines = [short, short.replace("giant", "great"),
+             "ab", "ac", "\U0001f600" * 3]
+    groups = groups_of_lines(spark, lines)
+    assert groups[0] == groups[1] and len(set(groups)) == len(lines) - 1
+
+
 def test_licence_places_match_plain_phrases(spark):
     notices = [
         (1, "Released under the MIT License."), (2, "Licensed under CC BY-NC 4.0, cc/by/nc"), (3, None), (4, ""), (5, "mit license"),
