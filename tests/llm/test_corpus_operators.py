@@ -202,10 +202,10 @@ def groups_of_lines(spark, lines: list[str]) -> list[int]:
 
 def test_lines_are_compared_to_their_ends(spark):
     short = "that is one small step for a man, one giant leap for all mankind, as was said on the moon in summer"
-    lines = [short, short.replace("giant", "great"),
+    lines = ["https://www.example.com/news/2021/a-story", "https://www.shop.test/cart?item=77812", short, short.replace("giant", "great"),
              "ab", "ac", "\U0001f600" * 3]
     groups = groups_of_lines(spark, lines)
-    assert groups[0] == groups[1] and len(set(groups)) == len(lines) - 1
+    assert groups[2] == groups[3] and len(set(groups)) == len(lines) - 1
 
 
 def test_licence_places_match_plain_phrases(spark):
