@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.common import checkpointed, stored
@@ -12,8 +12,12 @@ from martforge.llm.components import connected_components
 
 #: UTF-16 units in a shingle; one starts at every position of a line.
 SHINGLE = 5
-#: Hashes in a line's signature.
-SIGNATURE = 4
+#: Bits that choose where on the ring of hashes a band starts, and hashes in a band.
+START_BITS = 4
+BAND = 6
+#: Lines of each band that meet all others in the first round, and how that number grows.
+LEADERS = 4
+GROWTH = 4
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,26 +38,62 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """``key`` and ``band``: every pair of a line's smallest hashes. A line of one shingle has one band."""
-    h = [F.get("signature", k) for k in range(SIGNATURE)]
-    pairs = [F.xxhash64(h[0], F.coalesce(h[1], h[0]))] + [
-        F.when(h[b].isNotNull(), F.xxhash64(h[a], h[b])) for b in range(2, SIGNATURE) for a in range(b)]
-    return lines.select("key", F.explode(F.array_compact(F.array(*pairs))).alias("band"))
+def _bands(line: Column) -> Column:
+    """The MinHash bands of a line: from each of 16 even starts on the ring of hashes, the next ``BAND`` shingles.
+
+    Two lines agree in a band if those shingles are common to both: with the similarity to
+    the power ``BAND``, whatever the length of the lines. A start without a shingle before
+    the next start has the band of that one.
+    """
+    def bands(ring: Column) -> Column:
+        return _let(F.transform(ring, lambda h: F.shiftright(h, 64 - START_BITS)), lambda starts: F.transform(
+            F.array_distinct(starts), lambda start: F.xxhash64(
+                F.slice(F.concat(ring, F.slice(ring, 1, BAND - 1)), F.array_position(starts, start).cast("int"), BAND))))
+
+    return F.array_distinct(_let(_shingles(line), bands))
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs of lines whose shingles are similar enough, as ``a < b``."""
+    pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
+    enough = _let(F.struct(_shingles(F.col("left")).alias("l"), _shingles(F.col("right")).alias("r")), lambda s: _let(
+        F.size(F.array_intersect(s["l"], s["r"])), lambda shared: shared >= similarity * (F.size(s["l"]) + F.size(s["r"]) - shared)))
+    return checkpointed(both.where(enough).select("a", "b"))
 
 
-def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of lines that share a band: each line with the first and the last of the band.
+def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links that join all alike lines which share a band (``members``: ``band``, ``key``).
 
-    So a band of any size gives two pairs a line, not all of them. Every band has an order
-    of its own, keys mixed with the band by exclusive or: a line that resembles neither end
-    of one band meets other lines at the ends of its further bands.
+    In each round a few lines of a band, its leaders, meet all lines that aren't joined to
+    them, and so does the line that most leaders resemble: versions of one original join
+    through it at once. Leaders then leave the band. It is done when what is left is one
+    group; as long as it isn't, there are more leaders each time, in the end all lines. So
+    no pair is left out, but few are compared where lines are alike.
     """
-    place = F.col("key").bitwiseXOR(F.col("band"))
-    ends = bands.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
-    others = F.array(*(F.col(end).bitwiseXOR(F.col("band")) for end in ("low", "high")))
-    pairs = bands.join(ends, "band").select("key", F.explode(others).alias("other"))
-    return pairs.where("key != other").select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    order = F.xxhash64("key", F.lit(1)).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = members.join(sizes, "band").select("band", "key", (order * F.col("n")).alias("turn"), F.col("key").alias("joined"))
+    links, leaders = None, LEADERS
+    while True:
+        several = members.groupBy("band").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
+        members = checkpointed(members.join(several.select("band"), "band", "left_semi"))
+        if members.isEmpty():
+            return links
+        others = members.select("band", F.col("key").alias("other"), F.col("turn").alias("later"), F.col("joined").alias("apart"))
+        left = members.where(F.col("turn") >= leaders)
+        found = _alike(members.where(F.col("turn") < leaders).join(others, "band").where(
+            (F.col("joined") != F.col("apart")) & (F.struct("turn", "key") < F.struct("later", "other"))), texts, similarity)
+        if not left.isEmpty():
+            degree = found.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("degree"))
+            middle = left.join(degree, "key").groupBy("band").agg(F.max_by("key", F.struct("degree", "key")).alias("key"))
+            found = found.unionByName(_alike(middle.join(others.where(F.col("later") >= leaders), "band").where("key != other"), texts, similarity))
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links)
+        members = left.join(groups, left["key"] == groups["node"], "left").select(
+            "band", "key", "turn", F.coalesce("component", "key").alias("joined"))
+        leaders *= GROWTH
 
 
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -64,26 +104,22 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     smallest number), and ``kept``.
 
     Equal lines are one. Others are alike if the Jaccard similarity of their character
-    shingles reaches ``similarity``: the smallest shingle hashes of a line are its MinHash
-    signature (their upper halves, to save room), pairs of them are the bands in which
-    lines meet, and each pair that meets is verified on all shingles. Groups are the
+    shingles, taken at every position of the whole line, reaches ``similarity``. Lines meet
+    in MinHash bands, and each pair that meets is verified on all shingles. Groups are the
     components of alike lines. A null or blank text has no lines. Rows that repeat an id
     count as one document.
     """
-    signed = _lines(docs, id_col, text_col).select("id", "line_no", "key", F.slice(_shingles(F.col("line")), 1, SIGNATURE).alias("signature"))
-    h = [F.get("signature", k) for k in range(SIGNATURE)]
-    placed = stored(signed.select("id", "line_no", "key", *(F.shiftright(h[k], 32).cast("int").alias(f"h{k}") for k in range(SIGNATURE))), "lines")
-    distinct = placed.groupBy("key").agg(*(F.min(f"h{k}").alias(f"h{k}") for k in range(SIGNATURE)))
-    pairs = checkpointed(_candidates(_bands(distinct.select("key", F.array(*(f"h{k}" for k in range(SIGNATURE))).alias("signature")))))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    shingles = checkpointed(_lines(docs, id_col, text_col).select("key", "line").join(wanted, "key", "left_semi")
-                            .dropDuplicates(["key"]).select("key", _shingles(F.col("line")).alias("shingles")))
-    both = (pairs.join(shingles.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(shingles.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b"))
-    shared = F.size(F.array_intersect("left", "right"))
-    alike = both.where(shared >= similarity * (F.size("left") + F.size("right") - shared)).select("a", "b")
-    groups = connected_components(alike).select(F.col("node").alias("key"), F.col("component").alias("group_id"))
+    lines = _lines(docs, id_col, text_col)
+    placed = stored(lines.select("id", "line_no", "key"), "lines")
+    members = lines.select("key", F.explode(_bands(F.col("line"))).alias("band")).distinct()
+    band = Window.partitionBy("band")
+    members = stored(members.select("key", "band", F.min("key").over(band).alias("low"), F.max("key").over(band).alias("high"))
+                     .where("low < high").select("key", "band"), "bands")
+    texts = stored(lines.select("key", "line").join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "texts")
+    links = _links(members, texts, similarity)
+    if links is None:
+        links = members.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
+    groups = connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("group_id"))
 
     first = placed.groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("first")).join(groups, "key", "left").withColumn(
         "group_id", F.coalesce("group_id", "key"))

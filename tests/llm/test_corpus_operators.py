@@ -200,6 +200,18 @@ def groups_of_lines(spark, lines: list[str]) -> list[int]:
     return [r.group_id for r in line_dedup.line_groups(table).orderBy("doc_id").collect()]
 
 
+def test_many_versions_of_one_line_are_one_group(spark):
+    rng = random.Random(4)
+    original = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(60)]
+    versions = []
+    for k in range(300):
+        version = list(original)
+        for at in rng.sample(range(60), 3):
+            version[at] = f"new{k}"
+        versions.append(" ".join(version))
+    assert len(set(groups_of_lines(spark, [*versions, " ".join(original)]))) == 1
+
+
 def test_lines_are_compared_to_their_ends(spark):
     short = "that is one small step for a man, one giant leap for all mankind, as was said on the moon in summer"
     lines = ["https://www.example.com/news/2021/a-story", "https://www.shop.test/cart?item=77812", short, short.replace("giant", "great"),
