@@ -28,7 +28,7 @@ def signs(text: str) -> set[str]:
     size, count = len(text), len(words)
     if count < 40:  # too short for shares
         return found.union(stems, symbols)
-    shares = {"symbols": len(symbols) / size, "upper": 7 * sum(map(str.isupper, text[::7])) / size,
+    shares = {"symbols": len(symbols) / size, "upper": sum(map(str.isupper, text)) / size,
               "repeats": sum(map(str.__eq__, words, words[1:])) / count, "different": len(found) / count}
     signs_of_form = (f" {name} {round(10 * share)}" for name, share in shares.items())
     return found.union(stems, symbols, signs_of_form)

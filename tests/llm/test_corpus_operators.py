@@ -233,6 +233,10 @@ def test_licence_places_match_plain_phrases(spark):
     assert [p.label for p in found[7].places] == ["gpl-3"]
 
 
+def test_share_of_upper_case_is_that_of_the_whole_text():
+    assert " upper 1" in quality.signs("Abcdef " * 50)
+
+
 def test_classifier_rejects_held_out_bad_documents(spark):
     """The insults are made up for the test."""
     rng = random.Random(2)
