@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import (
-    decontaminate, exact_dedup, language_model, licenses, line_dedup, packing, quality, simhash, substring_dedup,
+    collocations, decontaminate, exact_dedup, language_model, licenses, line_dedup, packing, quality, simhash, substring_dedup,
     token_output,
 )
 from martforge.llm.tokens import read_vocabulary
@@ -97,3 +97,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).cast("bigint").alias("first_word"), F.array_max(starts).cast("bigint").alias("last_word"),
         labels(base).alias("base_labels"), labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.col("places")["share"]), F.lit(0.0)).alias("score"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
