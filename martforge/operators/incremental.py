@@ -1,9 +1,9 @@
 """Incremental and stateful table maintenance.
 
 The target table is the only state. Every operator is a function from DataFrames to a
-DataFrame; the ``*_run`` helpers read the current version from a ``TableStore``,
-compute the next one and commit it atomically, so a run repeated after a stop changes
-nothing and a run that dies leaves the previous version current.
+DataFrame; the ``*_run`` helpers read the target from the catalog, compute what changes and
+add it by one statement, so a run repeated after a stop changes nothing and a run that
+dies leaves the target as it was.
 
 Keyed reduction ("the latest row per key") is a ``max`` over a struct of the ordering
 columns followed by the other columns. That is an ordinary partial aggregate: rows of a
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from martforge.functions.columns import surrogate_key
 from martforge.session import shared_dir
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import MARK, RUN, Tables
 
 SCD_COLUMNS = ("scd_id", "updated_at", "valid_from", "valid_to")
 
@@ -96,93 +96,35 @@ def incremental_merge(target: DataFrame, delta: DataFrame, key: str | Sequence[s
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
-BUCKET = "_bucket"
-#: Names the number of key buckets in what is stored with each version of a table.
-BUCKETS = "buckets"
-
-
-def key_bucket(key: str | Sequence[str], buckets: int) -> Column:
-    """Hash bucket of a key, ``0 <= bucket < buckets``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _in_buckets(df: DataFrame, key: str | Sequence[str], buckets: int) -> DataFrame:
-    """``df`` with its bucket column, gathered by bucket: small buckets share a file, large ones are split."""
-    return df.withColumn(BUCKET, key_bucket(key, buckets)).hint("rebalance", BUCKET)
-
+def incremental_run(tables: Tables, name: str, source: DataFrame, key: str, cursor: str, order_cols: Sequence[str],
+                    on_schema_change: str = "sync_all_columns") -> int | None:
+    """One incremental run: take new rows by high-water mark, reduce per key, upsert, commit.
 
-def bucketed_upsert(store: TableStore, name: str, delta: DataFrame, key: str | Sequence[str],
-                    merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 64,
-                    on_schema_change: str = "append_new_columns",
-                    meta: dict | None = None) -> DataFrame:
-    """Upsert ``delta`` (one row per key) into a table partitioned by key bucket.
+    Returns the run's number; a run without new rows commits nothing and returns None. The
+    target follows the source's columns: new ones are added (null in old rows), removed
+    ones go and changed types are taken over, unless ``on_schema_change`` says otherwise.
 
-    Only the buckets that hold a delta key are read (partition-pruned), merged by
-    ``merge(current_rows, delta)`` and replaced; the others are neither read nor
-    rewritten. The list of touched buckets has at most ``buckets`` entries, so it is
-    the only thing collected. A table keeps the number of buckets it was first written
-    with, whatever a later call asks for. ``meta`` is stored with the new version.
-    Returns the table without its bucket column.
+    The mark is stored with each run, so it reaches the source's scan as a literal. Rows
+    and mark are committed together, by one statement; earlier rows are neither read nor
+    rewritten.
     """
-    buckets = store.meta(name).get(BUCKETS, buckets)
-    meta = {**(meta or {}), BUCKETS: buckets}
-    if not store.exists(name):
-        store.write(name, _in_buckets(delta, key, buckets), partition_by=BUCKET, meta=meta)
-        return store.read(name).drop(BUCKET)
-    if BUCKET not in store.versions(name)[-1].schema.fieldNames():
-        # a target written without buckets is merged in full once and bucketed from then on
-        current = schema_sync(store.read(name), delta.schema, on_schema_change)
-        columns = current.columns + [c for c in delta.columns if c not in current.columns]
-        merged = merge(current, delta).select(*columns)
-        store.write(name, _in_buckets(merged, key, buckets), partition_by=BUCKET, meta=meta)
-        return store.read(name).drop(BUCKET)
-    touched = sorted(r[0] for r in delta.select(key_bucket(key, buckets)).distinct().collect())
-    if touched:
-        current = store.read(name, values=touched).drop(BUCKET)
-        aligned = schema_sync(current, delta.schema, on_schema_change)
-        merged = merge(aligned, delta)
-        columns = aligned.columns + [c for c in delta.columns if c not in aligned.columns]
-        store.write_partitions(name, _in_buckets(merged.select(*columns), key, buckets), BUCKET, touched, meta=meta)
-    return store.read(name).drop(BUCKET)
-
-
-MARK = "high_water_mark"
-
-
-def incremental_run(store: TableStore, name: str, source: DataFrame, key: str, cursor: str,
-                    order_cols: Sequence[str], on_schema_change: str = "sync_all_columns",
-                    buckets: int = 64) -> DataFrame:
-    """One incremental run: take new rows by high-water mark, reduce per key, upsert, commit.
+    runs = tables.runs(name)
+    if runs and runs[-1][1] is not None:
+        source = source.where(F.col(cursor) > F.lit(runs[-1][1]).cast(source.schema[cursor].dataType))
+    if runs:
+        wanted = schema_sync(tables.read(name), source.schema, on_schema_change).schema
+        source = source.select(*(F.col(f.name) if f.name in source.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in wanted))
+    return tables.add_run(name, latest_per_key(source, key, order_cols), [key], cursor)
+
 
-    The target follows the source's columns: new ones are added (null in old rows),
-    removed ones go and changed types are taken over, unless ``on_schema_change`` says
-    otherwise.
+def row_actions(tables: Tables, name: str, keys: list[str], run: int | None, first: str, again: str) -> DataFrame:
+    """What a run did to each row of a change table: ``keys`` and ``run_action``.
 
-    The mark is stored with each committed version, so a run reads it from the log in
-    constant time and filters the source with a literal that reaches the parquet scan;
-    only a target without a stored mark is scanned for it. The target is bucketed by
-    key, so a run rewrites only the buckets its delta touches. A run with no new rows
-    commits nothing.
+    ``first`` for rows that it brought, ``again`` for those that it replaced, else ``kept``.
     """
-    kind = source.schema[cursor].dataType
-    target = store.read(name).drop(BUCKET) if store.exists(name) else None
-    if target is None:
-        taken = source
-    elif MARK in store.meta(name):
-        mark = store.meta(name)[MARK]
-        taken = source if mark is None else source.filter(F.col(cursor) > F.lit(mark).cast(kind))
-    else:
-        taken = incremental_delta(source, target, cursor)
-    delta = latest_per_key(taken, key, order_cols)
-    # every taken row lies strictly above the previous mark, so the new mark is the
-    # delta's greatest cursor (one scalar)
-    newest = delta.agg(F.max(cursor).cast("string")).first()[0]
-    if newest is None and target is not None:
-        return target
-    return bucketed_upsert(store, name, delta, key,
-                           lambda current, d: incremental_merge(current, d, key),
-                           buckets, on_schema_change, meta={MARK: newest})
+    number = F.lit(run).cast("int")
+    return tables.read(tables.changes_of(name)).groupBy(*keys).agg(
+        F.when(F.min(RUN) == number, first).when(F.max(RUN) == number, again).otherwise("kept").alias("run_action"))
 
 
 def arrival_day(col: str) -> Column:
@@ -267,32 +209,31 @@ def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, update
     return _apply_closes(history, closes, key).unionByName(new_versions.select(*history.columns))
 
 
-def write_snapshot(store: TableStore, name: str, history: DataFrame, key: str, buckets: int = 64) -> None:
-    """Write a whole snapshot history, ready for further runs."""
-    store.write(name, _in_buckets(history, key, buckets), partition_by=BUCKET, meta={BUCKETS: buckets})
+def snapshot_run(tables: Tables, name: str, source: DataFrame, key: str, updated_at: str, order_cols: Sequence[str],
+                 arrival_col: str | None = None) -> int | None:
+    """One snapshot run: open and close versions, then commit; a repeated run adds no version.
 
+    Returns the run's number, None if nothing changed. With ``arrival_col`` the run reads only
+    source rows that arrived since the last one: what arrived before is no newer than the open versions.
+    Only versions that the run opens or closes are written.
+    """
+    runs = tables.runs(name)
+    columns = [c for c in source.columns if c != arrival_col]
+    if runs and arrival_col and runs[-1][1] is not None:
+        source = source.where(F.col(arrival_col) >= F.lit(runs[-1][1]).cast(source.schema[arrival_col].dataType))
+    history = tables.read(name) if runs else None
+    opened, closes = _snapshot_changes(history, source.select(columns), key, updated_at, order_cols)
+    if history is not None:
+        replaced = history.where("valid_to is null").join(closes, key).withColumn("valid_to", F.col("_close_at"))
+        opened = opened.unionByName(replaced.select(opened.columns))
+    if arrival_col:
+        opened = opened.withColumn(MARK, source.select(F.max(arrival_col).cast("string")).scalar())
+    return add_versions(tables, name, opened, key)
 
-def snapshot_run(store: TableStore, name: str, source: DataFrame, key: str, updated_at: str,
-                 order_cols: Sequence[str], buckets: int = 64) -> DataFrame:
-    """One snapshot run: open and close versions, then commit; a rerun adds no version.
 
-    The history is bucketed by key. Every run compares the source with the open
-    versions, but rewrites only the buckets holding a key that got a new version.
-    """
-    buckets = store.meta(name).get(BUCKETS, buckets)
-    meta = {BUCKETS: buckets}
-    if not store.exists(name):
-        first = snapshot_scd2(None, source, key, updated_at, order_cols)
-        write_snapshot(store, name, first, key, buckets)
-        return store.read(name).drop(BUCKET)
-    history = store.read(name).drop(BUCKET)
-    new_versions, closes = _snapshot_changes(history, source, key, updated_at, order_cols)
-    touched = sorted(r[0] for r in new_versions.select(key_bucket(key, buckets)).distinct().collect())
-    if touched:
-        current = store.read(name, values=touched).drop(BUCKET)
-        redone = _apply_closes(current, closes, key).unionByName(new_versions.select(*current.columns))
-        store.write_partitions(name, _in_buckets(redone, key, buckets), BUCKET, touched, meta=meta)
-    return store.read(name).drop(BUCKET)
+def add_versions(tables: Tables, name: str, versions: DataFrame, key: str) -> int | None:
+    """Add opened and closed versions to a history; a column ``_mark`` tells how far the source was read."""
+    return tables.add_run(name, versions, [key, "valid_from"], MARK if MARK in versions.columns else None)
 
 
 def catch_up_snapshot(source: DataFrame, key: str, updated_at: str, order_cols: Sequence[str],
@@ -403,11 +344,11 @@ def in_day_window(ts_col: str, start: dt.date, end: dt.date) -> Column:
     return (F.col(ts_col) >= lo) & (F.col(ts_col) < hi)
 
 
-def microbatch_run(store: TableStore, name: str, build: Callable[[dt.date, dt.date], DataFrame],
-                   partition_col: str, start: dt.date, end: dt.date):
+def microbatch_run(tables: Tables, name: str, build: Callable[[dt.date, dt.date], DataFrame],
+                   partition_col: str, start: dt.date, end: dt.date) -> None:
     """Build the rows of the window ``[start, end)`` and replace those day partitions whole.
 
     Days of the window that get no rows become empty; days outside it are untouched.
-    The whole window is one job, not one job per day. Returns the committed version.
+    The whole window is one job, not one job per day.
     """
-    return store.write_window(name, build(start, end), partition_col, start, end)
+    tables.write_window(name, build(start, end), partition_col, start, end)

@@ -19,13 +19,13 @@ from martforge.plans.warehouse import Warehouse
 from martforge.session import warehouse_root
 from martforge.session import shared_dir
 from martforge.sources import files
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 
 
-def store_for(spark: SparkSession, source_dir: str) -> TableStore:
+def store_for(spark: SparkSession, source_dir: str) -> Tables:
     """The table store of one source environment: a folder per source folder name."""
     env = re.sub(r"[^0-9A-Za-z._-]+", "_", source_dir.rstrip("/").rsplit("/", 1)[-1]) or "default"
-    return TableStore(spark, f"{warehouse_root(spark)}/{env}")
+    return Tables(spark, f"{warehouse_root(spark)}/{env}")
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:

@@ -11,7 +11,7 @@ from martforge.operators import incremental as inc
 from martforge.operators import marts
 from martforge.plans.builds import warehouse
 from martforge.session import run_root
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import MARK, Tables
 from martforge.streaming import jobs as streams
 
 KEY = "order_id"
@@ -25,8 +25,8 @@ SCD_OUTPUT = (*CHANGE_COLUMNS, "scd_id", "updated_at", "valid_from", "valid_to")
 BATCH_COLUMN = "batch_day"
 
 
-def _fresh_store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, run_root(spark, job))
+def _fresh_store(spark: SparkSession, job: str) -> Tables:
+    return Tables(spark, run_root(spark, job))
 
 
 def change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,21 +44,23 @@ def last_days(changes: DataFrame, runs: int) -> list[dt.date]:
     return sorted(row.day for row in days.orderBy(F.desc("day")).limit(runs).collect())
 
 
-def load_backlog(store: TableStore, name: str, changes: DataFrame, since: dt.date | None = None) -> None:
+def load_backlog(store: Tables, name: str, changes: DataFrame, since: dt.date | None = None) -> None:
     """Bring a keyed orders table up to date with all missed daily runs, from ``since`` on, by one commit."""
     order = [c for c in CHANGE_ORDER if c in changes.columns]
     taken = inc.catch_up_increments(changes, KEY, CURSOR, order, ARRIVAL, since)
-    mark = changes.agg(F.max(CURSOR).cast("string")).first()[0]
-    inc.bucketed_upsert(store, name, taken.select(*(c for c in CHANGE_COLUMNS if c in changes.columns)), KEY,
-                        lambda current, delta: inc.incremental_merge(current, delta, KEY),
-                        on_schema_change="sync_all_columns", meta={inc.MARK: mark})
+    store.add_run(name, taken.select(*(c for c in CHANGE_COLUMNS if c in changes.columns)), [KEY], CURSOR)
 
 
-def run_days(store: TableStore, name: str, changes: DataFrame, days: list[dt.date]) -> DataFrame:
+def run_day(store: Tables, name: str, changes: DataFrame, day: dt.date) -> int | None:
+    """The high-water-mark run at the end of ``day``; returns its number."""
+    seen = arrived_before(changes, day + dt.timedelta(days=1)).select(*CHANGE_COLUMNS)
+    return inc.incremental_run(store, name, seen, KEY, CURSOR, list(CHANGE_ORDER))
+
+
+def run_days(store: Tables, name: str, changes: DataFrame, days: list[dt.date]) -> DataFrame:
     """One high-water-mark run at the end of each of ``days``; returns the table."""
     for day in days:
-        seen = arrived_before(changes, day + dt.timedelta(days=1)).select(*CHANGE_COLUMNS)
-        inc.incremental_run(store, name, seen, KEY, CURSOR, list(CHANGE_ORDER))
+        run_day(store, name, changes, day)
     return store.read(name).select(*CHANGE_COLUMNS)
 
 
@@ -74,6 +76,19 @@ def order_changes_incremental_load(spark: SparkSession, source_dir: str, runs: i
     return run_days(store, "orders_current", changes, days)
 
 
+def load_snapshot_backlog(store: Tables, name: str, changes: DataFrame) -> None:
+    """Start an order history with all daily snapshot runs over ``changes``, by one commit."""
+    history = inc.catch_up_snapshot(changes, KEY, CURSOR, list(CHANGE_ORDER), ARRIVAL).select(*SCD_OUTPUT)
+    read_to = changes.select(F.max(ARRIVAL).cast("string")).scalar()
+    inc.add_versions(store, name, history.withColumn(MARK, read_to), KEY)
+
+
+def snapshot_day(store: Tables, name: str, changes: DataFrame, day: dt.date) -> int | None:
+    """The snapshot run at the end of ``day``, over what arrived since the last one; returns its number."""
+    seen = arrived_before(changes, day + dt.timedelta(days=1)).select(*CHANGE_COLUMNS, ARRIVAL)
+    return inc.snapshot_run(store, name, seen, KEY, CURSOR, list(CHANGE_ORDER), ARRIVAL)
+
+
 def order_changes_snapshot(spark: SparkSession, source_dir: str, runs: int = 5) -> DataFrame:
     """Type 2 history of every order after the daily snapshot runs of the change feed.
 
@@ -82,12 +97,9 @@ def order_changes_snapshot(spark: SparkSession, source_dir: str, runs: int = 5)
     store = _fresh_store(spark, "order_changes_snapshot")
     changes = change_feed(spark, source_dir)
     days = last_days(changes, runs)
-    backlog = inc.catch_up_snapshot(arrived_before(changes, days[0]) if days else changes, KEY, CURSOR,
-                                    list(CHANGE_ORDER), ARRIVAL)
-    inc.write_snapshot(store, "orders_snapshot", backlog.select(*SCD_OUTPUT), KEY)
+    load_snapshot_backlog(store, "orders_snapshot", arrived_before(changes, days[0]) if days else changes)
     for day in days:
-        seen = arrived_before(changes, day + dt.timedelta(days=1)).select(*CHANGE_COLUMNS)
-        inc.snapshot_run(store, "orders_snapshot", seen, KEY, CURSOR, list(CHANGE_ORDER))
+        snapshot_day(store, "orders_snapshot", changes, day)
     return store.read("orders_snapshot").select(*SCD_OUTPUT)
 
 
@@ -113,7 +125,7 @@ def microbatch_builder(orders: DataFrame, line_items: DataFrame, masked_date: dt
     return build
 
 
-def microbatch_table(store: TableStore, name: str) -> DataFrame:
+def microbatch_table(store: Tables, name: str) -> DataFrame:
     return store.read(name).select(*marts.MICROBATCH_COLUMNS)
 
 
@@ -131,11 +143,11 @@ def orders_microbatch_backfill(spark: SparkSession, source_dir: str,
     return microbatch_table(store, "fct_orders_microbatch")
 
 
-def copy_window(upstream: TableStore, up_name: str, downstream: TableStore, down_name: str,
+def copy_window(upstream: Tables, up_name: str, downstream: Tables, down_name: str,
                 start: dt.date, end: dt.date):
     """Replace a window of day partitions downstream with the same days read from upstream."""
     def build(lo: dt.date, hi: dt.date) -> DataFrame:
-        return upstream.read(up_name, start=lo, end=hi)
+        return upstream.read(up_name).where((F.col(BATCH_COLUMN) >= F.lit(lo)) & (F.col(BATCH_COLUMN) < F.lit(hi)))
     return inc.microbatch_run(downstream, down_name, build, BATCH_COLUMN, start, end)
 
 
@@ -170,21 +182,21 @@ def order_items_stream_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_changes_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_root(spark, "order_changes_stream_upsert")
-    store = TableStore(spark, root)
+    store = Tables(spark, root)
     return streams.run_change_stream_upsert(spark, source_dir, store, "orders_latest",
                                             f"{root}/_checkpoint")
 
 
 def order_changes_stream_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_root(spark, "order_changes_stream_snapshot")
-    store = TableStore(spark, root)
+    store = Tables(spark, root)
     return streams.run_change_stream_snapshot(spark, source_dir, store, "order_versions",
                                               f"{root}/_checkpoint")
 
 
 def orders_stream_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_root(spark, "orders_stream_daily_totals")
-    store = TableStore(spark, root)
+    store = Tables(spark, root)
     return streams.run_daily_order_totals(spark, source_dir, store, "daily_order_totals",
                                           f"{root}/_checkpoint")
 

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from martforge.operators import marts, reports, staging
 from martforge.sources.raw import Sources
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 
 
 class Warehouse:
     """Models of one source folder, built on demand and optionally written to a table store."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, store: Tables | None = None):
         self.spark = spark
         self.sources = Sources(spark, source_dir)
         self._store = store
@@ -55,9 +55,9 @@ class Warehouse:
         }
 
     @property
-    def store(self) -> TableStore:
+    def store(self) -> Tables:
         if self._store is None:
-            self._store = TableStore(self.spark)
+            self._store = Tables(self.spark)
         return self._store
 
     def __getitem__(self, name: str) -> DataFrame:

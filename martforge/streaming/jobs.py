@@ -5,10 +5,9 @@ progress in a checkpoint folder, and writes to a table that survives a restart:
 
 * priced order items go to a file sink, whose commit log makes every micro-batch
   appear exactly once;
-* keyed tables (latest order version, version history, daily totals) are rewritten per
-  micro-batch by ``foreachBatch`` as a new table version. Their merge is idempotent --
-  a ``max`` per key, or counting the touched months anew -- so a micro-batch replayed
-  after a failure leaves the same table.
+* keyed tables (latest order version, version history) get each micro-batch as a partition of
+  its own by ``foreachBatch``, and daily totals count the touched months anew. Reading takes the
+  greatest row per key, so a micro-batch replayed after a failure changes nothing.
 
 ``trigger(availableNow=True)`` processes everything present and stops, so the same code
 runs as a scheduled job or (with a processing-time trigger) continuously.
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators import incremental, marts, staging
 from martforge.sources.raw import conform, ddl, table_path
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 
 #: Input files that a job takes into one micro-batch, so that a first run over a large table is cut up.
 FILES_PER_BATCH = 1000
@@ -80,57 +79,36 @@ def _changes(df: DataFrame) -> DataFrame:
     return df.select(*CHANGE_COLUMNS)
 
 
-def upsert_latest(store: TableStore, name: str, batch: DataFrame, key: str = "order_id",
-                  order_cols: Sequence[str] = CHANGE_ORDER, buckets: int = 64) -> DataFrame:
-    """Merge a micro-batch into a keyed table where the latest version of each key wins.
+def upsert_latest(store: Tables, name: str, batch: DataFrame, key: str = "order_id",
+                  order_cols: Sequence[str] = CHANGE_ORDER) -> None:
+    """Add a micro-batch to a keyed table that shows the latest version of each key."""
+    store.add_run(name, incremental.latest_per_key(_changes(batch), key, order_cols), [key], newest=list(order_cols))
 
-    Only the key buckets the micro-batch touches are read and rewritten.
-    """
-    delta = incremental.latest_per_key(_changes(batch), key, order_cols)
-
-    def latest(current: DataFrame, d: DataFrame) -> DataFrame:
-        return incremental.latest_per_key(current.unionByName(d), key, order_cols)
-
-    return incremental.bucketed_upsert(store, name, delta, key, latest, buckets)
 
-
-def run_change_stream_upsert(spark: SparkSession, source_dir: str, store: TableStore,
+def run_change_stream_upsert(spark: SparkSession, source_dir: str, store: Tables,
                              name: str, checkpoint_dir: str, available_now: bool = True,
                            max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     changes = read_stream(spark, source_dir, "order_changes", max_files)
     _run(changes.writeStream.option("checkpointLocation", checkpoint_dir)
          .foreachBatch(lambda batch, _id: upsert_latest(store, name, batch)), available_now)
-    return store.read(name).drop(incremental.BUCKET)
-
-
-def merge_versions(store: TableStore, name: str, batch: DataFrame, key: str = "order_id",
-                   updated_at: str = "modified_at",
-                   order_cols: Sequence[str] = CHANGE_ORDER, buckets: int = 64) -> DataFrame:
-    """Merge a micro-batch into a per-key version history with validity intervals.
-
-    Only the key buckets that the micro-batch touches are recomputed; a late version
-    between two others splits their interval.
-    """
-    def history(current: DataFrame, new: DataFrame) -> DataFrame:
-        versions = _changes(current).unionByName(_changes(new))
-        return incremental.version_history(versions, key, updated_at, order_cols)
-
-    rows = _changes(batch)
-    if not store.exists(name):
-        rows = incremental.version_history(rows, key, updated_at, order_cols)
-    return incremental.bucketed_upsert(store, name, rows, key, history, buckets)
+    return store.read(name)
 
 
-def run_change_stream_snapshot(spark: SparkSession, source_dir: str, store: TableStore,
+def run_change_stream_snapshot(spark: SparkSession, source_dir: str, store: Tables,
                                name: str, checkpoint_dir: str, available_now: bool = True,
                            max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Collect the versions of every order as they arrive; returns their history.
+
+    Validity intervals follow from all versions when the history is read, so a late
+    version between two others splits their interval.
+    """
     changes = read_stream(spark, source_dir, "order_changes", max_files)
     _run(changes.writeStream.option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(lambda batch, _id: merge_versions(store, name, batch)), available_now)
-    return store.read(name).drop(incremental.BUCKET)
+         .foreachBatch(lambda batch, _id: store.add_run(name, _changes(batch).distinct(), list(CHANGE_COLUMNS))), available_now)
+    return incremental.version_history(store.read(name), "order_id", "modified_at", CHANGE_ORDER)
 
 
-def update_daily_totals(store: TableStore, name: str, batch: DataFrame, late_after_hours: int = 24) -> None:
+def update_daily_totals(store: Tables, name: str, batch: DataFrame, late_after_hours: int = 24) -> None:
     """Add a micro-batch of raw orders to the order count, order value and late arrivals of each day.
 
     The orders seen are kept in a table of their own by order month, not in the stream's
@@ -146,10 +124,10 @@ def update_daily_totals(store: TableStore, name: str, batch: DataFrame, late_aft
         return
     seen = f"{name}_orders"
     if store.exists(seen):
-        new = store.read(seen, values=months).unionByName(new)
+        new = store.read(seen).where(F.col("order_month").isin(months)).unionByName(new)
     kept = new.dropDuplicates(["order_day", "o_orderkey"]).hint("rebalance", "order_month")
-    store.write_partitions(seen, kept, "order_month", months)
-    totals = store.read(seen, values=months).groupBy("order_day").agg(
+    store.write_partitions(seen, kept, "order_month", replaced=lambda month: False)
+    totals = store.read(seen).where(F.col("order_month").isin(months)).groupBy("order_day").agg(
         F.count("o_orderkey").alias("order_count"),
         F.sum("o_totalprice").cast("decimal(38,2)").alias("total_price"),
         F.count_if("late").alias("late_count"))
@@ -158,7 +136,7 @@ def update_daily_totals(store: TableStore, name: str, batch: DataFrame, late_aft
     store.write(name, totals)
 
 
-def run_daily_order_totals(spark: SparkSession, source_dir: str, store: TableStore, name: str,
+def run_daily_order_totals(spark: SparkSession, source_dir: str, store: Tables, name: str,
                            checkpoint_dir: str, available_now: bool = True,
                            max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     orders = read_stream(spark, source_dir, "src_orders", max_files)

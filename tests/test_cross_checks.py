@@ -11,7 +11,7 @@ from conftest import data_dir
 from martforge.operators import incremental as inc
 from martforge.operators import metrics, reports
 from martforge.plans import builds, maintenance
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 
 
 def test_dynamic_pivot_agrees_with_static_pivot_on_listed_modes(spark):
@@ -28,7 +28,7 @@ def test_dynamic_pivot_agrees_with_static_pivot_on_listed_modes(spark):
 def test_daily_batches_equal_one_backfill(spark, scratch_dir):
     wh = builds.warehouse(spark, data_dir("sf0.01"))
     build = maintenance.microbatch_builder(wh["stg_orders"], wh["stg_line_items"], None)
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     first, last = dt.date(2024, 9, 1), dt.date(2024, 9, 20)
     inc.microbatch_run(store, "one", build, maintenance.BATCH_COLUMN, first, last)
     day = first

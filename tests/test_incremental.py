@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from martforge.operators import incremental as inc
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 
 ORDER = ["modified_at", "status", "platform", "customer_id"]
 FEED = ("order_id bigint, customer_id bigint, status string, order_date date, "
@@ -63,7 +63,7 @@ def rows_of(df, cols):
 def test_catch_up_increments_equals_daily_runs(spark, scratch_dir):
     rows = made_up_feed()
     feed = spark.createDataFrame(rows, FEED)
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     for day in run_days(rows):
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         visible = feed.filter(F.col("ingested_at") < ntz(end)).select(*COLS)
@@ -71,12 +71,15 @@ def test_catch_up_increments_equals_daily_runs(spark, scratch_dir):
     looped = rows_of(store.read("orders"), COLS)
     caught_up = inc.catch_up_increments(feed, "order_id", "modified_at", ORDER, "ingested_at")
     assert rows_of(caught_up, COLS) == looped
-    versions = len(store.versions("orders"))
+    runs = store.runs("orders")
     # a run repeated after the last one changes nothing and commits nothing
     inc.incremental_run(store, "orders", feed.select(*COLS), "order_id", "modified_at", ORDER)
     assert rows_of(store.read("orders"), COLS) == looped
-    assert len(store.versions("orders")) == versions
-    assert {v.kind for v in store.versions("orders")[1:]} == {"partitions"}
+    assert store.runs("orders") == runs
+    # folding the runs into one keeps every row and the mark
+    store.fold("orders")
+    assert store.runs("orders") == runs[-1:] and rows_of(store.read("orders"), COLS) == looped
+    assert inc.incremental_run(store, "orders", feed.select(*COLS), "order_id", "modified_at", ORDER) is None
 
 
 def test_schema_change_adds_column_null_for_old_rows(spark, scratch_dir):
@@ -84,7 +87,7 @@ def test_schema_change_adds_column_null_for_old_rows(spark, scratch_dir):
     feed = spark.createDataFrame(rows, FEED)
     days = run_days(rows)
     change_day = days[len(days) // 2]
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     for day in days:
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         visible = feed.filter(F.col("ingested_at") < ntz(end)).select(*COLS)
@@ -92,7 +95,7 @@ def test_schema_change_adds_column_null_for_old_rows(spark, scratch_dir):
             visible = visible.drop("platform")
         inc.incremental_run(store, "orders", visible, "order_id", "modified_at",
                             [c for c in ORDER if c in visible.columns])
-    looped = store.read("orders").drop(inc.BUCKET)
+    looped = store.read("orders")
     assert looped.columns == COLS
     masked = feed.withColumn("platform", F.when(F.to_date("ingested_at") < F.lit(change_day),
                                                 F.lit(None).cast("string")).otherwise(F.col("platform")))
@@ -103,7 +106,7 @@ def test_schema_change_adds_column_null_for_old_rows(spark, scratch_dir):
 def test_catch_up_snapshot_equals_daily_runs_and_never_overlaps(spark, scratch_dir):
     rows = made_up_feed(seed=5)
     feed = spark.createDataFrame(rows, FEED)
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     for day in run_days(rows):
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         visible = feed.filter(F.col("ingested_at") < ntz(end)).select(*COLS)
@@ -133,7 +136,7 @@ def test_increments_skip_equal_cursors_and_snapshots_do_not(spark, scratch_dir):
     def version(order: int, status: str, hour: int) -> tuple:
         return order, 40 + order, status, dt.date(2023, 5, 9), dt.datetime(2023, 5, 9, hour), "web"
 
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     feed = [version(11, "pending", 6), version(15, "pending", 9)]
     seen = []
     for more in ([], [version(12, "shipped", 9)], [version(15, "returned", 17)]):
@@ -151,8 +154,9 @@ def test_increments_skip_equal_cursors_and_snapshots_do_not(spark, scratch_dir):
 
 def test_empty_target_counts_as_first_run(spark, scratch_dir):
     schema = "order_id bigint, modified_at timestamp_ntz, status string"
-    store = TableStore(spark, scratch_dir)
-    store.write("t", spark.createDataFrame([], schema))
+    store = Tables(spark, scratch_dir)
+    assert inc.incremental_run(store, "t", spark.createDataFrame([], schema), "order_id", "modified_at", ["modified_at", "status"]) is None
+    assert store.read("t").count() == 0
     src = spark.createDataFrame([(1, dt.datetime(2020, 1, 1), "a")], schema)
     inc.incremental_run(store, "t", src, "order_id", "modified_at", ["modified_at", "status"])
     assert store.read("t").count() == 1
@@ -169,7 +173,7 @@ def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):
 
 def test_microbatch_window_replaces_days_and_clears_empty_ones(spark, scratch_dir):
     schema = "order_key bigint, batch_day date, amount decimal(12,2)"
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     d = dt.date
     first = spark.createDataFrame([(1, d(2025, 6, 1), Decimal("1")), (2, d(2025, 6, 2), Decimal("2")),
                                    (3, d(2025, 6, 3), Decimal("3"))], schema)
@@ -178,10 +182,8 @@ def test_microbatch_window_replaces_days_and_clears_empty_ones(spark, scratch_di
     for _ in range(2):   # a repeated run leaves the same table
         store.write_window("mb", rerun, "batch_day", d(2025, 6, 2), d(2025, 6, 4))
         assert rows_of(store.read("mb"), ["order_key"]) == [(1,), (22,)]
-    assert rows_of(store.read("mb", start=d(2025, 6, 2), end=d(2025, 6, 3)), ["order_key"]) == [(22,)]
-    assert rows_of(store.read("mb", as_of_version=1), ["order_key"]) == [(1,), (2,), (3,)]
-    store.compact("mb")
-    assert rows_of(store.read("mb"), ["order_key"]) == [(1,), (22,)]
+    day = store.read("mb").where(F.col("batch_day") == F.lit(d(2025, 6, 2)))
+    assert rows_of(day, ["order_key"]) == [(22,)] and len(day.inputFiles()) == 1
 
 
 def test_batch_window():
@@ -199,17 +201,25 @@ def test_versions_as_of(spark):
     assert rows_of(inc.current_versions(h), ["order_id"]) == [(1,), (2,)]
 
 
-def test_partition_set_versions_replace_only_listed_partitions(spark, scratch_dir):
+def test_batches_replace_only_the_partitions_they_name(spark, scratch_dir):
     schema = "k bigint, b int, v string"
-    store = TableStore(spark, scratch_dir)
-    store.write("t", spark.createDataFrame([(1, 0, "a"), (2, 1, "b"), (3, 2, "c")], schema),
-                partition_by="b")
-    store.write_partitions("t", spark.createDataFrame([(20, 1, "B")], schema), "b", [1, 2])
-    assert rows_of(store.read("t"), ["k", "v"]) == [(1, "a"), (20, "B")]
-    assert rows_of(store.read("t", values=[0, 2]), ["k"]) == [(1,)]
-    store.write_partitions("t", spark.createDataFrame([(4, 2, "d")], schema), "b", [2])
-    assert rows_of(store.read("t"), ["k"]) == [(1,), (4,), (20,)]
-    assert rows_of(store.read("t", as_of_version=2), ["k"]) == [(1,), (20,)]
+    store = Tables(spark, scratch_dir)
+    store.write_partitions("t", spark.createDataFrame([(1, 0, "a"), (2, 1, "b"), (3, 2, "c"), (9, None, "n")], schema), "b", lambda b: True)
+    store.write_partitions("t", spark.createDataFrame([(20, 1, "B")], schema), "b", lambda b: b in ("1", "2"))
+    assert sorted(r.k for r in store.read("t").collect()) == [1, 9, 20]
+    before = store.read("t")
+    store.write_partitions("t", before.where("b = 1").withColumn("k", F.lit(4)), "b", lambda b: False)   # reads what it replaces
+    assert sorted((r.k, r.v) for r in store.read("t").collect()) == [(1, "a"), (4, "B"), (9, "n")]
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, scratch_dir):
+    store = Tables(spark, scratch_dir)
+    store.write("t", spark.range(5))
+    assert store.write("t", store.read("t").where("id > 2"), sort_by=["id"]).count() == 2
+    assert store.write("t", store.read("t").selectExpr("cast(id as string) name")).columns == ["name"]
+    store.append("t", spark.sql("select 'x' name"))
+    assert sorted(r.name for r in store.read("t").collect()) == ["3", "4", "x"]
+    assert sorted(r.name for r in Tables(spark, scratch_dir).read("t").collect()) == ["3", "4", "x"]
 
 
 def test_next_in_key_spreads_a_hot_key_over_partitions(spark):
@@ -235,13 +245,12 @@ def test_high_water_mark_is_stored_and_pushed_to_the_scan(spark, scratch_dir):
     src_dir = f"{scratch_dir}/src"
     rows = [(1, dt.datetime(2020, 1, 1, 5), "a"), (2, dt.datetime(2020, 1, 2, 6), "b")]
     spark.createDataFrame(rows, schema).write.parquet(src_dir)
-    store = TableStore(spark, f"{scratch_dir}/wh")
+    store = Tables(spark, f"{scratch_dir}/wh")
     source = spark.read.parquet(src_dir)
     inc.incremental_run(store, "t", source, "order_id", "modified_at", ["modified_at", "status"])
-    assert store.meta("t")[inc.MARK] == "2020-01-02 06:00:00"
-    delta_plan = source.filter(F.col("modified_at") > F.lit(store.meta("t")[inc.MARK])
+    assert store.runs("t") == [(1, "2020-01-02 06:00:00")]
+    delta_plan = source.filter(F.col("modified_at") > F.lit(store.runs("t")[-1][1])
                                .cast("timestamp_ntz"))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(modified_at,2020-01-02T06:00)" in delta_plan
-    versions = len(store.versions("t"))
     inc.incremental_run(store, "t", source, "order_id", "modified_at", ["modified_at", "status"])
-    assert len(store.versions("t")) == versions
+    assert len(store.runs("t")) == 1

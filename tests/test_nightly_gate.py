@@ -7,11 +7,11 @@ import os
 
 from martforge.plans import nightly
 from martforge.plans.warehouse import Warehouse
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 
 
 def test_a_defect_beyond_its_share_closes_the_gate(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     night = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
     log = nightly.run_nightly(spark, Warehouse(spark, source, store), night, tolerated=0.0).collect()

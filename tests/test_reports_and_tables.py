@@ -1,4 +1,4 @@
-"""Report columns, the order calendar and reads of versioned tables, worked out by hand."""
+"""Report columns, the order calendar and partitioned tables, worked out by hand."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from martforge.functions import calendars
 from martforge.operators import reports
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 
 
 def test_pivot_column_names_are_unique():
@@ -25,11 +25,10 @@ def test_order_calendar_counts_orders_without_lines(spark):
     assert [(r.date_day.day, r.order_count, r.revenue) for r in found] == [(28, 2, 5), (29, 0, 0), (1, 1, 0)]
 
 
-def test_number_windows_compare_as_numbers_and_uncovered_ranges_are_empty(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_number_partitions_are_replaced_by_number(spark, scratch_dir):
+    store = Tables(spark, scratch_dir)
     rows = spark.createDataFrame([(9, "a"), (10, "b")], "part int, name string")
-    store.write_window("t", rows, "part", 9, 11)
-    assert sorted(r.name for r in store.read("t", start=9, end=11).collect()) == ["a", "b"]
-    assert [r.name for r in store.read("t", start=10, end=11).collect()] == ["b"]
-    empty = store.read("t", start=50, end=60)
-    assert set(empty.columns) == {"part", "name"} and empty.collect() == []
+    store.write_partitions("t", rows, "part", lambda part: 9 <= int(part) < 11)
+    assert sorted(r.name for r in store.read("t").where("part >= 9 and part < 11").collect()) == ["a", "b"]
+    store.write_partitions("t", rows.where("part = 10"), "part", lambda part: 9 <= int(part) < 11)
+    assert [r.name for r in store.read("t").collect()] == ["b"]

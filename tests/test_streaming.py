@@ -7,7 +7,7 @@ import os
 from decimal import Decimal
 
 from martforge.sources.raw import ddl
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 from martforge.streaming import jobs
 
 CHANGES = "order_changes"
@@ -32,28 +32,28 @@ def change(oid, status, minute, arrive_minute, platform="web", customer=1):
 def test_change_stream_upsert_resumes_after_restart(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     ckpt = os.path.join(scratch_dir, "ckpt")
-    store = TableStore(spark, os.path.join(scratch_dir, "wh"))
+    store = Tables(spark, os.path.join(scratch_dir, "wh"))
     write_delivery(spark, src, CHANGES, [change(1, "pending", 0, 1), change(2, "pending", 0, 1),
                                          change(2, "shipped", 10, 11)], "a")
     first = jobs.run_change_stream_upsert(spark, src, store, "latest", ckpt)
     assert sorted((r.order_id, r.status) for r in first.collect()) == [(1, "pending"), (2, "shipped")]
-    versions = len(store.versions("latest"))
+    runs = len(store.runs("latest"))
     # stopped; a late older version, a copy and a newer version arrive; the stream restarts
     write_delivery(spark, src, CHANGES, [change(2, "pending", 0, 30), change(1, "completed", 20, 31),
                                          change(1, "completed", 20, 32)], "b")
-    store = TableStore(spark, os.path.join(scratch_dir, "wh"))
+    store = Tables(spark, os.path.join(scratch_dir, "wh"))
     second = jobs.run_change_stream_upsert(spark, src, store, "latest", ckpt)
     assert sorted((r.order_id, r.status) for r in second.collect()) == [(1, "completed"), (2, "shipped")]
-    assert len(store.versions("latest")) == versions + 1   # only the new file was processed
+    assert len(store.runs("latest")) == runs + 1   # only the new file was processed
     # nothing new: a restart commits nothing
     jobs.run_change_stream_upsert(spark, src, store, "latest", ckpt)
-    assert len(store.versions("latest")) == versions + 1
+    assert len(store.runs("latest")) == runs + 1
 
 
 def test_change_stream_history_splits_intervals_for_late_rows(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     ckpt = os.path.join(scratch_dir, "ckpt")
-    store = TableStore(spark, os.path.join(scratch_dir, "wh"))
+    store = Tables(spark, os.path.join(scratch_dir, "wh"))
     write_delivery(spark, src, CHANGES, [change(1, "pending", 0, 1), change(1, "completed", 60, 61)], "a")
     jobs.run_change_stream_snapshot(spark, src, store, "versions", ckpt)
     write_delivery(spark, src, CHANGES, [change(1, "shipped", 30, 90), change(1, "completed", 60, 91)], "b")
@@ -90,7 +90,7 @@ def test_daily_totals_count_late_rows_once(spark, scratch_dir):
         return (key, 1, "F", Decimal(price), t.date(), t, "1-URGENT", "Clerk#1", 0, None,
                 t + dt.timedelta(hours=load_delay_hours))
     write_delivery(spark, src, "src_orders", [order(1, 1, 1, "10.00"), order(2, 2, 1, "-3.00")], "a")
-    store = TableStore(spark, os.path.join(scratch_dir, "wh"))
+    store = Tables(spark, os.path.join(scratch_dir, "wh"))
     ckpt = os.path.join(scratch_dir, "ckpt")
     jobs.run_daily_order_totals(spark, src, store, "daily", ckpt)
     late = order(3, 3, 49, "5.00")

@@ -1,4 +1,4 @@
-"""Tables after many commits: one scan, a fixed bucket count, and columns that follow the source."""
+"""Tables after many commits: one scan, and columns that follow the source."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ import os
 
 from martforge.operators import incremental as inc
 from martforge.operators import reports
-from martforge.sources.tables import TableStore
+from martforge.sources.catalog import Tables
 from martforge.streaming import jobs
 from test_streaming import CHANGES, change, write_delivery
 
 
 def test_many_daily_windows_are_read_by_one_scan(spark, scratch_dir):
-    store, first = TableStore(spark, scratch_dir), dt.date(2025, 3, 1)
+    store, first = Tables(spark, scratch_dir), dt.date(2025, 3, 1)
     for run in range(6):
         days = [first + dt.timedelta(days=run + back) for back in range(3)]
         rows = spark.createDataFrame([(run, day) for day in days], "run int, day date")
@@ -23,32 +23,15 @@ def test_many_daily_windows_are_read_by_one_scan(spark, scratch_dir):
     assert sorted((r.day.day, r.run) for r in table.collect()) == [(3, 2), (4, 3), (5, 4), (6, 5), (7, 5), (8, 5)]
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 1
-    assert not any("_version=1-" in path for path in table.inputFiles())  # wholly replaced
-
-
-def test_older_folders_without_a_version_name_stay_readable(spark, scratch_dir, monkeypatch):
-    with monkeypatch.context() as older:
-        older.setattr("martforge.sources.tables.VERSION", "v")
-        TableStore(spark, scratch_dir).append("t", spark.range(2))
-    store = TableStore(spark, scratch_dir)
-    store.append("t", spark.range(2, 4))
-    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3]
-
-
-def test_upserts_keep_the_bucket_count_of_the_table(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
-    for buckets, status in ((8, "old"), (4, "new")):
-        delta = spark.createDataFrame([(k, status) for k in range(20)], "k bigint, status string")
-        inc.bucketed_upsert(store, "t", delta, "k", lambda current, new: inc.incremental_merge(current, new, "k"), buckets)
-    assert sorted((r.k, r.status) for r in store.read("t").collect()) == [(k, "new") for k in range(20)]
+    assert len(store.partitions("t")) == 6 and all(part["day"] >= "2025-03-03" for part in store.partitions("t"))  # replaced days are gone
 
 
 def test_incremental_runs_follow_removed_and_retyped_columns(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+    store = Tables(spark, scratch_dir)
     inc.incremental_run(store, "t", spark.createDataFrame([(1, 1, 7, "x"), (2, 1, 8, "y")], "k bigint, at int, n int, gone string"),
                         "k", "at", ["at"])
     inc.incremental_run(store, "t", spark.createDataFrame([(2, 2, "9")], "k bigint, at int, n string"), "k", "at", ["at"])
-    table = store.read("t").drop(inc.BUCKET)
+    table = store.read("t")
     assert table.columns == ["k", "at", "n"]
     assert sorted(map(tuple, table.collect())) == [(1, 1, "7"), (2, 2, "9")]
 
@@ -60,9 +43,9 @@ def test_one_file_at_a_time_gives_the_same_history(spark, scratch_dir):
         write_delivery(spark, source, CHANGES, rows, name)
     found = []
     for files in (1, None):
-        store = TableStore(spark, os.path.join(scratch_dir, f"wh{files}"))
+        store = Tables(spark, os.path.join(scratch_dir, f"wh{files}"))
         history = jobs.run_change_stream_snapshot(spark, source, store, "h", os.path.join(scratch_dir, f"c{files}"), max_files=files)
-        found.append((sorted((r.order_id, r.status, str(r.valid_to)) for r in history.collect()), len(store.versions("h"))))
+        found.append((sorted((r.order_id, r.status, str(r.valid_to)) for r in history.collect()), len(store.runs("h"))))
     assert found[0][0] == found[1][0] and [count for _, count in found] == [3, 1]
 
 
