@@ -117,14 +117,18 @@ def incremental_run(tables: Tables, name: str, source: DataFrame, key: str, curs
     return tables.add_run(name, latest_per_key(source, key, order_cols), [key], cursor)
 
 
-def row_actions(tables: Tables, name: str, keys: list[str], run: int | None, first: str, again: str) -> DataFrame:
-    """What a run did to each row of a change table: ``keys`` and ``run_action``.
+def with_run_action(tables: Tables, name: str, keys: list[str], run: int | None, first: str, again: str) -> DataFrame:
+    """The rows of a table that runs keep up to date, with ``run_action``: what one run did to each.
 
-    ``first`` for rows that it brought, ``again`` for those that it replaced, else ``kept``.
+    ``first`` for rows that it brought, ``again`` for those that it replaced, else ``kept``. Row and action
+    come from one aggregate over the runs.
     """
     number = F.lit(run).cast("int")
+    columns = tables.read(name).columns
+    action = F.when(F.min(RUN) == number, first).when(F.max(RUN) == number, again).otherwise("kept")
     return tables.read(tables.changes_of(name)).groupBy(*keys).agg(
-        F.when(F.min(RUN) == number, first).when(F.max(RUN) == number, again).otherwise("kept").alias("run_action"))
+        F.max_by(F.struct(*(c for c in columns if c not in keys)), RUN).alias("row"), action.alias("run_action")).select(
+        *(c if c in keys else F.col(f"row.{c}") for c in columns), "run_action")
 
 
 def arrival_day(col: str) -> Column:
@@ -263,8 +267,8 @@ def catch_up_snapshot(source: DataFrame, key: str, updated_at: str, order_cols:
 
 
 def next_in_key(df: DataFrame, key: str, ts: str, out: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the next greater ``ts`` of the same key (null for a key's last row).
+                partitions: int | None = None, value: str | None = None) -> DataFrame:
+    """Add ``out``: the next greater ``ts`` of the same key (null for a key's last row), or the ``value`` beside it.
 
     Rows must be distinct on (key, ts). They are range-partitioned on (key, ts), so a key
     with a great many rows spreads over several balanced partitions instead of one
@@ -282,11 +286,12 @@ def next_in_key(df: DataFrame, key: str, ts: str, out: str,
     ranged = (df.repartitionByRange(n, key, ts)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint())
+    value = value or ts
     within = Window.partitionBy("_pid").orderBy(key, ts)
     rows = ranged.withColumns({"_next_key": F.lead(key).over(within),
-                               "_next_ts": F.lead(ts).over(within)})
+                               "_next_ts": F.lead(value).over(within)})
     firsts = ranged.groupBy("_pid").agg(
-        F.min(F.struct(F.col(key).alias("k"), F.col(ts).alias("t"))).alias("_first"))
+        F.min(F.struct(F.col(key).alias("k"), F.col(ts).alias("at"), F.col(value).alias("t"))).alias("_first"))
     following = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid"))
                               .alias("_following"))
     nxt = (F.when(F.col("_next_key") == F.col(key), F.col("_next_ts"))

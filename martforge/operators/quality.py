@@ -9,7 +9,7 @@ Only counts (and, for the gate, whether a failure exists) ever reach the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -96,6 +96,77 @@ def check_equality(left: DataFrame, right: DataFrame, cols: Sequence[str] | None
             .unionByName(b.subtract(a).select(F.lit("right").alias("side"), *cols)))
 
 
+def changed_rows(kept: DataFrame, rebuilt: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``rebuilt`` that ``kept`` lacks or holds with other values, one per key.
+
+    ``drift`` is ``missing``, ``stale`` or ``surplus`` (in ``kept`` only); ``changed_columns`` names those of a
+    stale row that differ (a null equals a null). ``kept`` and ``rebuilt`` are the rows as structs. Both
+    sides need one row per key; each is shuffled once, by the key.
+    """
+    pair = (kept.select(key, F.struct(*columns).alias("kept")).alias("k")
+            .join(rebuilt.select(key, F.struct(*columns).alias("rebuilt")).alias("r"), key, "full_outer"))
+    differing = F.concat_ws(",", *(F.when(~F.col(f"kept.{c}").eqNullSafe(F.col(f"rebuilt.{c}")), c) for c in columns))
+    drift = (F.when(F.col("kept").isNull(), "missing").when(F.col("rebuilt").isNull(), "surplus")
+             .when(differing != "", "stale"))
+    return pair.withColumns({"drift": drift, "changed_columns": F.when(drift == "stale", differing)}).where(
+        F.col("drift").isNotNull()).select(key, "drift", "changed_columns", "kept", "rebuilt")
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """A declared reference from a column of one table to a column of another."""
+
+    child: str
+    column: str
+    parent: str
+    parent_column: str
+
+
+def relationship_audit(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
+    """One row per foreign key: rows with a key, rows and distinct keys without a parent, and the status.
+
+    Each child table is read once, whatever the number of its keys, and its rows are counted
+    per key value before anything is joined, so a value on very many rows is a single one.
+    """
+    def name(table: str, column: str) -> str:
+        return f"{table}.{column}"
+
+    values = []
+    for child in dict.fromkeys(key.child for key in keys):
+        own = [key for key in keys if key.child == child]
+        pairs = F.explode(F.array(*(F.struct(F.lit(name(child, k.column)).alias("child_column"),
+                                             F.col(k.column).cast("string").alias("value")) for k in own)))
+        values.append(tables[child].select(pairs.alias("pair")).select("pair.*").where("value is not null"))
+    counted = reduce(DataFrame.unionByName, values).groupBy("child_column", "value").agg(F.count("*").alias("n"))
+    parents = reduce(DataFrame.unionByName, (
+        tables[k.parent].select(F.lit(name(k.child, k.column)).alias("child_column"), F.col(k.parent_column).cast("string").alias("value"))
+        for k in keys)).distinct().withColumn("known", F.lit(True))
+    orphan = F.col("known").isNull()
+    found = counted.join(parents, ["child_column", "value"], "left").groupBy("child_column").agg(
+        F.sum("n").alias("checked"), F.sum(F.when(orphan, F.col("n"))).alias("orphans"), F.count_if(orphan).alias("orphan_keys"))
+    spark = found.sparkSession
+    declared = spark.createDataFrame([(name(k.child, k.column), name(k.parent, k.parent_column)) for k in keys],
+                                     "child_column string, parent_column string")
+    rows = {"checked_rows": "checked", "orphan_rows": "orphans", "orphan_keys": "orphan_keys"}
+    return declared.join(found, "child_column", "left").select(
+        "child_column", "parent_column", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in rows.items()),
+        F.when(F.col("orphans") > 0, "error").otherwise("pass").alias("status"))
+
+
+def failed_checks(df: DataFrame, keys: Mapping[str, DataFrame], rules: Mapping[str, Column], order: Sequence[str]) -> DataFrame:
+    """``df`` with ``failed_checks``, the names of the columns that fail, in ``order`` and joined by commas.
+
+    A column in ``keys`` fails if its value isn't among the rows of that one-column frame, one
+    in ``rules`` if its condition holds. Null values pass.
+    """
+    own = df.columns
+    for column, parent in keys.items():
+        known = parent.select(F.col(parent.columns[0]).alias(f"_{column}")).distinct()
+        df = df.join(known, F.col(column) == F.col(f"_{column}"), "left")
+    failed = {column: F.col(column).isNotNull() & F.col(f"_{column}").isNull() for column in keys} | dict(rules)
+    return df.select(*own, F.concat_ws(",", *(F.when(failed[column], column) for column in order)).alias("failed_checks"))
+
+
 # -- checks with severities ----------------------------------------------------------------
 @dataclass
 class Check:

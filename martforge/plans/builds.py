@@ -1,13 +1,14 @@
 """Jobs that build the warehouse tables and reports from one source folder.
 
 Every job takes ``(spark, source_dir)`` and returns a DataFrame. Jobs that build a
-table write it as a new version of that table (see ``martforge.sources.tables``) and
+table replace it in the catalog (see ``martforge.sources.catalog``) and
 return the written table; report jobs return the plan over the models they read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,9 @@ from martforge.sources.catalog import Tables
 
 
 def store_for(spark: SparkSession, source_dir: str) -> Tables:
-    """The table store of one source environment: a folder per source folder name."""
-    env = re.sub(r"[^0-9A-Za-z._-]+", "_", source_dir.rstrip("/").rsplit("/", 1)[-1]) or "default"
+    """The tables of one source environment: a folder per source folder."""
+    source = source_dir.rstrip("/")
+    env = re.sub(r"[^0-9A-Za-z._-]+", "_", source.rsplit("/", 1)[-1]) + "-" + hashlib.md5(source.encode()).hexdigest()[:8]
     return Tables(spark, f"{warehouse_root(spark)}/{env}")
 
 

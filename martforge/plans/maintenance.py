@@ -76,6 +76,26 @@ def order_changes_incremental_load(spark: SparkSession, source_dir: str, runs: i
     return run_days(store, "orders_current", changes, days)
 
 
+def orders_current_run(store: Tables, name: str, changes: DataFrame, day: dt.date) -> DataFrame:
+    """The production run at the end of ``day`` on the orders table that earlier runs left.
+
+    Returns the table with ``run_action``: ``inserted`` and ``updated`` by this run, or ``kept``. A repeated run
+    takes no rows, commits nothing and shows every order as kept.
+    """
+    run = run_day(store, name, changes, day)
+    return inc.with_run_action(store, name, [KEY], run, "inserted", "updated").select(*CHANGE_COLUMNS, "run_action")
+
+
+def order_history_run(store: Tables, name: str, changes: DataFrame, day: dt.date) -> DataFrame:
+    """The production snapshot run at the end of ``day`` on the order history that earlier runs left.
+
+    Returns the history with ``run_action``: ``opened`` and ``closed`` by this run, or ``kept``. It reads only what
+    arrived since the last run that changed something; a repeated run adds no version.
+    """
+    run = snapshot_day(store, name, changes, day)
+    return inc.with_run_action(store, name, [KEY, "valid_from"], run, "opened", "closed").select(*SCD_OUTPUT, "run_action")
+
+
 def load_snapshot_backlog(store: Tables, name: str, changes: DataFrame) -> None:
     """Start an order history with all daily snapshot runs over ``changes``, by one commit."""
     history = inc.catch_up_snapshot(changes, KEY, CURSOR, list(CHANGE_ORDER), ARRIVAL).select(*SCD_OUTPUT)

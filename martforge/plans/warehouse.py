@@ -2,8 +2,8 @@
 
 ``Warehouse`` resolves each model from the ones it depends on, lazily, so composed
 models form one logical plan that Catalyst optimises end to end (unused columns, such
-as an MD5 key no report reads, are pruned away). ``publish`` writes a model as a new
-table version and swaps the lazy plan for the written table, so later models read the
+as an MD5 key no report reads, are pruned away). ``publish`` writes a model to the
+catalog and swaps the lazy plan for the written table, so later models read the
 table instead of recomputing it, and the lineage stays short.
 """
 
@@ -21,9 +21,10 @@ from martforge.sources.catalog import Tables
 class Warehouse:
     """Models of one source folder, built on demand and optionally written to a table store."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, store: Tables | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, store: Tables | None = None,
+                 sources: Sources | None = None):
         self.spark = spark
-        self.sources = Sources(spark, source_dir)
+        self.sources = sources or Sources(spark, source_dir)
         self._store = store
         self._models: dict[str, DataFrame] = {}
         s = self.sources
@@ -73,14 +74,13 @@ class Warehouse:
         the predicate now reaches the orders' parquet scan instead of stopping above the
         deduplicating aggregate.
         """
-        view = Warehouse(self.spark, self.sources.source_dir, self._store)
-        view.sources = self.sources
+        view = Warehouse(self.spark, self.sources.source_dir, self._store, self.sources)
         view._models["stg_orders"] = self["stg_orders"].filter(order_condition)
         return view
 
     def publish(self, name: str, df: DataFrame | None = None,
                 sort_by: list[str] | None = None) -> DataFrame:
-        """Write a model (or ``df`` under its name) as a new full version and use the written table."""
+        """Write a model (or ``df`` under its name) to the catalog, replacing its table, and use the written table."""
         written = self.store.write(name, self[name] if df is None else df, sort_by=sort_by)
         self._models[name] = written
         return written

@@ -68,7 +68,7 @@ class Tables:
     def _create(self, name: str, schema: T.StructType, partition_by: list[str], folder: str | None = None) -> None:
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        place = folder or f"{self.root}/{name}/{uuid.uuid4().hex}"
+        place = folder or f"{self.root}/{name}"
         self.spark.sql(f"CREATE TABLE {self.full_name(name)} ({fields}) USING parquet {parts} LOCATION '{place}'")
 
     # -- whole tables ------------------------------------------------------------------------
@@ -80,15 +80,24 @@ class Tables:
         """
         if sort_by:
             df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        folder = self._write_files(name, df)
+        return self._point(name, df.schema, self._write_files(name, df))
+
+    def _point(self, name: str, schema: T.StructType, folder: str) -> DataFrame:
+        """Make a table show the files of ``folder``."""
         if self.exists(name):
-            if self.read(name).schema.simpleString() == df.schema.simpleString():
+            if self.read(name).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION '{folder}'")
                 return self.read(name)
             self.spark.sql(f"DROP TABLE {self.full_name(name)}")
-        self._create(name, df.schema, [], folder)
+        self._create(name, schema, [], folder)
         return self.read(name)
 
+    def write_split(self, df: DataFrame, column: str, matching: str, others: str) -> tuple[DataFrame, DataFrame]:
+        """Write the rows where the boolean ``column`` is true to one table and the others to another, in one pass."""
+        folder = self._write_files(matching, df, partition_by=column)
+        schema = T.StructType([f for f in df.schema if f.name != column])
+        return (self._point(matching, schema, f"{folder}/{column}=true"), self._point(others, schema, f"{folder}/{column}=false"))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table; the first call creates it."""
         if self.exists(name):
@@ -109,10 +118,10 @@ class Tables:
         Values are compared as text. Each partition is replaced at once, and a run that is
         repeated after a stop replaces them all again.
         """
+        folder = self._write_files(name, df, partition_by=column)
         if not self.exists(name):
             ordered = T.StructType([f for f in df.schema if f.name != column] + [df.schema[column]])
             self._create(name, ordered, [column])
-        folder = self._write_files(name, df, partition_by=column)
         schema = T.StructType([f for f in df.schema if f.name != column] + [T.StructField(column, T.StringType())])
         files = self.spark.read.schema(schema).parquet(folder)
         written = {row[0] for row in files.select(column).distinct().collect()}
@@ -152,12 +161,12 @@ class Tables:
         """
         table = self.changes_of(name)
         shown = [f for f in df.schema if f.name != MARK]
+        folder = self._write_files(table, df)
         if not self.exists(table):
             self._create(table, T.StructType([*shown, T.StructField(RUN, T.IntegerType()), T.StructField(MARK, T.StringType())]), [RUN, MARK])
         else:
             self._follow(name, T.StructType(shown))
         self._show_newest(name, shown, keys, newest)
-        folder = self._write_files(table, df.drop(MARK) if mark_col != MARK else df)
         mark = self.spark.read.parquet(folder).agg(F.count("*"), F.max(mark_col or keys[0]).cast("string")).first()
         if not mark[0]:
             return None

@@ -159,6 +159,12 @@ class Sources:
         self.source_dir = source_dir
         self._cache: dict[str, DataFrame] = {}
 
+    def replaced(self, **tables: DataFrame) -> Sources:
+        """The same sources with some tables replaced, such as by their accepted rows."""
+        other = Sources(self.spark, self.source_dir)
+        other._cache = self._cache | tables
+        return other
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
             self._cache[table] = read_source(self.spark, self.source_dir, table)
