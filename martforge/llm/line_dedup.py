@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.common import checkpointed, stored
+from martforge.llm.common import checkpointed, parts, stored, text_bytes
 from martforge.llm.components import connected_components
 
 #: UTF-16 units in a shingle; one starts at every position of a line.
@@ -18,6 +18,8 @@ BAND = 6
 #: Lines of each band that meet all others in the first round, and how that number grows.
 LEADERS = 4
 GROWTH = 4
+#: Text bytes for each part in which different lines are shingled.
+BYTES_PER_PART = 4 << 20
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,8 +40,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
 
 
-def _bands(line: Column) -> Column:
-    """The MinHash bands of a line: from each of 16 even starts on the ring of hashes, the next ``BAND`` shingles.
+def _bands(ring: Column) -> Column:
+    """The MinHash bands of a line: from each of 16 even starts on its ring of hashes, the next ``BAND`` shingles.
 
     Two lines agree in a band if those shingles are common to both: with the similarity to
     the power ``BAND``, whatever the length of the lines. A start without a shingle before
@@ -50,35 +52,57 @@ def _bands(line: Column) -> Column:
             F.array_distinct(starts), lambda start: F.xxhash64(
                 F.slice(F.concat(ring, F.slice(ring, 1, BAND - 1)), F.array_position(starts, start).cast("int"), BAND))))
 
-    return F.array_distinct(_let(_shingles(line), bands))
+    return F.array_distinct(_let(ring, bands))
+
+
+def _second_ring(line: Column) -> Column:
+    """The shingles of a line in an order that is independent of the first one."""
+    return F.sort_array(F.transform(_shingles(line), lambda h: F.xxhash64(h)))
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """Those members (``band``, ``key``, ``joined``) whose band holds lines that aren't joined yet."""
+    several = members.groupBy("band").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
+    return members.join(several.select("band"), "band", "left_semi")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs of lines whose shingles are similar enough, as ``a < b``."""
-    pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    """Those of the pairs of lines (``key``, ``other``) whose shingles are similar enough, as ``a < b``.
+
+    ``joined`` and ``apart``, the groups that the two are in so far, come along as ``low`` and ``high``.
+    """
+    pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"),
+                         F.least("joined", "apart").alias("low"), F.greatest("joined", "apart").alias("high")).distinct()
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
     enough = _let(F.struct(_shingles(F.col("left")).alias("l"), _shingles(F.col("right")).alias("r")), lambda s: _let(
         F.size(F.array_intersect(s["l"], s["r"])), lambda shared: shared >= similarity * (F.size(s["l"]) + F.size(s["r"]) - shared)))
-    return checkpointed(both.where(enough).select("a", "b"))
+    return checkpointed(both.where(enough).select("a", "b", "low", "high"))
 
 
-def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links that join all alike lines which share a band (``members``: ``band``, ``key``).
+def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame | None:
+    """Links that join all alike lines which share a band (``members``: ``band``, ``key``); None if there are none.
 
     In each round a few lines of a band, its leaders, meet all lines that aren't joined to
     them, and so does the line that most leaders resemble: versions of one original join
     through it at once. Leaders then leave the band. It is done when what is left is one
     group; as long as it isn't, there are more leaders each time, in the end all lines. So
     no pair is left out, but few are compared where lines are alike.
+
+    Lines that still share a band after the first round are mostly unlike. They only go on
+    meeting where they agree in a band of a second, independent ring too. Groups are carried
+    from round to round: each round joins only the groups that its own links connect.
     """
     order = F.xxhash64("key", F.lit(1)).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(sizes, "band").select("band", "key", (order * F.col("n")).alias("turn"), F.col("key").alias("joined"))
+
+    def in_turn(members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+        return members.join(sizes, "band").select("band", "key", (order * F.col("n")).alias("turn"), "joined")
+
+    members = in_turn(members.withColumn("joined", F.col("key")))
     links, leaders = None, LEADERS
     while True:
-        several = members.groupBy("band").agg(F.min("joined").alias("low"), F.max("joined").alias("high")).where("low < high")
-        members = checkpointed(members.join(several.select("band"), "band", "left_semi"))
+        members = checkpointed(_shared(members))
         if members.isEmpty():
             return links
         others = members.select("band", F.col("key").alias("other"), F.col("turn").alias("later"), F.col("joined").alias("apart"))
@@ -87,12 +111,18 @@ def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
             (F.col("joined") != F.col("apart")) & (F.struct("turn", "key") < F.struct("later", "other"))), texts, similarity)
         if not left.isEmpty():
             degree = found.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("degree"))
-            middle = left.join(degree, "key").groupBy("band").agg(F.max_by("key", F.struct("degree", "key")).alias("key"))
-            found = found.unionByName(_alike(middle.join(others.where(F.col("later") >= leaders), "band").where("key != other"), texts, similarity))
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-        members = left.join(groups, left["key"] == groups["node"], "left").select(
-            "band", "key", "turn", F.coalesce("component", "key").alias("joined"))
+            middle = left.join(degree, "key").groupBy("band").agg(F.max_by(F.struct("key", "joined"), F.struct("degree", "key")).alias("m"))
+            found = found.unionByName(_alike(middle.select("band", "m.key", "m.joined").join(others.where(
+                F.col("later") >= leaders), "band").where("key != other and joined != apart"), texts, similarity))
+        links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
+        groups = connected_components(found.select(F.col("low").alias("a"), F.col("high").alias("b")))
+        members = left.join(groups, left["joined"] == groups["node"], "left").select(
+            "band", "key", "turn", F.coalesce("component", "joined").alias("joined"))
+        if leaders == LEADERS:
+            apart = checkpointed(_shared(members))
+            rings = texts.join(apart.select("key").distinct(), "key", "left_semi").select(
+                "key", F.explode(_bands(_second_ring(F.col("line")))).alias("second"))
+            members = in_turn(apart.join(rings, "key").select(F.xxhash64("band", "second").alias("band"), "key", "joined"))
         leaders *= GROWTH
 
 
@@ -111,11 +141,9 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     lines = _lines(docs, id_col, text_col)
     placed = stored(lines.select("id", "line_no", "key"), "lines")
-    members = lines.select("key", F.explode(_bands(F.col("line"))).alias("band")).distinct()
-    band = Window.partitionBy("band")
-    members = stored(members.select("key", "band", F.min("key").over(band).alias("low"), F.max("key").over(band).alias("high"))
-                     .where("low < high").select("key", "band"), "bands")
-    texts = stored(lines.select("key", "line").join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "texts")
+    pieces = parts(text_bytes(docs, text_col), BYTES_PER_PART)
+    texts = stored(lines.select("key", "line").repartition(pieces, "key").dropDuplicates(["key"]), "texts")
+    members = stored(texts.select("key", F.explode(_bands(_shingles(F.col("line")))).alias("band")), "bands")
     links = _links(members, texts, similarity)
     if links is None:
         links = members.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
