@@ -80,16 +80,19 @@ class Layer:
     name: str
     models: tuple[str, ...]
     checks: Callable[[Warehouse], list[q.Check]]
+    views: tuple[str, ...] = ()
 
 
 def layers() -> list[Layer]:
     return [
         Layer("sources", (), source_checks),
-        Layer("staging", (), staging_checks),
+        Layer("staging", (), staging_checks, views=(
+            "stg_customers", "stg_orders", "stg_line_items", "stg_parts", "stg_suppliers", "stg_part_suppliers", "stg_nations", "stg_regions")),
         Layer("marts", ("order_items", "part_suppliers", "dim_customers", "dim_suppliers",
                         "dim_parts", "fct_order_items", "fct_orders"),
               lambda wh: mart_checks(wh)[:10]),
-        Layer("reports", ("monthly_gross_revenue", "customer_tier"),
+        Layer("reports", ("monthly_gross_revenue", "customer_tier", "monthly_revenue_growth", "gross_revenue",
+                          "revenue_by_market_segment", "customer_orders", "agg_suppliers", "ship_modes_static_pivot"),
               lambda wh: mart_checks(wh)[10:]),
     ]
 
@@ -120,8 +123,12 @@ def run_nightly(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime,
             continue
         for m in layer.models:
             step += 1
-            wh.publish(m)
+            wh.publish(m, sort_by=["order_date"] if m.startswith("fct_") else None)
             log.append((step, layer.name, m, "model", None, None, "built", None))
+        for view in layer.views:
+            step += 1
+            wh.show(view)
+            log.append((step, layer.name, view, "view", None, None, "built", None))
         declared = layer.checks(wh)
         strict = {c.name for c in declared if c.severity == "error" and c.name in known and c.name not in ANY_SHARE}
         checks = _downgrade(declared, known)

@@ -204,6 +204,7 @@ def source_freshness(spark: SparkSession, source_dir: str,
 def segment_revenue_equality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the flagship segment report and the saved metric query that the other lacks."""
     wh = warehouse(spark, source_dir)
+    wh.publish("fct_orders")  # both sides read the written fact
     flagship = reports.revenue_by_market_segment(wh["fct_orders"], wh["dim_customers"])
     saved = saved_query_segment(wh)
 

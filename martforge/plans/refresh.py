@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import quality as q
@@ -13,16 +13,15 @@ from martforge.plans.builds import warehouse
 from martforge.plans.quality_jobs import LINE_STATUSES, source_checks
 from martforge.plans.warehouse import Warehouse
 
-#: The sales reports, how each is built, and the columns whose sum is its control total.
+#: The sales reports and the columns whose sum is the control total of each.
 SALES_REPORTS = {
-    "gross_revenue": (lambda wh: reports.gross_revenue(wh["fct_order_items"]), ["gross_revenues"]),
-    "monthly_gross_revenue": (lambda wh: reports.monthly_gross_revenue(wh["fct_order_items"]), ["gross_revenue"]),
-    "monthly_revenue_growth": (lambda wh: reports.monthly_revenue_growth(wh["monthly_gross_revenue"]), ["gross_revenue"]),
-    "revenue_by_market_segment": (lambda wh: reports.revenue_by_market_segment(wh["fct_orders"], wh["dim_customers"]), ["revenue"]),
-    "customer_orders": (lambda wh: reports.customer_orders(wh["fct_orders"], wh["dim_customers"]), ["total_gross_sales"]),
-    "agg_suppliers": (lambda wh: reports.agg_suppliers(wh["dim_suppliers"]), ["total_account_balance"]),
-    "ship_modes_static_pivot": (lambda wh: reports.ship_modes_static_pivot(wh["fct_order_items"]),
-                                [reports.pivot_column_name(mode) for mode in reports.SHIP_MODES]),
+    "gross_revenue": ["gross_revenues"],
+    "monthly_gross_revenue": ["gross_revenue"],
+    "monthly_revenue_growth": ["gross_revenue"],
+    "revenue_by_market_segment": ["revenue"],
+    "customer_orders": ["total_gross_sales"],
+    "agg_suppliers": ["total_account_balance"],
+    "ship_modes_static_pivot": [reports.pivot_column_name(mode) for mode in reports.SHIP_MODES],
 }
 
 
@@ -39,9 +38,9 @@ def sales_reports_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse(spark, source_dir)
     write_report_inputs(wh)
     totals = []
-    for name, (build, summed) in SALES_REPORTS.items():
-        written = wh.publish(name, build(wh))
-        total = reduce(lambda a, b: a + b, (F.coalesce(F.col(c), F.lit(0)) for c in summed)) if len(summed) > 1 else F.col(summed[0])
+    for name, summed in SALES_REPORTS.items():
+        written = wh.publish(name)
+        total = reduce(Column.__add__, map(F.col, summed))
         totals.append(written.agg(F.count("*").alias("row_count"), F.sum(total).cast("decimal(38,5)").alias("control_total")).select(
             F.lit(name).alias("report_name"), "row_count", "control_total"))
     return reduce(DataFrame.unionByName, totals)

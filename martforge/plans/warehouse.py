@@ -51,6 +51,12 @@ class Warehouse:
             "fct_orders": lambda: marts.fct_orders(self["stg_orders"], self["stg_line_items"]),
             "monthly_gross_revenue": lambda: reports.monthly_gross_revenue(
                 self["fct_order_items"]),
+            "monthly_revenue_growth": lambda: reports.monthly_revenue_growth(self["monthly_gross_revenue"]),
+            "gross_revenue": lambda: reports.gross_revenue(self["fct_order_items"]),
+            "ship_modes_static_pivot": lambda: reports.ship_modes_static_pivot(self["fct_order_items"]),
+            "revenue_by_market_segment": lambda: reports.revenue_by_market_segment(self["fct_orders"], self["dim_customers"]),
+            "customer_orders": lambda: reports.customer_orders(self["fct_orders"], self["dim_customers"]),
+            "agg_suppliers": lambda: reports.agg_suppliers(self["dim_suppliers"]),
             "customer_tier": lambda: reports.customer_tier(
                 self["stg_customers"], self["stg_orders"]),
         }
@@ -78,6 +84,11 @@ class Warehouse:
         view._models["stg_orders"] = self["stg_orders"].filter(order_condition)
         return view
 
+    def show(self, name: str) -> DataFrame:
+        """Publish a model as a view of the session, so that SQL can read it by name."""
+        self[name].createOrReplaceTempView(name)
+        return self[name]
+
     def publish(self, name: str, df: DataFrame | None = None,
                 sort_by: list[str] | None = None) -> DataFrame:
         """Write a model (or ``df`` under its name) to the catalog, replacing its table, and use the written table."""

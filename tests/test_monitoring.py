@@ -194,7 +194,7 @@ def test_sales_reports_come_from_written_facts(spark, scale):
     source = data_dir(scale)
     found = {r["report_name"]: r for r in rows(refresh.sales_reports_refresh(spark, source))}
     assert found.keys() == refresh.SALES_REPORTS.keys()
-    for name, (_, summed) in refresh.SALES_REPORTS.items():
+    for name, summed in refresh.SALES_REPORTS.items():
         report = rows(getattr(builds, name)(spark, source))
         values = [r[c] for r in report for c in summed if r[c] is not None]
         assert (found[name]["row_count"], found[name]["control_total"]) == (len(report), sum(values) if values else None)
@@ -205,8 +205,8 @@ def test_no_sales_report_reads_a_raw_table_and_facts_are_in_date_order(spark):
     wh = builds.warehouse(spark, data_dir("sf0.001"))
     refresh.write_report_inputs(wh)
     wh.publish("monthly_gross_revenue")
-    for build, _ in refresh.SALES_REPORTS.values():
-        assert all(wh.store.root in path for path in build(wh).inputFiles())
+    for name in refresh.SALES_REPORTS:
+        assert all(wh.store.root in path for path in wh[name].inputFiles())
     spans = []
     for path in wh["fct_orders"].inputFiles():
         days = [r.order_date for r in spark.read.parquet(path).select("order_date").collect()]
