@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.common import checkpointed, parts, stored, text_bytes
@@ -143,7 +143,9 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     placed = stored(lines.select("id", "line_no", "key"), "lines")
     pieces = parts(text_bytes(docs, text_col), BYTES_PER_PART)
     texts = stored(lines.select("key", "line").repartition(pieces, "key").dropDuplicates(["key"]), "texts")
-    members = stored(texts.select("key", F.explode(_bands(_shingles(F.col("line")))).alias("band")), "bands")
+    in_band = Window.partitionBy("band")
+    members = stored(texts.select("key", F.explode(_bands(_shingles(F.col("line")))).alias("band"))
+                     .select("key", "band", F.count("*").over(in_band).alias("lines")).where("lines > 1").select("key", "band"), "bands")
     links = _links(members, texts, similarity)
     if links is None:
         links = members.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
