@@ -21,6 +21,15 @@ def grams(text: bytes, order: int) -> np.ndarray:
     return packed
 
 
+def shorter(packed: np.ndarray, seen: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Packed bytes with only so many bytes of context as ``orders`` says, and how often each was seen."""
+    counts = []
+    for order in orders:
+        keys, place = np.unique(packed & np.uint64((1 << (8 * (order + 1))) - 1), return_inverse=True)
+        counts.append((keys, np.bincount(place, seen, len(keys))))
+    return counts
+
+
 class Lookup:
     """An open-addressing table from packed bytes to a row number, searched for whole arrays."""
 
@@ -61,45 +70,38 @@ class Trie:
     was seen. A byte is looked for after the longest context in the trie. If it isn't
     there, the model escapes to the context that is one byte shorter, where the bytes
     seen in the longer one are excluded; what no context holds is uniform. The weight of
-    an escape is ``DISCOUNT`` for each different byte seen, taken from its count, plus the
-    count of bytes that were left out of the trie.
+    an escape is ``DISCOUNT`` for each different byte seen, taken from its count. Of each
+    context all bytes have to be there, and after them the same bytes in shorter contexts.
     """
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.order = len(counts) - 1
         self.symbols, self.contexts, self.count_logs, self.first_logs = [], [], [], []
         self.escape, self.parent_total, self.parent_escape = [], [], []
-        below_counts = below_lookup = below_totals = below_kinds = below_held = None
+        below_counts = below_lookup = below_totals = below_kinds = None
         for order, (keys, seen) in enumerate(counts):
             sort = np.argsort(keys)
             keys, seen = keys[sort], seen[sort].astype(np.float64)
             context, owner, kinds = np.unique(keys >> np.uint64(8), return_inverse=True, return_counts=True)
-            held = np.bincount(owner, seen, len(context))
-            total = held.copy()
-            shorter = np.uint64((1 << (8 * order)) - 1)
+            total = np.bincount(owner, seen, len(context))
             if order:
-                row = below_lookup.find(context)
-                inside = (row >= 0) & ((context & np.uint64(255)) != END)
-                total[inside] = np.maximum(held[inside], below_counts[row[inside]])
                 # the same bytes after the context that is one byte shorter: excluded there after an escape
-                same = below_lookup.find(keys & shorter)
-                out = np.bincount(owner, below_counts[same], len(context))
-                parent = self.contexts[-1].find((context & (shorter >> np.uint64(8))))
-                left = below_totals[parent] - out
-                free = below_totals[parent] - below_held[parent] + DISCOUNT * (below_kinds[parent] - kinds)
-                left, free = (np.where(left > 0.25, x, 1) for x in (left, free))
+                same = below_lookup.find(keys & np.uint64((1 << (8 * order)) - 1))
+                parent = self.contexts[-1].find(context & np.uint64((1 << (8 * (order - 1))) - 1))
+                left = below_totals[parent] - np.bincount(owner, below_counts[same], len(context))
+                free = DISCOUNT * (below_kinds[parent] - kinds)
+                left, free = (np.where(left > 0, x, 1) for x in (left, free))
                 self.parent_total.append(np.log10(left))
-                self.parent_escape.append(np.log10(np.maximum(free, 1e-6) / left))
+                self.parent_escape.append(np.log10(free / left))
             else:
                 self.parent_total.append(None)
                 self.parent_escape.append(None)
             self.symbols.append(Lookup(keys))
             self.contexts.append(Lookup(context))
             self.count_logs.append(np.log10(seen - DISCOUNT))
-            self.first_logs.append(np.append(np.log10(seen - DISCOUNT) - np.log10(total)[owner], 0).astype(np.float32))
-            self.escape.append(np.log10((total - held + DISCOUNT * kinds) / total))
-            below_counts, below_lookup = seen, self.symbols[-1]
-            below_totals, below_kinds, below_held = total, kinds.astype(np.float64), held
+            self.first_logs.append(np.append(self.count_logs[-1] - np.log10(total)[owner], 0))
+            self.escape.append(np.log10(DISCOUNT * kinds / total))
+            below_counts, below_lookup, below_totals, below_kinds = seen, self.symbols[-1], total, kinds
         self.unseen = -np.log10(max(1, 256 - len(counts[0][0])))
 
     def log10(self, packed: np.ndarray) -> np.ndarray:

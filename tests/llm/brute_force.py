@@ -109,6 +109,30 @@ def base_scores(docs: dict[int, str | None], training: set[int]) -> dict[int, tu
             for doc, words in tokens.items()}
 
 
+def context_scores(docs: dict[int, str | None], training: set[int], order: int = 5) -> dict[int, float]:
+    """Prediction by partial matching, byte by byte, from the counts of every context."""
+    texts = {doc: b"\n" * order + " ".join(space_words(lower(text or ""))).encode() + b"\n" for doc, text in docs.items()}
+    seen: dict[bytes, dict[int, int]] = {}
+    for doc in training:
+        for at in range(order, len(texts[doc])):
+            for size in range(order + 1):
+                after = seen.setdefault(texts[doc][at - size:at], {})
+                after[texts[doc][at]] = after.get(texts[doc][at], 0) + 1
+
+    def log(text: bytes, at: int) -> float:
+        result, excluded = 0.0, set()
+        for size in range(order, -1, -1):
+            left = {byte: n for byte, n in seen.get(text[at - size:at], {}).items() if byte not in excluded}
+            if text[at] in left:
+                return result + log10((left[text[at]] - 0.5) / sum(left.values()))
+            if left:
+                result += log10(0.5 * len(left) / sum(left.values()))
+            excluded |= left.keys()
+        return result - log10(256 - len(excluded))
+
+    return {doc: sum(log(text, at) for at in range(order, len(text))) for doc, text in texts.items()}
+
+
 def phrase_places(text: str | None, phrases: dict[str, str]) -> list[tuple[int, str]]:
     words = plain_words(text)
     return sorted((k, label) for phrase, label in phrases.items() for k in range(len(words))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.llm import (
-    components, decontaminate, exact_dedup, language_model, licenses, line_dedup, packing, quality, simhash,
+    components, decontaminate, exact_dedup, language_model, licenses, line_dedup, packing, ppm, quality, simhash,
     substring_dedup, token_output, tokens,
 )
 
@@ -126,16 +126,35 @@ def test_decontaminated_cuts_passages_and_leaves_clean_texts(spark, docs):
         1: "Before it, all is well here and there. ! After it too.", 3: "clean  text", 4: None}
 
 
-def test_language_scores_have_exact_base_and_sum_to_one(spark, docs):
+@pytest.mark.parametrize("share", [2.0**-20, 0.01, 1.0])
+def test_language_scores_match_plain_counting_whatever_is_at_hand(docs, monkeypatch, share):
+    monkeypatch.setattr(language_model, "PACKED_PER_PART", 3000)
     training = {k for k in TEXTS if k % 3}
-    model = language_model.train(docs.where("doc_id % 3 != 0"))
-    expected = plain.base_scores(TEXTS, training)
-    for row in language_model.score(docs, model).collect():
+    model = language_model.train(docs.where("doc_id % 3 != 0"), share=share)
+    expected, scores = plain.base_scores(TEXTS, training), plain.context_scores(TEXTS, training)
+    found = language_model.score(docs, model).collect()
+    assert len(found) == len(TEXTS)
+    for row in found:
         assert (row.n_tokens, row.n_known) == expected[row.doc_id][:2]
         assert row.base_score == pytest.approx(expected[row.doc_id][2])
-        assert row.score < 0
-    context = np.uint64(int.from_bytes(b"alpha\0", "big"))
-    assert (10 ** model.trie.log10(context | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-3)
+        assert row.score == pytest.approx(scores[row.doc_id])
+
+
+def test_bytes_after_a_context_sum_to_one():
+    packed = ppm.grams(" ".join(t or "" for t in TEXTS.values()).encode(), 5)
+    trie = ppm.Trie(ppm.shorter(packed, np.ones(len(packed)), range(6)))
+    for context in (b"alpha", b" beta", b"zzzzz", b"xyeta"):
+        after = np.uint64(int.from_bytes(context + b"\0", "big")) | np.arange(256, dtype=np.uint64)
+        assert (10 ** trie.log10(after)).sum() == pytest.approx(1)
+
+
+def test_language_model_grows_with_the_corpus_and_knows_what_it_saw_once(spark):
+    rng = random.Random(3)
+    texts = [(k, "".join(rng.choice("abcdefghijklmnop ") for _ in range(2000))) for k in range(40)]
+    small, large = (language_model.train(spark.createDataFrame(texts[:n], "doc_id int, text string")) for n in (10, 40))
+    assert large.contexts.count() > 3 * small.contexts.count()
+    once = spark.createDataFrame([texts[30]], "doc_id int, text string")
+    assert language_model.score(once, large).first().score > 0.5 * language_model.score(once, small).first().score
 
 
 def test_packing_is_gapless_and_cuts_only_long_documents(docs):
