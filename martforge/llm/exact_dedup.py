@@ -14,6 +14,11 @@ from martforge.llm.common import columns, map_arrow, parts, stored, text_bytes,
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
+def _rank(chars: int, doc: object) -> tuple:
+    """Of equal texts the one with the smallest rank stays; a row without an id comes last."""
+    return -chars, doc is None, doc
+
+
 class ContentTable:
     """An open-addressing table of contents: a hit means that all bytes are equal.
 
@@ -70,7 +75,7 @@ class ContentTable:
                 "digest": self.digests[at:at + 1000],
                 "content": self.contents[at:at + 1000] if with_content else [None] * len(best),
                 "chars": [-rank[0] for rank in best],
-                "keep_id": [rank[1] for rank in best],
+                "keep_id": [rank[-1] for rank in best],
                 "copies": self.copies[at:at + 1000],
             }
 
@@ -98,17 +103,17 @@ def content_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             lengths = batch["chars"].to_pylist()
             for (digest, content), chars, doc in zip(_normalised(batch["text"]), lengths, batch["id"].to_pylist()):
-                if not table.add(digest, content, (-chars, doc), 1, table_bytes // 2):
+                if not table.add(digest, content, _rank(chars, doc), 1, table_bytes // 2):
                     yield from table.rows(True)
                     table.clear()
-                    table.add(digest, content, (-chars, doc), 1, table_bytes // 2)
+                    table.add(digest, content, _rank(chars, doc), 1, table_bytes // 2)
         yield from table.rows(True)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         table = ContentTable()
         for batch in batches:
             spilled = [row for row in batch.to_pylist()
-                       if not table.add(row["digest"], row["content"], (-row["chars"], row["keep_id"]),
+                       if not table.add(row["digest"], row["content"], _rank(row["chars"], row["keep_id"]),
                                         row["copies"], table_bytes)]
             if spilled:
                 yield {name: [row[name] for row in spilled] for name in spilled[0]}
@@ -136,8 +141,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal when they are identical without ASCII white space; a null text is an
     empty one. Of equal texts the longest original stays, then the one with the smallest
     id. Returns the id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the
-    text without white space). Rows that repeat an id each count and share its fate. An
-    empty table gives an empty result.
+    text without white space). Rows that repeat an id each count and share its fate, and
+    so do rows without an id, which stay only where no equal text of that length has one.
+    An empty table gives an empty result.
     """
     id_type = docs.schema[id_col].dataType
 
@@ -149,7 +155,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = content_classes(docs, id_col, text_col, table_bytes)
     return members.join(classes, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
