@@ -16,28 +16,48 @@ SYMBOLS = re.compile(r"[^\w\s]+")
 WORD = re.compile(r"\w+")
 
 
-def signs(text: str) -> set[str]:
+#: Words or characters of usual text that are added to each document before its shares are taken.
+USUAL_LENGTH = 200
+
+
+def form(text: str, words: list[str], symbols: list[str]) -> dict[str, tuple[int, int]]:
+    """Runs of symbols and upper-case letters, of all characters; repeated neighbours and different words, of all words."""
+    size, count = len(text), len(words)
+    return {"symbols": (len(symbols), size), "upper": (sum(map(str.isupper, text)), size),
+            "repeats": (sum(map(str.__eq__, words, words[1:])), count), "different": (len(set(words)), count)}
+
+
+def signs(text: str, usual: dict[str, float]) -> set[str]:
     """What a document says about itself: its words and their stems, its runs of symbols, and how the whole text is made.
 
-    The last are coarse steps of the shares of symbols, upper case, repeated neighbours
-    and different words, marked by a leading blank.
+    The last are coarse steps of the shares in ``form``, marked by a leading blank. The
+    shorter a text, the closer they are to the ``usual`` ones.
     """
     words, symbols = WORD.findall(text.lower()), SYMBOLS.findall(text)
     found = set(words)
     stems = {word[:size] + "-" for word in found for size in (4, 5) if len(word) > size}
-    size, count = len(text), len(words)
-    if count < 40:  # too short for shares
-        return found.union(stems, symbols)
-    shares = {"symbols": len(symbols) / size, "upper": sum(map(str.isupper, text)) / size,
-              "repeats": sum(map(str.__eq__, words, words[1:])) / count, "different": len(found) / count}
-    signs_of_form = (f" {name} {round(10 * share)}" for name, share in shares.items())
-    return found.union(stems, symbols, signs_of_form)
+    shares = {name: (part + USUAL_LENGTH * usual[name]) / (whole + USUAL_LENGTH)
+              for name, (part, whole) in form(text, words, symbols).items()}
+    return found.union(stems, symbols, (f" {name} {round(10 * share)}" for name, share in shares.items()))
+
+
+def usual_form(texts: DataFrame) -> dict[str, float]:
+    """The mean shares of the texts that aren't empty; 0 without any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                shares = form(text, WORD.findall(text.lower()), SYMBOLS.findall(text))
+                yield {name: [part / whole if whole else None] for name, (part, whole) in shares.items()}
+
+    names = list(form("", [], []))
+    means = map_arrow(texts.select("text"), columns(**dict.fromkeys(names, "double")), run).agg(*map(F.avg, names)).first()
+    return {name: mean or 0.0 for name, mean in zip(names, means)}
 
 
 def evidence_weights(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      good_col: str = "good", max_labelled: int = 20_000, certainty: float = 4.0,
-                     least_odds: float = 3.0) -> dict[str, float]:
-    """Log odds (bad against good) of the signs that labelled documents prove.
+                     least_odds: float = 3.0) -> tuple[dict[str, float], dict[str, float]]:
+    """Log odds (bad against good) of the signs that labelled documents prove, and the usual form of these documents.
 
     Only strong signs count: at least ``least_odds``, and ``certainty`` standard errors
     away from none. Fitted on at most ``max_labelled`` rows of ``labels``, those with the
@@ -51,22 +71,23 @@ def evidence_weights(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
         for batch in batches:
             for text, good in zip(batch["text"].to_pylist(), batch["good"].to_pylist()):
-                seen[good].update(signs(text))
+                seen[good].update(signs(text, usual))
                 seen[good][""] += 1
         names = list(seen[True].keys() | seen[False].keys())
         yield {"sign": names, "good": [seen[True][s] for s in names], "bad": [seen[False][s] for s in names]}
 
     labelled = texts_of(docs, id_col, text_col).join(F.broadcast(sample), "id")
+    usual = usual_form(labelled)
     counts = checkpointed(map_arrow(labelled, columns(sign="string", good="bigint", bad="bigint"), run)
                           .groupBy("sign").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
     total = counts.where("sign = ''").first()
     if not total or not total.good or not total.bad:
-        return {}
+        return {}, usual
     good, bad = F.col("good") + 0.5, F.col("bad") + 0.5
     odds = F.log(bad / (total.bad + 1)) - F.log(good / (total.good + 1))
     strong = F.abs("odds") > F.greatest(certainty * F.sqrt(1 / good + 1 / bad), F.lit(least_odds))
     rows = counts.where("sign != ''").withColumn("odds", odds).where(strong).select("sign", "odds").collect()
-    return {row.sign: row.odds for row in rows}
+    return {row.sign: row.odds for row in rows}, usual
 
 
 def _shrunk(sites: DataFrame, parent: Column, rate: str) -> DataFrame:
@@ -100,14 +121,14 @@ def classified(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     ``reject_above``). A null or empty text has no signs; null hosts and paths are sites
     of their own. Rows that repeat an id are each classified.
     """
-    weights = evidence_weights(docs, labels, id_col, text_col, good_col, max_labelled)
+    weights, usual = evidence_weights(docs, labels, id_col, text_col, good_col, max_labelled)
     share = labels.agg(F.avg((~F.col(good_col)).cast("double"))).first()[0] or 0.0
     prior = min(max(share, 0.001), 0.999)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             yield {"id": batch["id"], "host": batch["host"], "path": batch["path"], "evidence": [
-                float(sum(weights[s] for s in weights.keys() & signs(text))) for text in batch["text"].to_pylist()]}
+                float(sum(weights[s] for s in weights.keys() & signs(text, usual))) for text in batch["text"].to_pylist()]}
 
     texts = docs.select(F.col(id_col).alias("id"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (
         (host_col, "host"), (path_col, "path"), (text_col, "text"))))

@@ -61,6 +61,13 @@ def test_exact_duplicates_match_plain_comparison_even_when_buckets_spill(docs, t
     assert rows(exact_dedup.exact_duplicates(docs, table_bytes=table_bytes)) == plain.exact_duplicates(TEXTS)
 
 
+def test_exact_duplicates_without_an_id_yield_to_those_with_one(spark):
+    table = spark.createDataFrame([(None, "a b"), (7, "b a"), (5, "a b"), (None, "x"), (None, "x")], "doc_id bigint, text string")
+    found = [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(table).collect()]
+    assert sorted(found, key=str) == sorted(
+        [(None, 5, 2, False), (5, 5, 2, True), (7, 7, 1, True), (None, None, 2, True), (None, None, 2, True)], key=str)
+
+
 def test_without_exact_duplicates_keeps_all_columns(docs):
     kept = exact_dedup.without_exact_duplicates(docs)
     assert kept.columns == docs.columns
@@ -253,7 +260,9 @@ def test_licence_places_match_plain_phrases(spark):
 
 
 def test_share_of_upper_case_is_that_of_the_whole_text():
-    assert " upper 1" in quality.signs("Abcdef " * 50)
+    usual = {"symbols": 0.0, "upper": 0.0, "repeats": 0.0, "different": 0.8}
+    assert " upper 1" in quality.signs("Abcdef " * 500, usual)
+    assert {" upper 0", " different 8"} <= quality.signs("A b", usual) & quality.signs("", usual)
 
 
 def test_classifier_rejects_held_out_bad_documents(spark):
