@@ -48,9 +48,10 @@ def _bands(ring: Column) -> Column:
     the next start has the band of that one.
     """
     def bands(ring: Column) -> Column:
-        return _let(F.transform(ring, lambda h: F.shiftright(h, 64 - START_BITS)), lambda starts: F.transform(
-            F.array_distinct(starts), lambda start: F.xxhash64(
-                F.slice(F.concat(ring, F.slice(ring, 1, BAND - 1)), F.array_position(starts, start).cast("int"), BAND))))
+        closed = F.concat(ring, F.slice(ring, 1, BAND - 1)).alias("ring")
+        starts = F.transform(ring, lambda h: F.shiftright(h, 64 - START_BITS)).alias("starts")
+        return _let(F.struct(closed, starts), lambda both: F.transform(F.array_distinct(both["starts"]), lambda start: F.xxhash64(
+            F.slice(both["ring"], F.array_position(both["starts"], start).cast("int"), BAND))))
 
     return F.array_distinct(_let(ring, bands))
 
