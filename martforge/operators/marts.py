@@ -43,6 +43,9 @@ ORDER_ITEM_FACT_COLUMNS = (
     "item_tax_amount", "net_item_sales_amount",
 )
 
+#: What the amounts and the return count of an order are computed from.
+PRICED_COLUMNS = ("order_key", "extended_price", "quantity", "discount_percentage", "tax_rate", "return_flag")
+
 ORDER_FACT_MEASURES = (
     "gross_item_sales_amount", "item_discount_amount", "item_tax_amount", "net_item_sales_amount",
 )

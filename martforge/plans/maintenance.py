@@ -135,11 +135,31 @@ def orders_snapshot_as_of(spark: SparkSession, source_dir: str,
 
 
 # -- day batches of the order fact ----------------------------------------------------------
+def lines_by_order_day(store: Tables, name: str, orders: DataFrame, line_items: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Lines of the orders placed in ``[start, end)``, written in partitions of the order's day; returns the table.
+
+    Lines carry no time of their own, so a batch that starts from all lines has to shuffle them all to find
+    those of its orders. From this table it reads the days of its window only.
+    """
+    placed = orders.where(inc.in_day_window("order_time", start, end)).select(
+        "order_key", F.to_date("order_time").alias(BATCH_COLUMN)).distinct()
+    lines = line_items.select(*marts.PRICED_COLUMNS).join(placed, "order_key").hint("rebalance", BATCH_COLUMN)
+    store.write_window(name, lines, BATCH_COLUMN, start, end)
+    return store.read(name)
+
+
 def microbatch_builder(orders: DataFrame, line_items: DataFrame, masked_date: dt.date | None):
-    """Build function of the order-fact day batches: orders in the window, their lines, priced."""
+    """Build function of the order-fact day batches: orders in the window, their lines, priced.
+
+    ``line_items`` are all staged lines, or a table of ``lines_by_order_day``.
+    """
     def build(start: dt.date, end: dt.date) -> DataFrame:
         window_orders = orders.filter(inc.in_day_window("order_time", start, end))
-        lines = line_items.join(window_orders.select("order_key"), "order_key", "left_semi")
+        lines, placed = line_items, window_orders.select("order_key")
+        if BATCH_COLUMN in line_items.columns:
+            lines = lines.where((F.col(BATCH_COLUMN) >= F.lit(start)) & (F.col(BATCH_COLUMN) < F.lit(end)))
+            placed = marts.distinct_orders(window_orders).select("order_key", F.to_date("order_time").alias(BATCH_COLUMN))
+        lines = lines.join(placed, placed.columns, "left_semi")
         return (marts.fct_orders_microbatch(window_orders, lines, masked_date)
                 .withColumn(BATCH_COLUMN, F.to_date("order_time")))
     return build

@@ -41,6 +41,24 @@ def test_daily_batches_equal_one_backfill(spark, scratch_dir):
     assert one == daily and len(one) > 0
 
 
+def test_batches_read_only_the_lines_of_their_days(spark, scratch_dir):
+    placed = [(1, dt.datetime(2025, 6, 1, 9)), (2, dt.datetime(2025, 6, 2, 9)), (2, dt.datetime(2025, 6, 2, 9)), (3, dt.datetime(2025, 6, 3, 9))]
+    orders = spark.createDataFrame(placed, "order_key bigint, order_time timestamp_ntz").withColumns({
+        "order_date": F.to_date("order_time"), **{c: F.lit(1) for c in ("customer_key", "ship_priority")},
+        **{c: F.lit("x") for c in ("status_code", "priority_code", "clerk_name")}})
+    amounts = {c: F.lit(v).cast("decimal(12,2)") for c, v in (("quantity", 2), ("extended_price", 10), ("discount_percentage", 0), ("tax_rate", 0))}
+    lines = spark.createDataFrame([(1,), (2,), (2,), (3,), (9,)], "order_key bigint").withColumns({**amounts, "return_flag": F.lit("returned")})
+    store = Tables(spark, scratch_dir)
+    first, end = dt.date(2025, 6, 1), dt.date(2025, 6, 4)
+    by_day = maintenance.lines_by_order_day(store, "lines", orders, lines, first, end)
+    window = (dt.date(2025, 6, 2), dt.date(2025, 6, 3))
+    got = maintenance.microbatch_builder(orders, by_day, None)(*window)
+    assert {f.rsplit("/", 2)[1] for f in got.inputFiles()} == {"batch_day=2025-06-02"}
+    want = maintenance.microbatch_builder(orders, lines, None)(*window)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    assert [(r.order_key, r.return_count, r.gross_item_sales_amount) for r in got.collect()] == [(2, 2, Decimal(20))]
+
+
 def test_saved_query_equals_flagship_when_keys_are_unique_and_customers_exist(spark):
     facts = spark.createDataFrame([
         (1, 10, "F", Decimal("100.000")), (2, 10, "F", Decimal("50.500")),
