@@ -79,14 +79,19 @@ def price_lines(line_items: DataFrame) -> DataFrame:
     )
 
 
+def _with_amounts(items: DataFrame) -> DataFrame:
+    """Joined lines with their key and money chain, which joins needn't carry: both follow from the line's own columns."""
+    return price_lines(items).withColumn("order_item_key", surrogate_key("order_key", "line_number"))
+
+
 def order_items(orders: DataFrame, line_items: DataFrame) -> DataFrame:
     """Each staged line joined to its order (lines without an order drop out), priced."""
     o = distinct_orders(orders).select(
         "order_key", "customer_key", "order_date",
         F.col("status_code").alias("order_status_code"),
     )
-    lines = price_lines(line_items).withColumnRenamed("status_code", "order_item_status_code")
-    return lines.join(o, "order_key", "inner").select(*ORDER_ITEM_COLUMNS)
+    lines = line_items.withColumnRenamed("status_code", "order_item_status_code")
+    return _with_amounts(lines.join(o, "order_key", "inner")).select(*ORDER_ITEM_COLUMNS)
 
 
 def distinct_part_suppliers(part_suppliers: DataFrame) -> DataFrame:
@@ -154,7 +159,7 @@ def fct_order_items(order_items_: DataFrame, part_suppliers_: DataFrame) -> Data
     offers = part_suppliers_.select(
         "part_key", "supplier_key", F.col("cost").alias("supplier_cost"), "nation_key")
     return (
-        order_items_.join(offers, ["part_key", "supplier_key"], "inner")
+        _with_amounts(order_items_.join(offers, ["part_key", "supplier_key"], "inner"))
         .withColumn("order_item_count", F.lit(1).cast("int"))
         .select(*ORDER_ITEM_FACT_COLUMNS)
     )

@@ -91,6 +91,13 @@ def test_plans_push_filters_prune_columns_and_stay_in_the_jvm(spark):
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_joins_of_the_line_fact_carry_no_derived_columns(spark):
+    fact = builds.warehouse(spark, data_dir("sf0.001"))["fct_order_items"]
+    derived, joined = fact._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)
+    assert "md5(" in derived and "md5(" not in joined
+    assert "decimal(16,3)" in derived and "decimal(16,3)" not in joined
+
+
 def test_dynamic_pivot_keeps_case_variants_apart(spark):
     from pyspark.sql import functions as F
     from martforge.operators import reports
