@@ -61,8 +61,9 @@ class Tables:
 
     def _write_files(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        writer = df.write.partitionBy(partition_by) if partition_by else df.write
-        writer.parquet(folder)
+        # Hashed keys are hexadecimal text, which zstd halves and Spark's default codec leaves as it is.
+        writer = df.write.option("compression", "zstd")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)
         return folder
 
     def _create(self, name: str, schema: T.StructType, partition_by: list[str], folder: str | None = None) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -222,6 +223,12 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, scratch_dir):
     assert sorted(r.name for r in Tables(spark, scratch_dir).read("t").collect()) == ["3", "4", "x"]
 
 
+def test_written_tables_pack_hashed_keys(spark, scratch_dir):
+    keys = spark.range(0, 20000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("key"))
+    [file] = Tables(spark, scratch_dir).write("t", keys).inputFiles()
+    assert os.path.getsize(file.removeprefix("file:")) < 20000 * 24   # 32 hexadecimal digits hold 16 bytes
+
+
 def test_next_in_key_spreads_a_hot_key_over_partitions(spark):
     rng = random.Random(1)
     rows = [(0, ts(0, minute=m)) for m in range(0, 3000, 3)]          # one hot key
