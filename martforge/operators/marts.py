@@ -154,12 +154,19 @@ def dim_parts(parts: DataFrame) -> DataFrame:
                         "container", "retail_price")
 
 
-def fct_order_items(order_items_: DataFrame, part_suppliers_: DataFrame) -> DataFrame:
-    """Priced lines that match an offer, with the supplier's cost and nation."""
+def fct_order_items(order_items_: DataFrame, part_suppliers_: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+    """Priced lines that match an offer, with the supplier's cost and nation.
+
+    With ``sort_by`` the rows are split by range and sorted before they get their key and
+    amounts, so that shuffle carries the line's own columns only.
+    """
     offers = part_suppliers_.select(
         "part_key", "supplier_key", F.col("cost").alias("supplier_cost"), "nation_key")
+    items = order_items_.join(offers, ["part_key", "supplier_key"], "inner")
+    if sort_by:
+        items = items.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     return (
-        _with_amounts(order_items_.join(offers, ["part_key", "supplier_key"], "inner"))
+        _with_amounts(items)
         .withColumn("order_item_count", F.lit(1).cast("int"))
         .select(*ORDER_ITEM_FACT_COLUMNS)
     )

@@ -1,10 +1,11 @@
 """The gated nightly build of the whole warehouse.
 
 Layers run in order: sources, staging, marts, reports. Each layer first writes its
-tables (as new versions), then runs its declared checks as one summary job. A check
-whose status is ``error`` stops the build: later layers are neither built nor checked.
-The failing rows of every check run so far replace the central failure table and are
-appended to the failure history.
+tables (as new versions), then runs its declared checks: their failing rows are written
+once, and the summary and the failure log both read them. A check whose status is
+``error`` stops the build: later layers are neither built nor checked. The failing rows
+of every check run so far replace the central failure table and are appended to the
+failure history.
 
 Known defects of the delivered data would block every night, so the build downgrades
 named checks to ``warn``; each downgrade carries its reason and shows in the build log.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +114,7 @@ def run_nightly(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime,
     """Build, check and gate every layer; returns the build log."""
     known = KNOWN_DEFECTS if known_defects is None else known_defects
     log: list[tuple] = []
-    ran: list[q.Check] = []
+    found: list[DataFrame] = []
     blocked = False
     step = 0
     for layer in layers():
@@ -132,8 +134,9 @@ def run_nightly(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime,
         declared = layer.checks(wh)
         strict = {c.name for c in declared if c.severity == "error" and c.name in known and c.name not in ANY_SHARE}
         checks = _downgrade(declared, known)
-        ran += checks
-        summary = q.check_suite(checks).collect()
+        failures = wh.store.write(f"test_failures_{layer.name}", q.centralize_failures(spark, checks, run_ts))
+        found.append(failures)
+        summary = q.check_suite([dataclasses.replace(c, failures=failures.where(F.col("test_name") == c.name)) for c in checks]).collect()
         errors = []
         for row in summary:
             step += 1
@@ -152,7 +155,7 @@ def run_nightly(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime,
                         errors[0]))
         else:
             log.append((step, layer.name, "gate", "gate", None, 0, "passed", None))
-    central = wh.store.write("test_failures_central", q.centralize_failures(spark, ran, run_ts))
+    central = wh.store.write("test_failures_central", reduce(DataFrame.unionByName, found))
     wh.store.append("test_failures_history", q.history_rows(central))
     return spark.createDataFrame(log, LOG_SCHEMA)
 

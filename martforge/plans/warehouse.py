@@ -92,6 +92,8 @@ class Warehouse:
     def publish(self, name: str, df: DataFrame | None = None,
                 sort_by: list[str] | None = None) -> DataFrame:
         """Write a model (or ``df`` under its name) to the catalog, replacing its table, and use the written table."""
+        if name == "fct_order_items" and df is None and sort_by and name not in self._models:
+            df, sort_by = marts.fct_order_items(self["order_items"], self["part_suppliers"], sort_by), None
         written = self.store.write(name, self[name] if df is None else df, sort_by=sort_by)
         self._models[name] = written
         return written

@@ -9,7 +9,9 @@ from decimal import Decimal
 from conftest import data_dir
 from martforge.functions import calendars, sql_functions
 from martforge.plans import builds, metric_jobs
+from martforge.plans.warehouse import Warehouse
 from martforge.sources import files
+from martforge.sources.catalog import Tables
 
 HEADER = ",".join(n for n, _ in files.TRADING_BAR_COLUMNS)
 
@@ -98,6 +100,19 @@ def test_joins_of_the_line_fact_carry_no_derived_columns(spark):
     assert "decimal(16,3)" in derived and "decimal(16,3)" not in joined
 
 
+def test_splitting_the_line_fact_by_date_carries_no_derived_columns(spark, scratch_dir):
+    class Written(Tables):
+        def write(self, name, df, sort_by=None):
+            self.plan = (df.repartitionByRange(*sort_by) if sort_by else df)._jdf.queryExecution().optimizedPlan().toString()
+            return super().write(name, df, sort_by)
+
+    store = Written(spark, scratch_dir)
+    fact = Warehouse(spark, data_dir("sf0.001"), store).publish("fct_order_items", sort_by=["order_date"])
+    derived, split = store.plan.split("RepartitionByExpression", 1)
+    assert "md5(" in derived and "md5(" not in split
+    assert fact.count() == builds.warehouse(spark, data_dir("sf0.001"))["fct_order_items"].count() > 0
+
+
 def test_dynamic_pivot_keeps_case_variants_apart(spark):
     from pyspark.sql import functions as F
     from martforge.operators import reports
