@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.common import checkpointed, parts, stored, text_bytes
+from martforge.llm.common import checkpointed, stored
 from martforge.llm.components import connected_components
 
 #: UTF-16 units in a shingle; one starts at every position of a line.
@@ -18,8 +18,8 @@ BAND = 6
 #: Lines of each band that meet all others in the first round, and how that number grows.
 LEADERS = 4
 GROWTH = 4
-#: Text bytes for each part in which different lines are shingled.
-BYTES_PER_PART = 4 << 20
+#: Bits of the map that marks lines: 2**27 bits are 16 MB, however large the corpus.
+MAP_BITS = 27
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -27,11 +27,16 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _shingles(line: Column) -> Column:
-    """Hashes of the different character shingles of a line, in ascending order. A shorter line is one shingle."""
-    return F.sort_array(F.array_distinct(_let(F.encode(line, "UTF-16BE"), lambda units: F.transform(
+def _hashes(line: Column) -> Column:
+    """A hash of the character shingle at each position of a line. A shorter line is one shingle."""
+    return _let(F.encode(line, "UTF-16BE"), lambda units: F.transform(
         F.sequence(F.lit(1), F.greatest(F.octet_length(units) - (2 * SHINGLE - 1), F.lit(1)), F.lit(2)),
-        lambda at: F.xxhash64(F.substring(units, at, 2 * SHINGLE))))))
+        lambda at: F.xxhash64(F.substring(units, at, 2 * SHINGLE))))
+
+
+def _shingles(line: Column) -> Column:
+    """Hashes of the different character shingles of a line, in ascending order."""
+    return F.sort_array(F.array_distinct(_hashes(line)))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -40,6 +45,21 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("key", F.xxhash64("line"))
 
 
+def _with_mark(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """``lines`` with ``marked``: true where ``key`` is one of ``keys``, and for few others.
+
+    The keys travel as a bit map of a fixed size. Over very large corpora it fills up and
+    marks more of the others.
+    """
+    bit = F.pmod("key", F.lit(1 << MAP_BITS)) + 1
+    piece, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bits = keys.groupBy(piece.alias("piece")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return lines.join(F.broadcast(bits), piece == F.col("piece"), "left").select(
+        *lines.columns, F.coalesce(marked, F.lit(False)).alias("marked"))
+
+
 def _bands(ring: Column) -> Column:
     """The MinHash bands of a line: from each of 16 even starts on its ring of hashes, the next ``BAND`` shingles.
 
@@ -76,8 +96,10 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
                          F.least("joined", "apart").alias("low"), F.greatest("joined", "apart").alias("high")).distinct()
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("left")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("right")), "b"))
-    enough = _let(F.struct(_shingles(F.col("left")).alias("l"), _shingles(F.col("right")).alias("r")), lambda s: _let(
-        F.size(F.array_intersect(s["l"], s["r"])), lambda shared: shared >= similarity * (F.size(s["l"]) + F.size(s["r"]) - shared)))
+    # a generated row holds the hashes, so that they are computed once for both counts
+    both = both.select("a", "b", "low", "high", F.inline(F.array(F.struct(
+        _hashes(F.col("left")).alias("left"), _hashes(F.col("right")).alias("right")))))
+    enough = F.size(F.array_intersect("left", "right")) >= similarity * F.size(F.array_union("left", "right"))
     return checkpointed(both.where(enough).select("a", "b", "low", "high"))
 
 
@@ -142,11 +164,16 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     lines = _lines(docs, id_col, text_col)
     placed = stored(lines.select("id", "line_no", "key"), "lines")
-    pieces = parts(text_bytes(docs, text_col), BYTES_PER_PART)
-    texts = stored(lines.select("key", "line").repartition(pieces, "key").dropDuplicates(["key"]), "texts")
+    lines = lines.select("key", "line")
+    repeated = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    marked = _with_mark(lines, repeated)
+    # only lines that may have copies are moved to find them; most are read where they stand
+    different = marked.where(~F.col("marked")).unionByName(marked.where("marked").dropDuplicates(["key"]))
     in_band = Window.partitionBy("band")
-    members = stored(texts.select("key", F.explode(_bands(_shingles(F.col("line")))).alias("band"))
+    rings = different.select("key", F.explode(F.array(_shingles(F.col("line")))).alias("ring"))
+    members = stored(rings.select("key", F.explode(_bands(F.col("ring"))).alias("band"))
                      .select("key", "band", F.count("*").over(in_band).alias("lines")).where("lines > 1").select("key", "band"), "bands")
+    texts = stored(_with_mark(lines, members).where("marked").select("key", "line").dropDuplicates(["key"]), "texts")
     links = _links(members, texts, similarity)
     if links is None:
         links = members.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)

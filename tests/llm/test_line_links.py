@@ -8,7 +8,7 @@ import random
 import sys
 from itertools import combinations
 
-from martforge.llm import line_dedup
+from martforge.llm import common, line_dedup
 
 sys.path.insert(0, os.path.dirname(__file__))
 plain = importlib.import_module("brute_force")
@@ -47,3 +47,22 @@ def test_groups_join_nearly_all_alike_lines_and_no_others(spark):
     whole: dict = {}
     for number in numbers:
         assert whole.setdefault(group[number], component[number]) == component[number]
+
+
+def test_only_lines_that_may_be_alike_are_written(spark, monkeypatch):
+    """Made-up lines: 200 unlike ones, an edited copy of the first, and the last one three times."""
+    written = {}
+
+    def counted(df, label):
+        found = common.stored(df, label)
+        written[label] = found.count()
+        return found
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=150)).strip() for _ in range(200)]
+    lines += [f"{lines[0]} x", lines[-1], lines[-1]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(4)
+    keep = {row.doc_id: row.keep_id for row in line_dedup.line_groups(docs).collect()}
+    assert keep == {**{number: number for number in range(200)}, 200: 0, 201: 199, 202: 199}
+    assert written["lines"] == 203 and written["texts"] == 2
