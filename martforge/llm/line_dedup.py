@@ -17,7 +17,10 @@ START_BITS = 4
 BAND = 6
 #: Lines of each band that meet all others in the first round, and how that number grows.
 LEADERS = 4
-GROWTH = 4
+GROWTH = 16
+#: Words of 64 bits in the sketch of a line, and lines of one band that are compared in one piece.
+WORDS = 16
+PIECE = 4096
 #: Bits of the map that marks lines: 2**27 bits are 16 MB, however large the corpus.
 MAP_BITS = 27
 
@@ -76,9 +79,25 @@ def _bands(ring: Column) -> Column:
     return F.array_distinct(_let(ring, bands))
 
 
-def _second_ring(line: Column) -> Column:
-    """The shingles of a line in an order that is independent of the first one."""
-    return F.sort_array(F.transform(_shingles(line), lambda h: F.xxhash64(h)))
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``key``, ``size`` (number of different shingles) and ``odd``: bits that are 1 where an odd number of them falls.
+
+    The bits in which two sketches differ are never more than the shingles that only one of the lines has.
+    """
+    shingles = texts.select("key", F.explode(F.array_distinct(_hashes(F.col("line")))).alias("h"))
+    word, bit = F.pmod("h", F.lit(WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("h", 8), F.lit(64)).cast("int"))
+    return shingles.groupBy("key").agg(F.count("*").alias("size"), *(
+        F.bit_xor(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(WORDS))).select(
+        "key", "size", F.array(*(f"w{w}" for w in range(WORDS))).alias("odd"))
+
+
+def _may_be_alike(similarity: float) -> Column:
+    """Whether the sketches (``odd``, ``size`` and ``other_odd``, ``other_size``) leave it open that two lines are alike.
+
+    Alike lines differ in at most (1 - s) / (1 + s) of the sum of their shingles, so none of them is ruled out.
+    """
+    differ = sum((F.bit_count(F.col("odd")[w].bitwiseXOR(F.col("other_odd")[w])) for w in range(WORDS)), F.lit(0))
+    return differ <= (F.col("size") + F.col("other_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -112,40 +131,45 @@ def _links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     group; as long as it isn't, there are more leaders each time, in the end all lines. So
     no pair is left out, but few are compared where lines are alike.
 
-    Lines that still share a band after the first round are mostly unlike. They only go on
-    meeting where they agree in a band of a second, independent ring too. Groups are carried
-    from round to round: each round joins only the groups that its own links connect.
+    Lines that still share a band after the first round are mostly unlike. From then on their
+    sketches are compared first, which rules out most pairs and no alike ones. Very large
+    bands are compared in pieces. Groups are carried from round to round: each round joins
+    only the groups that its own links connect.
     """
     order = F.xxhash64("key", F.lit(1)).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
-
-    def in_turn(members: DataFrame) -> DataFrame:
-        sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-        return members.join(sizes, "band").select("band", "key", (order * F.col("n")).alias("turn"), "joined")
-
-    members = in_turn(members.withColumn("joined", F.col("key")))
-    links, leaders = None, LEADERS
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    pieces = F.ceil(F.col("n") / PIECE)
+    members = members.join(sizes, "band").select(
+        "band", "key", (order * F.col("n")).alias("turn"), F.col("key").alias("joined"), pieces.alias("pieces"))
+    links, leaders, sketch = None, LEADERS, []
     while True:
-        members = checkpointed(_shared(members))
+        members = _shared(members)
+        if links is not None and not sketch:
+            members = checkpointed(members)
+            sketches = _sketches(texts.join(members.select("key").distinct(), "key", "left_semi"))
+            members, sketch = members.join(sketches, "key"), ["size", "odd"]
+        members = checkpointed(members)
         if members.isEmpty():
             return links
-        others = members.select("band", F.col("key").alias("other"), F.col("turn").alias("later"), F.col("joined").alias("apart"))
+        others = members.select("band", F.pmod(F.xxhash64("key"), "pieces").alias("piece"), F.col("key").alias("other"),
+                                F.col("turn").alias("later"), F.col("joined").alias("apart"), *(F.col(c).alias(f"other_{c}") for c in sketch))
+        open_pair = (F.col("joined") != F.col("apart")) & (_may_be_alike(similarity) if sketch else F.lit(True))
+
+        def met(some: DataFrame, others: DataFrame, pair: Column) -> DataFrame:
+            some = some.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
+            return _alike(some.join(others, ["band", "piece"]).where(open_pair & pair), texts, similarity)
+
         left = members.where(F.col("turn") >= leaders)
-        found = _alike(members.where(F.col("turn") < leaders).join(others, "band").where(
-            (F.col("joined") != F.col("apart")) & (F.struct("turn", "key") < F.struct("later", "other"))), texts, similarity)
+        found = met(members.where(F.col("turn") < leaders), others, F.struct("turn", "key") < F.struct("later", "other"))
         if not left.isEmpty():
             degree = found.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("degree"))
-            middle = left.join(degree, "key").groupBy("band").agg(F.max_by(F.struct("key", "joined"), F.struct("degree", "key")).alias("m"))
-            found = found.unionByName(_alike(middle.select("band", "m.key", "m.joined").join(others.where(
-                F.col("later") >= leaders), "band").where("key != other and joined != apart"), texts, similarity))
+            middle = left.join(degree, "key").groupBy("band").agg(
+                F.max_by(F.struct("key", "joined", "pieces", *sketch), F.struct("degree", "key")).alias("m")).select("band", "m.*")
+            found = found.unionByName(met(middle, others.where(F.col("later") >= leaders), F.col("key") != F.col("other")))
         links = found.select("a", "b") if links is None else links.unionByName(found.select("a", "b"))
         groups = connected_components(found.select(F.col("low").alias("a"), F.col("high").alias("b")))
         members = left.join(groups, left["joined"] == groups["node"], "left").select(
-            "band", "key", "turn", F.coalesce("component", "joined").alias("joined"))
-        if leaders == LEADERS:
-            apart = checkpointed(_shared(members))
-            rings = texts.join(apart.select("key").distinct(), "key", "left_semi").select(
-                "key", F.explode(_bands(_second_ring(F.col("line")))).alias("second"))
-            members = in_turn(apart.join(rings, "key").select(F.xxhash64("band", "second").alias("band"), "key", "joined"))
+            "band", "key", "turn", F.coalesce("component", "joined").alias("joined"), "pieces", *sketch)
         leaders *= GROWTH
 
 
