@@ -63,20 +63,23 @@ def _with_mark(lines: DataFrame, keys: DataFrame) -> DataFrame:
         *lines.columns, F.coalesce(marked, F.lit(False)).alias("marked"))
 
 
-def _bands(ring: Column) -> Column:
-    """The MinHash bands of a line: from each of 16 even starts on its ring of hashes, the next ``BAND`` shingles.
+def _bands(lines: DataFrame) -> DataFrame:
+    """``key`` and ``band``, the MinHash bands of lines: from each of 16 even starts on a line's ring of hashes, the next ``BAND`` shingles.
 
     Two lines agree in a band if those shingles are common to both: with the similarity to
     the power ``BAND``, whatever the length of the lines. A start without a shingle before
     the next start has the band of that one.
     """
-    def bands(ring: Column) -> Column:
-        closed = F.concat(ring, F.slice(ring, 1, BAND - 1)).alias("ring")
-        starts = F.transform(ring, lambda h: F.shiftright(h, 64 - START_BITS)).alias("starts")
-        return _let(F.struct(closed, starts), lambda both: F.transform(F.array_distinct(both["starts"]), lambda start: F.xxhash64(
-            F.slice(both["ring"], F.array_position(both["starts"], start).cast("int"), BAND))))
-
-    return F.array_distinct(_let(ring, bands))
+    starts = [start << (64 - START_BITS) for start in range(-(1 << START_BITS - 1), 1 << START_BITS - 1)]
+    # generated rows hold the arrays, so that each is computed once
+    rings = lines.select("key", F.explode(F.array(_shingles(F.col("line")))).alias("ring"))
+    rings = rings.select("key", F.size("ring").alias("n"), F.inline(F.array(F.struct(
+        F.concat("ring", F.slice("ring", 1, BAND - 1)).alias("closed"),
+        F.sort_array(F.concat("ring", F.array(*(F.lit(start).cast("long") for start in starts)))).alias("merged")))))
+    # the shingles before a start are what stands before it in the merged order, without the earlier starts
+    before = [F.array_position("merged", F.lit(start).cast("long")) - 1 - earlier for earlier, start in enumerate(starts)]
+    at = F.explode(F.array_distinct(F.array(*(F.pmod(count, "n") + 1 for count in before)))).alias("at")
+    return rings.select("key", "closed", at).select("key", F.xxhash64(F.slice("closed", F.col("at").cast("int"), BAND)).alias("band"))
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
@@ -194,9 +197,7 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # only lines that may have copies are moved to find them; most are read where they stand
     different = marked.where(~F.col("marked")).unionByName(marked.where("marked").dropDuplicates(["key"]))
     in_band = Window.partitionBy("band")
-    rings = different.select("key", F.explode(F.array(_shingles(F.col("line")))).alias("ring"))
-    members = stored(rings.select("key", F.explode(_bands(F.col("ring"))).alias("band"))
-                     .select("key", "band", F.count("*").over(in_band).alias("lines")).where("lines > 1").select("key", "band"), "bands")
+    members = stored(_bands(different).select("key", "band", F.count("*").over(in_band).alias("lines")).where("lines > 1").select("key", "band"), "bands")
     texts = stored(_with_mark(lines, members).where("marked").select("key", "line").dropDuplicates(["key"]), "texts")
     links = _links(members, texts, similarity)
     if links is None:
